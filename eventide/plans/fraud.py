@@ -26,3 +26,15 @@ def fraud_alerts_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     stamped = inputs.card_payments(spark, folder).withColumn("arrival", F.current_timestamp())
     alerts = sequences.fraud_alerts(stamped, time_col="arrival")
     return alerts.withColumnRenamed("small_ts", "small_arrival").withColumnRenamed("large_ts", "large_arrival")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FRAUD_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (seq) * FROM card_payments),
+l AS (SELECT *, lag(seq) OVER w AS a_seq, lag(ts) OVER w AS a_ts, lag(amount) OVER w AS a_amount
+      FROM p WINDOW w AS (PARTITION BY account_id ORDER BY seq))
+SELECT account_id, a_seq AS small_seq, a_ts AS small_ts, a_amount AS small_amount,
+       seq AS large_seq, ts AS large_ts, amount AS large_amount
+FROM l WHERE a_amount < 1.0 AND amount > 500.0 AND epoch_us(ts) - epoch_us(a_ts) < 60000000
+"""

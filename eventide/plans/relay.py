@@ -29,3 +29,13 @@ def message_relay_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def relay_text_export(spark: SparkSession, folder: str) -> DataFrame:
     return publish.relay_lines(message_relay_job(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+RELAYED_SQL = "SELECT seq, user_id, message AS content FROM relay_feed WHERE msg_type = 'input'"
+
+RELAY_LINES_SQL = """
+SELECT seq, 'MyOutputMessage(' || coalesce(user_id, 'null') || ', ' || coalesce(message, 'null') || ')' AS line
+FROM relay_feed WHERE msg_type = 'input'
+"""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 CLICK_TIME_PATTERN = "dd-MM-yyyy hh:mm:ss:SSS"
 SPEND_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-_CLICK_RE = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{3})$"
-_SPEND_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_CLICK_RE = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{3})\z"
+_SPEND_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import parse_click_time, parse_spend_time
 
-_LONG_RE = r"^-?[0-9]+$"
-_DIGITS_RE = r"^[0-9]+$"
+_LONG_RE = r"^-?[0-9]+\z"
+_DIGITS_RE = r"^[0-9]+\z"
 INT_MAX = 2147483647
 
 

@@ -19,7 +19,7 @@ _SPEND_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+    return F.regexp_extract(text, pattern, idx).try_cast("int")
 
 
 def parse_click_time(text: Column) -> Column:
@@ -32,7 +32,7 @@ def parse_click_time(text: Column) -> Column:
     day, month, year = _part(text, _CLICK_RE, 1), _part(text, _CLICK_RE, 2), _part(text, _CLICK_RE, 3)
     hour, minute, sec = _part(text, _CLICK_RE, 4), _part(text, _CLICK_RE, 5), _part(text, _CLICK_RE, 6)
     millis = F.regexp_extract(text, _CLICK_RE, 7)
-    seconds = F.concat(F.regexp_extract(text, _CLICK_RE, 6), F.lit("."), millis).cast("decimal(8,6)")
+    seconds = F.concat(F.regexp_extract(text, _CLICK_RE, 6), F.lit("."), millis).try_cast("decimal(8,6)")
     valid = ok & hour.between(1, 12) & minute.between(0, 59) & sec.between(0, 59)
     ts = F.try_make_timestamp(year, month, day, hour % 12, minute, seconds, F.lit("UTC"))
     return F.when(valid, ts)
@@ -49,7 +49,7 @@ def parse_spend_time(text: Column) -> Column:
     year, month, day = _part(text, _SPEND_RE, 1), _part(text, _SPEND_RE, 2), _part(text, _SPEND_RE, 3)
     hour, minute, sec = _part(text, _SPEND_RE, 4), _part(text, _SPEND_RE, 5), _part(text, _SPEND_RE, 6)
     valid = ok & hour.between(0, 23) & minute.between(0, 59) & sec.between(0, 59)
-    ts = F.try_make_timestamp(year, month, day, hour, minute, sec.cast("decimal(8,6)"), F.lit("UTC"))
+    ts = F.try_make_timestamp(year, month, day, hour, minute, sec.try_cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(valid, ts)
 
 

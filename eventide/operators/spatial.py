@@ -16,6 +16,12 @@ from eventide.operators.joins import first_starts
 BROADCAST_POINTS_MAX = 100_000
 
 
+def cleanse_rides(rides: DataFrame) -> DataFrame:
+    """Events whose start and end points both lie in the city box."""
+    return rides.filter(in_city_box(F.col("start_lon"), F.col("start_lat"))
+                        & in_city_box(F.col("end_lon"), F.col("end_lat")))
+
+
 def event_points(rides: DataFrame) -> DataFrame:
     """Each event's own point: the start for a START, the end for an END."""
     return rides.select(

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.geo import in_city_box
 from eventide.operators import joins, rides as ride_ops, sequences, spatial, windows
 from eventide.plans import inputs
 from eventide.sources import ingest, publish
@@ -45,10 +44,7 @@ def fare_text_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def ride_cleansing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose start and end points both lie in the city box."""
-    rides = inputs.rides(spark, folder)
-    kept = rides.filter(in_city_box(F.col("start_lon"), F.col("start_lat"))
-                        & in_city_box(F.col("end_lon"), F.col("end_lat")))
-    return ingest.distinct_by_seq(kept)
+    return ingest.distinct_by_seq(spatial.cleanse_rides(inputs.rides(spark, folder)))
 
 
 def _starts(spark, folder):

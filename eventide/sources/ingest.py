@@ -54,8 +54,9 @@ def parse_clicks(feed: DataFrame, keep_arrival: bool = False) -> Ingested:
     comes from the payload; the page is kept exactly as sent. With
     ``keep_arrival`` the record timestamp is kept as ``arrival``."""
     v = F.expr("try_parse_json(value)")
+    arrival = F.col("timestamp") if keep_arrival else F.lit(None).cast("timestamp")
     parsed = feed.select(
-        "partition", "offset", "value", F.col("timestamp").alias("arrival"),
+        "partition", "offset", "value", arrival.alias("arrival"),
         F.when(F.expr("schema_of_variant(try_parse_json(value))").startswith("OBJECT"), v).alias("__v"))
     ts_raw = F.expr("variant_get(__v, '$.timestamp', 'string')")
     ts_kind = F.expr("schema_of_variant(variant_get(__v, '$.timestamp'))")

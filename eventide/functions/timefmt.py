@@ -14,28 +14,23 @@ from pyspark.sql import functions as F
 CLICK_TIME_PATTERN = "dd-MM-yyyy hh:mm:ss:SSS"
 SPEND_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-_CLICK_RE = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{3})\z"
-_SPEND_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-
-
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+_CLICK_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}\z"
+_SPEND_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_click_time(text: Column) -> Column:
     """Event time of a click stamp, or null when the stamp is not a real time.
 
-    Hours must be 01 to 12 and are read modulo 12; minutes and seconds 00 to 59;
-    the date must exist (checked by ``try_make_timestamp``).
-    """
-    ok = text.rlike(_CLICK_RE)
-    day, month, year = _part(text, _CLICK_RE, 1), _part(text, _CLICK_RE, 2), _part(text, _CLICK_RE, 3)
-    hour, minute, sec = _part(text, _CLICK_RE, 4), _part(text, _CLICK_RE, 5), _part(text, _CLICK_RE, 6)
-    millis = F.regexp_extract(text, _CLICK_RE, 7)
-    seconds = F.concat(F.regexp_extract(text, _CLICK_RE, 6), F.lit("."), millis).try_cast("decimal(8,6)")
-    valid = ok & hour.between(1, 12) & minute.between(0, 59) & sec.between(0, 59)
-    ts = F.try_make_timestamp(year, month, day, hour % 12, minute, seconds, F.lit("UTC"))
-    return F.when(valid, ts)
+    The stamp must have the exact shape; hours must be 01 to 12 and are read
+    modulo 12; the strict parser then rejects impossible dates, minutes and
+    seconds."""
+    hour = F.substring(text, 12, 2)
+    iso = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                   F.substring(text, 1, 2), F.lit(" "), F.when(hour == "12", F.lit("00")).otherwise(hour),
+                   F.lit(":"), F.substring(text, 15, 2), F.lit(":"), F.substring(text, 18, 2), F.lit("."),
+                   F.substring(text, 21, 3), F.lit("Z"))
+    ok = text.rlike(_CLICK_SHAPE) & (hour >= F.lit("01")) & (hour <= F.lit("12"))
+    return F.when(ok, F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss.SSSX")))
 
 
 def click_time_text(ts: Column) -> Column:
@@ -45,12 +40,8 @@ def click_time_text(ts: Column) -> Column:
 
 def parse_spend_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as a UTC time, null unless it names a real moment."""
-    ok = text.rlike(_SPEND_RE)
-    year, month, day = _part(text, _SPEND_RE, 1), _part(text, _SPEND_RE, 2), _part(text, _SPEND_RE, 3)
-    hour, minute, sec = _part(text, _SPEND_RE, 4), _part(text, _SPEND_RE, 5), _part(text, _SPEND_RE, 6)
-    valid = ok & hour.between(0, 23) & minute.between(0, 59) & sec.between(0, 59)
-    ts = F.try_make_timestamp(year, month, day, hour, minute, sec.try_cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(valid, ts)
+    return F.when(text.rlike(_SPEND_SHAPE),
+                  F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def spend_time_text(ts: Column) -> Column:

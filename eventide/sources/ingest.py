@@ -40,8 +40,19 @@ def _strict_quantity(text: Column) -> Column:
     return F.when(n <= INT_MAX, n.cast("int"))
 
 
+def flag_rows(df: DataFrame, ok: Column) -> DataFrame:
+    """Add a boolean ``__ok`` that filters cannot be pushed beneath.
+
+    Catalyst pushes a filter below the projection that defines its columns
+    and inlines their expressions; for parsed messages that would re-run the
+    parse for every reference in the predicate. Producing the flag from a
+    one-element generator keeps each message parsed once."""
+    flag = F.struct(F.coalesce(ok, F.lit(False)).alias("__ok"))
+    return df.select("*", F.inline(F.array(flag)))
+
+
 def _split(df: DataFrame, ok: Column, valid_cols: list, reject_cols: list) -> Ingested:
-    flagged = df.withColumn("__ok", F.coalesce(ok, F.lit(False)))
+    flagged = flag_rows(df, ok)
     return Ingested(flagged.filter("__ok").select(*valid_cols),
                     flagged.filter(~F.col("__ok")).select(*reject_cols))
 
@@ -53,19 +64,23 @@ def parse_clicks(feed: DataFrame, keep_arrival: bool = False) -> Ingested:
     and whose "page" is a non-null string; other keys are ignored. Event time
     comes from the payload; the page is kept exactly as sent. With
     ``keep_arrival`` the record timestamp is kept as ``arrival``."""
-    v = F.expr("try_parse_json(value)")
     arrival = F.col("timestamp") if keep_arrival else F.lit(None).cast("timestamp")
-    parsed = feed.select(
-        "partition", "offset", "value", arrival.alias("arrival"),
-        F.when(F.expr("schema_of_variant(try_parse_json(value))").startswith("OBJECT"), v).alias("__v"))
-    ts_raw = F.expr("variant_get(__v, '$.timestamp', 'string')")
-    ts_kind = F.expr("schema_of_variant(variant_get(__v, '$.timestamp'))")
-    page = F.expr("variant_get(__v, '$.page', 'string')")
-    page_kind = F.expr("schema_of_variant(variant_get(__v, '$.page'))")
-    typed = parsed.select(
+    # Parse once, then read each field once, then interpret the stamp: each
+    # step is its own projection so no expression is evaluated twice.
+    parsed = feed.select("partition", "offset", "value", arrival.alias("arrival"),
+                         F.expr("try_parse_json(value)").alias("__v"))
+    fields = parsed.select(
+        "partition", "offset", "value", "arrival",
+        F.expr("variant_get(__v, '$.timestamp', 'string')").alias("__ts"),
+        F.expr("schema_of_variant(variant_get(__v, '$.timestamp'))").alias("__ts_kind"),
+        F.expr("variant_get(__v, '$.page', 'string')").alias("__page"),
+        F.expr("schema_of_variant(variant_get(__v, '$.page'))").alias("__page_kind"))
+    texts = fields.select(
         "partition", "offset", "value", "arrival",
-        F.when(ts_kind == "STRING", parse_click_time(ts_raw)).alias("timestamp"),
-        F.when(page_kind == "STRING", page).alias("page"))
+        F.when(F.col("__ts_kind") == "STRING", F.col("__ts")).alias("__stamp"),
+        F.when(F.col("__page_kind") == "STRING", F.col("__page")).alias("page"))
+    typed = texts.select("partition", "offset", "value", "arrival",
+                         parse_click_time(F.col("__stamp")).alias("timestamp"), "page")
     ok = F.col("timestamp").isNotNull() & F.col("page").isNotNull()
     cols = ["partition", "offset", "timestamp", "page"] + (["arrival"] if keep_arrival else [])
     return _split(typed, ok, cols, ["partition", "offset", "value"])
@@ -77,14 +92,15 @@ def parse_transactions(feed: DataFrame) -> Ingested:
     """CSV ``account_id, amount, yyyy-MM-dd HH:mm:ss``: exactly three fields,
     surrounding spaces removed. The key is not read; the account comes from
     the value."""
-    parts = F.split(F.col("value"), ",", -1)
-    field = lambda i: _strip_spaces(F.get(parts, i))
-    typed = feed.select(
-        "partition", "offset", "value",
-        F.size(parts).alias("__n"),
-        _strict_long(field(0)).alias("account_id"),
-        _strict_long(field(1)).alias("amount"),
-        parse_spend_time(field(2)).alias("transaction_time"))
+    split = feed.select("partition", "offset", "value", F.split(F.col("value"), ",", -1).alias("__parts"))
+    fields = split.select(
+        "partition", "offset", "value", F.size("__parts").alias("__n"),
+        *[_strip_spaces(F.get(F.col("__parts"), i)).alias(f"__f{i}") for i in range(3)])
+    typed = fields.select(
+        "partition", "offset", "value", "__n",
+        _strict_long(F.col("__f0")).alias("account_id"),
+        _strict_long(F.col("__f1")).alias("amount"),
+        parse_spend_time(F.col("__f2")).alias("transaction_time"))
     ok = (F.col("value").isNotNull() & (F.col("__n") == 3) & F.col("account_id").isNotNull()
           & F.col("amount").isNotNull() & F.col("transaction_time").isNotNull())
     return _split(typed, ok, ["partition", "offset", "account_id", "amount", "transaction_time"],
@@ -103,17 +119,17 @@ def parse_cart_commands(feed: DataFrame) -> Ingested:
     clear (the whole value is the user) messages as one typed command log.
     Later fields are ignored; there is no quoting or trimming."""
     kind = F.coalesce(*[F.when(F.col("topic") == t, F.lit(k)) for t, k in CART_TOPICS.items()])
-    parts = F.split(F.col("value"), ",", -1)
-    n = F.size(parts)
+    split = feed.select("topic", "partition", "offset", "timestamp", "value", kind.alias("kind"),
+                        F.split(F.col("value"), ",", -1).alias("__parts"))
     k = F.col("kind")
-    user = (F.when(k == "add", F.get(parts, 0))
-            .when(k.isin("checkout", "clear"), F.col("value")))
-    item = F.when(k == "add", F.get(parts, 1)).when(k == "restock", F.get(parts, 0))
-    qty_text = F.when(k == "add", F.get(parts, 2)).when(k == "restock", F.get(parts, 1))
-    typed = (feed.withColumn("kind", kind)
-             .select("topic", "partition", "offset", "timestamp", "kind", "value",
-                     n.alias("__n"), user.alias("user_id"), item.alias("item_id"),
-                     _strict_quantity(qty_text).alias("quantity")))
+    parts = F.col("__parts")
+    fields = split.select(
+        "topic", "partition", "offset", "timestamp", "kind", "value", F.size(parts).alias("__n"),
+        F.when(k == "add", F.get(parts, 0)).when(k.isin("checkout", "clear"), F.col("value")).alias("user_id"),
+        F.when(k == "add", F.get(parts, 1)).when(k == "restock", F.get(parts, 0)).alias("item_id"),
+        F.when(k == "add", F.get(parts, 2)).when(k == "restock", F.get(parts, 1)).alias("__qty"))
+    typed = fields.select("topic", "partition", "offset", "timestamp", "kind", "value", "__n", "user_id",
+                          "item_id", _strict_quantity(F.col("__qty")).alias("quantity"))
     nonempty = lambda c: F.col(c).isNotNull() & (F.length(F.col(c)) > 0)
     ok = (F.col("value").isNotNull() & F.col("kind").isNotNull() & (
         ((k == "add") & (F.col("__n") >= 3) & nonempty("user_id") & nonempty("item_id")
@@ -156,7 +172,7 @@ def clean_ride_events(rides: DataFrame) -> Ingested:
     coords_ok = _finite("start_lon") & _finite("start_lat") & _finite("end_lon") & _finite("end_lat")
     end_ok = F.col("is_start") | (F.col("end_time").isNotNull() & (F.unix_micros(F.col("end_time")) != 0))
     ok = coords_ok & end_ok & F.col("is_start").isNotNull()
-    flagged = rides.withColumn("__ok", F.coalesce(ok, F.lit(False)))
+    flagged = flag_rows(rides, ok)
     cols = rides.columns
     valid = (flagged.filter("__ok")
              .withColumn("end_time", F.when(~F.col("is_start"), F.col("end_time")))
@@ -177,7 +193,7 @@ def clean_fares(fares: DataFrame) -> Ingested:
     money_ok = F.lit(True)
     for c in ("tip", "tolls", "total_fare"):
         money_ok = money_ok & _finite(c) & (F.col(c) >= 0)
-    flagged = fares.withColumn("__ok", F.coalesce(money_ok, F.lit(False)))
+    flagged = flag_rows(fares, money_ok)
     valid = (flagged.filter("__ok")
              .withColumn("payment_type", normalise_payment_type(F.col("payment_type")))
              .select(*fares.columns))

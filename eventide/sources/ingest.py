@@ -41,14 +41,16 @@ def _strict_quantity(text: Column) -> Column:
 
 
 def flag_rows(df: DataFrame, ok: Column) -> DataFrame:
-    """Add a boolean ``__ok`` that filters cannot be pushed beneath.
-
-    Catalyst pushes a filter below the projection that defines its columns
-    and inlines their expressions; for parsed messages that would re-run the
-    parse for every reference in the predicate. Producing the flag from a
-    one-element generator keeps each message parsed once."""
-    flag = F.struct(F.coalesce(ok, F.lit(False)).alias("__ok"))
-    return df.select("*", F.inline(F.array(flag)))
+    """All columns of ``df`` plus a boolean ``__ok``, re-emitted by a
+    one-element generator.
+
+    Catalyst pushes filters below the projection that defines their columns
+    and inlines the defining expressions; for parsed messages that re-runs the
+    parse once per reference, down in the scan. Columns that come out of a
+    generator are opaque to that rewrite, so each message is parsed once and
+    later filters (the ``__ok`` split, a window's not-null check) stay above."""
+    row = F.struct(*[F.col(c) for c in df.columns], F.coalesce(ok, F.lit(False)).alias("__ok"))
+    return df.select(F.inline(F.array(row)))
 
 
 def _split(df: DataFrame, ok: Column, valid_cols: list, reject_cols: list) -> Ingested:

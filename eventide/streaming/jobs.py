@@ -278,3 +278,96 @@ def run_hourly_tips(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[
 
 def hourly_tips_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return run_hourly_tips(spark, folder)[0]
+
+
+# ---------------------------------------------------------------- fraud
+
+def fraud_alerts_stream(payments: DataFrame, clock: str = "event", delay: str = "30 minutes") -> DataFrame:
+    """Fraud alerts with per-account state freed by a timer once the 60 s
+    limit passes; ``clock="processing"`` measures the limit on arrival."""
+    if clock == "event":
+        keyed = payments.withWatermark("ts", delay)
+        mode = "EventTime"
+    else:
+        keyed = payments
+        mode = "ProcessingTime"
+    return keyed.groupBy("account_id").transformWithStateInPandas(
+        statefulProcessor=processors.FraudProcessor(clock=clock), outputStructType=processors.FRAUD_OUTPUT,
+        outputMode="Append", timeMode=mode)
+
+
+def run_fraud_alerts(spark: SparkSession, folder: str, clock: str = "event",
+                     chunks: int = 4) -> DataFrame:
+    """Replay card payments as a stream with a restart. The processing-time
+    clock suits live triggers only: an ``availableNow`` replay would wait for
+    wall-clock timers."""
+    base = work_dir(spark, "fraud-alerts")
+    payments = inputs.card_payments(spark, folder)
+    replay = StagedReplay(payments, F.col("seq"), os.path.join(base, "input"), chunks)
+    out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
+
+    def start():
+        return (fraud_alerts_stream(replay.read(spark), clock).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
+                .trigger(availableNow=True).start())
+
+    _two_runs(replay, start, None, max(1, chunks // 2))
+    return spark.read.parquet(out)
+
+
+def resumable_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return run_fraud_alerts(spark, folder, clock="event")
+
+
+# ---------------------------------------------------------------- greeter
+
+def greeter_stream(feed: DataFrame) -> DataFrame:
+    """Greetings with each name's visit count kept in keyed state."""
+    from eventide.operators.sequences import greeting_text
+
+    names = ingest.parse_names(feed).valid
+    counted = names.groupBy("who").transformWithStateInPandas(
+        statefulProcessor=processors.VisitCounter(), outputStructType=processors.VISIT_OUTPUT,
+        outputMode="Append", timeMode="None")
+    return counted.withColumn("greeting", greeting_text(F.col("who"), F.col("visit")))
+
+
+def run_greeter(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    base = work_dir(spark, "greeter")
+    feed = load(spark, folder, "name_feed")
+    replay = StagedReplay(feed, F.unix_micros(F.col("timestamp")), os.path.join(base, "input"), chunks)
+    out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
+
+    def start():
+        return (greeter_stream(replay.read(spark)).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
+                .trigger(availableNow=True).start())
+
+    _two_runs(replay, start, None, max(1, chunks // 2))
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- bucketed spend
+
+def spend_by_bucket_stream(feed: DataFrame, floor=windows.hour_floor) -> DataFrame:
+    """The bucketed spend table as a stream of updated rows (``update`` mode)."""
+    return windows.spend_by_bucket(ingest.parse_transactions(feed).valid, floor)
+
+
+def run_spend_by_bucket(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    """Maintain the bucketed table from updated rows; its final state."""
+    base = work_dir(spark, "spend-by-bucket")
+    feed = load(spark, folder, "spend_feed")
+    table = os.path.join(base, "table")
+    replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
+    ckpt = os.path.join(base, "checkpoint")
+
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_report_table(batch, table)
+
+    def start():
+        return (spend_by_bucket_stream(replay.read(spark)).writeStream.foreachBatch(upsert_batch)
+                .option("checkpointLocation", ckpt).outputMode("update").trigger(availableNow=True).start())
+
+    _two_runs(replay, start, None, max(1, chunks // 2))
+    return read_report_table(spark, table)

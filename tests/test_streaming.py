@@ -104,3 +104,20 @@ def test_hourly_tips_stream_bounds(spark):
         assert (others <= r.tip_sum + 1e-6).all()
     all_late = fares.groupby("hour_end")["late"].all()
     assert set(all_late[~all_late].index) <= set(got["window_end"])
+
+
+def test_fraud_stream_equals_batch(spark):
+    from eventide.plans import fraud
+    streamed = jobs.run_fraud_alerts(spark, FOLDER, chunks=3)
+    assert spark_rows(streamed) == spark_rows(fraud.fraud_detection_job(spark, FOLDER))
+
+
+def test_greeter_stream_keeps_counts_across_restart(spark):
+    from eventide.plans import greeter
+    streamed = jobs.run_greeter(spark, FOLDER, chunks=3)
+    assert spark_rows(streamed) == spark_rows(greeter.greeter_job(spark, FOLDER))
+
+
+def test_bucketed_spend_stream_final_state(spark):
+    streamed = jobs.run_spend_by_bucket(spark, FOLDER, chunks=3)
+    assert spark_rows(streamed) == spark_rows(spend.spend_by_bucket(spark, FOLDER))

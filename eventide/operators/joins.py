@@ -3,7 +3,7 @@ arrival-ordered streams, and the timed anti-join behind long-ride alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import number_block, prefix_aggregate, previous_row, row_number_in_key
@@ -48,29 +48,60 @@ def _tag_sides(starts: DataFrame, fares: DataFrame) -> DataFrame:
     return r.unionByName(f)
 
 
-def pair_sequence(starts: DataFrame, fares: DataFrame) -> DataFrame:
-    """Run the one-slot-per-side matching over both inputs merged in seq order.
+PAIR_COLS = ["seq", "side", "driver_id", "start_time", "tip", "total_fare"]
+# Ride ids with more rows than this take the blocked scans; all others are
+# ordered in one plain window per ride id.
+HOT_KEY_ROWS = 10_000
 
-    A row pairs with the row directly before it (same ride_id) exactly when
-    that row is of the other side and did not itself pair with its
-    predecessor. Within a run of rows that each differ in side from the one
-    before, the 1st, 3rd, ... of them pair. Adds ``pos`` (the row's place in
-    its run, 0 for the run's first row) and ``p_*`` (the preceding row)."""
-    tagged = _tag_sides(starts, fares)
+
+def _pair_sequence_window(tagged: DataFrame) -> DataFrame:
+    w = Window.partitionBy("ride_id").orderBy("seq")
+    prev = tagged
+    for c in PAIR_COLS:
+        prev = prev.withColumn(f"p_{c}", F.lag(c).over(w))
+    differs = F.coalesce(F.col("p_side") != F.col("side"), F.lit(False))
+    numbered = prev.withColumn("__d", differs).withColumn("__rn", F.row_number().over(w))
+    run_start = F.max(F.when(~F.col("__d"), F.col("__rn"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return (numbered.withColumn("pos", F.col("__rn") - run_start)
+            .select(*tagged.columns, *[f"p_{c}" for c in PAIR_COLS], "pos"))
+
+
+def _pair_sequence_blocked(tagged: DataFrame) -> DataFrame:
     block = number_block(F.col("seq"), SEQ_BLOCK)
-    prev = previous_row(tagged, ["ride_id"], ["seq"], block,
-                        ["seq", "side", "driver_id", "start_time", "tip", "total_fare"], prefix="p_")
+    prev = previous_row(tagged, ["ride_id"], ["seq"], block, PAIR_COLS, prefix="p_")
     differs = F.coalesce(F.col("p_side") != F.col("side"), F.lit(False))
     numbered = row_number_in_key(prev.withColumn("__d", differs), ["ride_id"], ["seq"], block, "__rn")
     run_start = F.when(~F.col("__d"), F.col("__rn"))
     started = prefix_aggregate(numbered, ["ride_id"], ["seq"], block, run_start, "max", "__rs",
                                inclusive=True)
-    return started.withColumn("pos", F.col("__rn") - F.col("__rs"))
+    return (started.withColumn("pos", F.col("__rn") - F.col("__rs"))
+            .select(*tagged.columns, *[f"p_{c}" for c in PAIR_COLS], "pos"))
+
+
+def pair_sequence(starts: DataFrame, fares: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Run the one-slot-per-side matching over both inputs merged in seq order.
+
+    A row pairs with the row directly before it (same ride_id) exactly when
+    that row is of the other side and did not itself pair with its
+    predecessor. Within a run of rows that each differ in side from the one
+    before, the 1st, 3rd, ... of them pair. Adds ``pos`` (the row's place in
+    its run, 0 for the run's first row) and ``p_*`` (the preceding row).
+
+    Rows are sized per ride id first (a partial aggregate). Ride ids within
+    ``hot_rows`` are ordered by one window, reusing the partitioning of the
+    size join; larger ones go through the blocked scans, which spread one
+    key over many tasks."""
+    tagged = _tag_sides(starts, fares)
+    sizes = tagged.groupBy("ride_id").agg(F.count(F.lit(1)).alias("__n"))
+    sized = tagged.join(sizes, "ride_id")
+    small = _pair_sequence_window(sized.filter(F.col("__n") <= hot_rows).drop("__n"))
+    hot = _pair_sequence_blocked(sized.filter(F.col("__n") > hot_rows).drop("__n"))
+    return small.unionByName(hot)
 
 
-def pair_once(starts: DataFrame, fares: DataFrame) -> DataFrame:
+def pair_once(starts: DataFrame, fares: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rides and fares paired once each, newest waiting row winning."""
-    seqd = pair_sequence(starts, fares).filter(F.col("pos") % 2 == 1)
+    seqd = pair_sequence(starts, fares, hot_rows).filter(F.col("pos") % 2 == 1)
     ride = lambda c: F.when(F.col("side") == "ride", F.col(c)).otherwise(F.col(f"p_{c}"))
     fare = lambda c: F.when(F.col("side") == "fare", F.col(c)).otherwise(F.col(f"p_{c}"))
     return seqd.select("ride_id", ride("seq").alias("ride_seq"), fare("seq").alias("fare_seq"),
@@ -79,10 +110,10 @@ def pair_once(starts: DataFrame, fares: DataFrame) -> DataFrame:
                        fare("total_fare").alias("total_fare"))
 
 
-def unmatched(starts: DataFrame, fares: DataFrame) -> DataFrame:
+def unmatched(starts: DataFrame, fares: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows still waiting after the whole input: the last row of a ride_id
     when it did not pair with its predecessor."""
-    seqd = pair_sequence(starts, fares)
+    seqd = pair_sequence(starts, fares, hot_rows)
     last = seqd.groupBy("ride_id").agg(F.max("seq").alias("seq"))
     return (seqd.filter(F.col("pos") % 2 == 0).join(last, ["ride_id", "seq"], "left_semi")
             .select("side", "ride_id", "seq"))

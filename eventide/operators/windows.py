@@ -24,6 +24,27 @@ def spend_report(transactions: DataFrame, time_col: str = "transaction_time",
             .select("account_id", F.col("w.start").alias("log_ts"), "amount"))
 
 
+def register_transactions(transactions: DataFrame, name: str = "transactions",
+                          delay: str | None = "5 seconds") -> str:
+    """Declare typed transactions as a named table (a temp view), with an
+    event-time watermark on ``transaction_time`` when ``delay`` is given."""
+    typed = transactions.withWatermark("transaction_time", delay) if delay else transactions
+    typed.createOrReplaceTempView(name)
+    return name
+
+
+SPEND_REPORT_SQL = """
+SELECT account_id, window.start AS log_ts, CAST(SUM(amount) AS BIGINT) AS amount
+FROM {table}
+GROUP BY account_id, window(transaction_time, '1 hour')
+"""
+
+
+def spend_report_sql(spark, table: str = "transactions") -> DataFrame:
+    """The hourly spend report written as SQL over the named table."""
+    return spark.sql(SPEND_REPORT_SQL.format(table=table))
+
+
 def hour_floor(ts: Column) -> Column:
     """Default floor for :func:`spend_by_bucket`: start of the UTC hour."""
     return F.date_trunc("hour", ts)

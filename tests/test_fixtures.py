@@ -224,3 +224,46 @@ def test_click_time_parse_rules(spark):
     assert got[0] == dt.datetime(1970, 1, 1, 0, 0)
     assert got[2] == dt.datetime(1970, 1, 1, 11, 59, 59, 999000)
     assert got[1] is None and got[3] is None and got[4] is None and got[5] is None
+
+
+def test_spend_report_as_sql_over_named_table(spark):
+    rows = [(1, 10, t(0, 5)), (1, 5, t(0, 50)), (2, 7, t(1, 1))]
+    df = spark.createDataFrame(rows, "account_id long, amount long, transaction_time timestamp")
+    windows.register_transactions(df, "txn_fixture", delay=None)
+    got = sorted(tuple(r) for r in windows.spend_report_sql(spark, "txn_fixture").collect())
+    assert got == [(1, dt.datetime(2020, 1, 1, 0), 15), (2, dt.datetime(2020, 1, 1, 1), 7)]
+
+
+def test_pairing_paths_agree_when_keys_repeat(spark):
+    # Made-up rides and fares on three ride ids with many repeats each.
+    import random
+    rng = random.Random(7)
+    rows_r, rows_f = [], []
+    for seq in range(1, 400):
+        rid = rng.choice([1, 2, 3])
+        if rng.random() < 0.5:
+            rows_r.append(start_row(rid, seq, driver=seq))
+        else:
+            rows_f.append(_fare(rid, seq, driver=seq, tip=float(seq)))
+    rides = spark.createDataFrame(rows_r, RIDE_EVENT)
+    fares = spark.createDataFrame(rows_f, RIDE_FARE)
+    window_path = sorted(tuple(r) for r in joins.pair_once(rides, fares).collect())
+    blocked_path = sorted(tuple(r) for r in joins.pair_once(rides, fares, hot_rows=0).collect())
+    assert window_path == blocked_path
+    ride_slot, fare_slot, pairs = {}, {}, []
+    for seq in range(1, 400):
+        r = next((x for x in rows_r if x[-1] == seq), None)
+        f = next((x for x in rows_f if x[-1] == seq), None)
+        if r is not None:
+            if r[0] in fare_slot:
+                pairs.append((r[0], seq, fare_slot.pop(r[0])))
+            else:
+                ride_slot[r[0]] = seq
+        else:
+            if f[0] in ride_slot:
+                pairs.append((f[0], ride_slot.pop(f[0]), seq))
+            else:
+                fare_slot[f[0]] = seq
+    assert sorted((p[0], p[1], p[2]) for p in window_path) == sorted(pairs)
+    left = sorted((r.side, r.ride_id, r.seq) for r in joins.unmatched(rides, fares, hot_rows=0).collect())
+    assert left == sorted([("ride", k, v) for k, v in ride_slot.items()] + [("fare", k, v) for k, v in fare_slot.items()])

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from eventide.operators.folds import fold_stock
 from eventide.operators.scan import micros_block, prefix_aggregate
+from eventide.session import checkpoint_root
 
 ORDER = ["timestamp", "partition", "topic", "offset"]
 USER_BLOCK_SECONDS = 3600
@@ -89,8 +90,12 @@ def _user_events(commands: DataFrame, ledger: DataFrame, clears_active: bool) ->
         F.lit(None).cast("int").alias("quantity"), "kind")
     events = grants.unionByName(resets)
     is_reset = (F.col("kind") != "grant").cast("long")
-    return prefix_aggregate(events, ["user_id"], ORDER, micros_block(F.col("timestamp"), USER_BLOCK_SECONDS),
-                            is_reset, "sum", "epoch")
+    scanned = prefix_aggregate(events, ["user_id"], ORDER, micros_block(F.col("timestamp"), USER_BLOCK_SECONDS),
+                               is_reset, "sum", "epoch")
+    # Every caller reads the events twice (resets and basket lines); writing
+    # them once keeps the stock fold from running once per branch.
+    checkpoint_root(events.sparkSession)
+    return scanned.checkpoint(eager=True)
 
 
 def _basket_lines(events: DataFrame) -> DataFrame:

@@ -81,25 +81,25 @@ def route_cells(rides: DataFrame) -> DataFrame:
         F.when(swap, F.col("ay")).otherwise(F.col("by")).alias("y2"))
     dx = F.col("x2") - F.col("x1")
     dy = F.col("y2") - F.col("y1")
+    # One row per grid column the segment spans, then one per covered row.
+    cols = pts.select("ride_id", "x1", "y1", "x2", "y2",
+                      F.explode(F.sequence(F.col("x1"), F.col("x2"))).alias("x"))
+    x = F.col("x")
 
     def row_at(xd):
         # Row index at doubled x position xd on the doubled-coordinate segment.
         num = (2 * F.col("y1") + 1) * dx + (xd - 2 * F.col("x1") - 1) * dy
         return F.floor(num / (2 * dx)).cast("int")
 
-    def rows_of(x):
-        left = F.greatest(2 * x, 2 * F.col("x1") + 1)
-        right = F.least(2 * x + 2, 2 * F.col("x2") + 1)
-        ya, yb = row_at(left), row_at(right)
-        lo = F.least(ya, yb, F.lit(GRID["rows"] - 1))
-        hi = F.least(F.greatest(ya, yb), F.lit(GRID["rows"] - 1))
-        return F.transform(F.sequence(lo, hi), lambda y: x + F.lit(GRID["cols"]) * y)
-
-    vertical = F.transform(F.sequence(F.least("y1", "y2"), F.greatest("y1", "y2")),
-                           lambda y: F.col("x1") + F.lit(GRID["cols"]) * y)
-    slanted = F.flatten(F.transform(F.sequence(F.col("x1"), F.col("x2")), rows_of))
-    cells = F.when(dx == 0, vertical).otherwise(slanted)
-    return pts.select("ride_id", F.explode(F.array_distinct(cells)).alias("cell_id"))
+    left = F.greatest(2 * x, 2 * F.col("x1") + 1)
+    right = F.least(2 * x + 2, 2 * F.col("x2") + 1)
+    last_row = F.lit(GRID["rows"] - 1)
+    lo = F.when(dx == 0, F.least("y1", "y2")).otherwise(F.least(row_at(left), row_at(right), last_row))
+    hi = F.when(dx == 0, F.greatest("y1", "y2")).otherwise(
+        F.least(F.greatest(row_at(left), row_at(right)), last_row))
+    spans = cols.select("ride_id", "x", lo.alias("lo"), hi.alias("hi"))
+    rows = spans.select("ride_id", "x", F.explode(F.sequence("lo", "hi")).alias("y"))
+    return rows.select("ride_id", (F.col("x") + F.lit(GRID["cols"]) * F.col("y")).cast("int").alias("cell_id"))
 
 
 def route_coverage(rides: DataFrame) -> DataFrame:

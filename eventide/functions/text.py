@@ -25,10 +25,18 @@ def float_text(x: Column) -> Column:
     exponent, which is rewritten here as a plain decimal.
     """
     s = x.cast("string")
-    # The JVM's exponent form carries the same shortest digits; a decimal cast
-    # of that text moves the point without adding digits.
-    digits = F.regexp_replace(s.try_cast("decimal(38,20)").cast("string"), "0+$", "")
-    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    # The JVM's exponent form d.dddE[-]n carries the same shortest digits;
+    # move the point as text, so no digit is added or lost.
+    sign = F.regexp_extract(s, r"^(-?)", 1)
+    digits = F.concat(F.regexp_extract(s, r"^-?([0-9])\.", 1), F.regexp_extract(s, r"\.([0-9]+)E", 1))
+    e = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.when(F.length(digits) <= e + 1, F.call_function("rpad", digits, e + 1, F.lit("0"))) \
+        .otherwise(F.substring(digits, F.lit(1), e + 1))
+    rest = F.call_function("substr", digits, e + 2)
+    big = F.concat(sign, whole, F.lit("."), F.when(F.length(rest) > 0, rest).otherwise(F.lit("0")))
+    small = F.concat(sign, F.lit("0."), F.call_function("repeat", F.lit("0"), -e - 1),
+                     F.regexp_replace(digits, "0+$", ""))
+    plain = F.when(e >= 0, big).otherwise(small)
     return F.when(x.isNull(), F.lit("null")).when(s.contains("E"), plain).otherwise(s)
 
 

@@ -267,3 +267,12 @@ def test_pairing_paths_agree_when_keys_repeat(spark):
     assert sorted((p[0], p[1], p[2]) for p in window_path) == sorted(pairs)
     left = sorted((r.side, r.ride_id, r.seq) for r in joins.unmatched(rides, fares, hot_rows=0).collect())
     assert left == sorted([("ride", k, v) for k, v in ride_slot.items()] + [("fare", k, v) for k, v in fare_slot.items()])
+
+
+def test_float_text_is_plain_shortest_decimal(spark):
+    from eventide.functions.text import float_text
+    vals = [0.0, 4.22, -73.91608, 1e7, 1e-4, 123456789.0, 3.4e38, float("nan")]
+    df = spark.createDataFrame([(v,) for v in vals], "v float")
+    got = [r.s for r in df.select(float_text(F.col("v")).alias("s")).collect()]
+    assert got == ["0.0", "4.22", "-73.91608", "10000000.0", "0.0001", "123456792.0",
+                   "340000000000000000000000000000000000000.0", "NaN"]

@@ -110,3 +110,27 @@ def micros_block(ts: Column, width_seconds: int) -> Column:
 
 def number_block(x: Column, width: int) -> Column:
     return F.floor(x / F.lit(width)).cast("long")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in ``order`` over the whole table.
+
+    Rows are range-partitioned on the full order (Spark samples the bounds,
+    so equal leading values still split on the later columns), and the
+    partitioning is pinned with a checkpoint. Each range's offset is the
+    row count of the ranges before it, from one summary row per range (a
+    bounded, broadcast table); within a range rows are numbered by a window
+    that keeps the range in one task."""
+    from eventide.session import checkpoint_root
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    within = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
+    return (within.join(F.broadcast(offsets), "__range")
+            .withColumn(out, F.col("__off") + F.col("__rn")).drop("__range", "__off", "__rn"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import (
-    micros_block, number_block, prefix_aggregate, previous_row, row_number_in_key,
+    global_rank, micros_block, number_block, prefix_aggregate, previous_row, row_number_in_key,
 )
 
 SEQ_BLOCK = 1 << 22
@@ -69,14 +69,13 @@ def name_visit_counts(names: DataFrame) -> DataFrame:
                                     F.max("timestamp").alias("last_seen"))
 
 
-def ride_timeline(rides: DataFrame, block_seconds: int = 60) -> DataFrame:
+def ride_timeline(rides: DataFrame) -> DataFrame:
     """Every event with its 1-based rank in (event time, START first, seq)
     order over the whole table; null event times last."""
     event_time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
     base = rides.select("seq", "ride_id", "is_start", event_time.alias("event_time"))
-    block = F.coalesce(micros_block(F.col("event_time"), block_seconds), F.lit((1 << 62)))
-    order = [F.col("event_time").asc_nulls_last(), F.col("is_start").desc(), F.col("seq")]
-    return row_number_in_key(base, [], order, block, "rank")
+    order = [F.col("event_time").asc_nulls_last(), F.col("is_start").desc(), F.col("seq").asc()]
+    return global_rank(base, order, "rank")
 
 
 def with_watermark_before(rows: DataFrame, time_col: str, delay_micros: int,

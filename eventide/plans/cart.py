@@ -4,7 +4,6 @@ and the same with basket clearing returning stock."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators import commerce
 from eventide.plans import inputs

@@ -2,7 +2,6 @@
 against the batch jobs and the bounds a watermark allows."""
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import cart, clicks, spend, taxi

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from eventide.operators import joins, rides as ride_ops
 from eventide.plans import inputs, spend

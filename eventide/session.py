@@ -41,6 +41,20 @@ def build_session(master: str | None = None, app_name: str = "eventide",
     return spark
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streaming(spark: SparkSession) -> None:
+    """Settings every streaming job here needs, applied to the live session:
+    UTC event times and the RocksDB state store, which keyed processors with
+    several state variables require. Takes effect for queries started
+    afterwards; a restarted query keeps the provider recorded in its
+    checkpoint."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

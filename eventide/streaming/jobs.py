@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import windows
 from eventide.plans import inputs
-from eventide.session import work_dir
+from eventide.session import prepare_streaming, work_dir
 from eventide.sources import ingest, publish
 from eventide.sources.tables import load
 from eventide.sources.upsert import create_report_table, read_report_table, upsert_report_table
@@ -68,6 +68,7 @@ def click_count_stream(feed: DataFrame, delay: str = "200 milliseconds", width:
 
 
 def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple[DataFrame, RunStats]:
+    prepare_streaming(spark)
     base = work_dir(spark, "click-counts")
     feed = load(spark, folder, "click_feed")
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
@@ -102,6 +103,7 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     The table starts as a copy of the stored report; each micro-batch is
     upserted on (account_id, log_ts), so a batch written again after a
     restart changes nothing."""
+    prepare_streaming(spark)
     base = work_dir(spark, "spend-report")
     feed = load(spark, folder, "spend_feed")
     table = os.path.join(base, "report")
@@ -147,6 +149,7 @@ def rides_and_fares_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def run_rides_and_fares(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    prepare_streaming(spark)
     base = work_dir(spark, "rides-and-fares")
     rides = inputs.distinct_rides(spark, folder)
     fares = inputs.distinct_fares(spark, folder)
@@ -195,6 +198,7 @@ def shopping_cart_stream(feed: DataFrame) -> DataFrame:
 
 
 def run_shopping_cart(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    prepare_streaming(spark)
     base = work_dir(spark, "shopping-cart")
     feed = load(spark, folder, "cart_feed")
     order = F.unix_micros(F.col("timestamp"))
@@ -225,6 +229,7 @@ def long_rides_stream(rides: DataFrame, delay: str = "60 seconds") -> DataFrame:
 
 
 def run_long_rides(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[DataFrame, RunStats]:
+    prepare_streaming(spark)
     base = work_dir(spark, "long-rides")
     rides = inputs.distinct_rides(spark, folder).select(
         "ride_id", "is_start", "start_time", "end_time", "driver_id", "taxi_id", "seq")
@@ -260,6 +265,7 @@ def hourly_tips_stream(fares: DataFrame, delay: str = "0 seconds") -> DataFrame:
 
 
 def run_hourly_tips(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[DataFrame, RunStats]:
+    prepare_streaming(spark)
     base = work_dir(spark, "hourly-tips")
     fares = inputs.fares(spark, folder).select("seq", "driver_id", "start_time", "tip")
     replay = StagedReplay(fares, F.col("seq"), os.path.join(base, "input"), chunks)
@@ -301,6 +307,7 @@ def run_fraud_alerts(spark: SparkSession, folder: str, clock: str = "event",
     """Replay card payments as a stream with a restart. The processing-time
     clock suits live triggers only: an ``availableNow`` replay would wait for
     wall-clock timers."""
+    prepare_streaming(spark)
     base = work_dir(spark, "fraud-alerts")
     payments = inputs.card_payments(spark, folder)
     replay = StagedReplay(payments, F.col("seq"), os.path.join(base, "input"), chunks)
@@ -333,6 +340,7 @@ def greeter_stream(feed: DataFrame) -> DataFrame:
 
 
 def run_greeter(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    prepare_streaming(spark)
     base = work_dir(spark, "greeter")
     feed = load(spark, folder, "name_feed")
     replay = StagedReplay(feed, F.unix_micros(F.col("timestamp")), os.path.join(base, "input"), chunks)
@@ -356,6 +364,7 @@ def spend_by_bucket_stream(feed: DataFrame, floor=windows.hour_floor) -> DataFra
 
 def run_spend_by_bucket(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
     """Maintain the bucketed table from updated rows; its final state."""
+    prepare_streaming(spark)
     base = work_dir(spark, "spend-by-bucket")
     feed = load(spark, folder, "spend_feed")
     table = os.path.join(base, "table")

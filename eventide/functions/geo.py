@@ -4,9 +4,11 @@ The city box is longitude -74.05 to -73.7 and latitude 40.5 to 41.0; the grid
 divides it into 250 columns of 0.0014 degrees (west to east) and 400 rows of
 0.00125 degrees (north to south); ``cell = x + 250 * y``.
 
-Distance and heading follow the published formulas of the taxi exercises,
-which pass a latitude in degrees to a cosine that expects radians. That
-distortion is kept on purpose so results agree with the existing jobs.
+Distance and heading use the established trip formulas, which pass a
+latitude in degrees to a cosine that expects radians. That distortion is kept
+on purpose so figures stay comparable with the jobs that already report them:
+east-west distances come out long, and headings read 0 = east, clockwise,
+only because of the sign the cosine takes in this latitude band.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ def fraud_alerts_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.withColumnRenamed("small_ts", "small_arrival").withColumnRenamed("large_ts", "large_arrival")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 FRAUD_ALERTS_SQL = """
 WITH p AS (SELECT DISTINCT ON (seq) * FROM card_payments),

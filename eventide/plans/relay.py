@@ -31,7 +31,7 @@ def relay_text_export(spark: SparkSession, folder: str) -> DataFrame:
     return publish.relay_lines(message_relay_job(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 RELAYED_SQL = "SELECT seq, user_id, message AS content FROM relay_feed WHERE msg_type = 'input'"
 

@@ -152,7 +152,7 @@ def trip_headings(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.trip_headings(inputs.rides(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the stored tables that state what the jobs above return.
 
 _FIRST_STARTS_SQL = """

@@ -15,34 +15,95 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Rows examined per speculative step, and restarts allowed in one step
+# before the step is finished row by row.
+WINDOW = 4096
+MAX_RESTARTS = 16
+
+
+def _loop(stock: int, is_req: np.ndarray, qty: np.ndarray, granted: np.ndarray, after: np.ndarray,
+          lo: int, hi: int) -> int:
+    for i in range(lo, hi):
+        q = int(qty[i])
+        if is_req[i]:
+            if stock >= q:
+                stock -= q
+                granted[i] = True
+        else:
+            stock += q
+        after[i] = stock
+    return stock
+
+
+def fold_segment(stock: int, is_req: np.ndarray, qty: np.ndarray, window: int = WINDOW,
+                 max_restarts: int = MAX_RESTARTS) -> tuple[int, np.ndarray, np.ndarray]:
+    """Decide one item's rows in order, starting from ``stock``.
+
+    Speculates that every request is granted (a cumulative sum), finds the
+    first request the stock before it cannot cover, accepts everything
+    before it, records the refusal and continues from there. Refusals are
+    rare in practice, so most rows are decided by vectorised sums; a window
+    with many refusals is finished row by row."""
+    n = len(qty)
+    granted = np.zeros(n, dtype=bool)
+    after = np.zeros(n, dtype=np.int64)
+    i = 0
+    while i < n:
+        end = min(n, i + window)
+        restarts = 0
+        while i < end:
+            if restarts >= max_restarts:
+                stock = _loop(stock, is_req, qty, granted, after, i, end)
+                i = end
+                break
+            req = is_req[i:end]
+            q = qty[i:end]
+            delta = np.where(req, -q, q)
+            cum = stock + np.cumsum(delta)
+            before = cum - delta
+            short = req & (before < q)
+            if not short.any():
+                granted[i:end] = req
+                after[i:end] = cum
+                stock = int(cum[-1])
+                i = end
+                break
+            j = int(np.argmax(short))
+            granted[i:i + j] = req[:j]
+            after[i:i + j] = cum[:j]
+            stock = int(before[j])
+            after[i + j] = stock
+            i += j + 1
+            restarts += 1
+    return stock, granted, after
+
 
 def fold_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (item, order): ``delta`` rows add stock, request
-    rows are granted when stock covers them. Emits the request rows."""
+    """Fold rows sorted by (item, order): ``amount`` adds stock on rows that
+    are not requests; request rows are granted when stock covers them.
+    The current item's stock carries across batches. Emits the request rows
+    with their status and the stock after each."""
     item, stock = None, 0
     for pdf in batches:
         n = len(pdf)
         if n == 0:
             continue
-        items = pdf["item_id"].tolist()
-        is_req = pdf["is_request"].to_numpy()
+        items = pdf["item_id"].to_numpy()
+        is_req = pdf["is_request"].to_numpy(dtype=bool)
         qty = pdf["amount"].to_numpy(dtype=np.int64)
         granted = np.zeros(n, dtype=bool)
         after = np.zeros(n, dtype=np.int64)
-        for i in range(n):
-            if items[i] != item:
-                item, stock = items[i], 0
-            q = int(qty[i])
-            if is_req[i]:
-                if stock >= q:
-                    stock -= q
-                    granted[i] = True
-            else:
-                stock += q
-            after[i] = stock
-        keep = is_req.astype(bool)
-        out = pdf.loc[keep, ["topic", "partition", "offset", "timestamp", "user_id", "item_id"]].copy()
-        out["quantity"] = pdf.loc[keep, "amount"].astype("int32")
-        out["status"] = np.where(granted[keep], "INSTOCK", "OUTOFSTOCK")
-        out["stock_after"] = after[keep]
+        starts = np.flatnonzero(np.concatenate(([True], items[1:] != items[:-1])))
+        bounds = list(starts) + [n]
+        for k in range(len(starts)):
+            lo, hi = bounds[k], bounds[k + 1]
+            if items[lo] != item:
+                item, stock = items[lo], 0
+            stock, g, a = fold_segment(stock, is_req[lo:hi], qty[lo:hi])
+            granted[lo:hi] = g
+            after[lo:hi] = a
+        out = pdf.loc[is_req, ["topic", "partition", "offset", "timestamp", "user_id", "item_id"]].copy()
+        out["quantity"] = pdf.loc[is_req, "amount"].astype("int32")
+        out["status"] = np.where(granted[is_req], "INSTOCK", "OUTOFSTOCK")
+        out["stock_after"] = after[is_req]
         yield out

@@ -60,7 +60,11 @@ def inventory_ledger(commands: DataFrame, returns: DataFrame | None = None,
             "topic", "partition", "offset", "timestamp", F.lit(None).cast("string").alias("user_id"),
             "item_id", F.col("quantity").cast("long").alias("amount"), F.lit(False).alias("is_request")))
     n = partitions or int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = stock_rows.repartition(n, "item_id").sortWithinPartitions("item_id", *ORDER)
+    # Route on a computed key: when both inputs already arrive hash-partitioned
+    # by item, a plain repartition by item can be dropped as redundant while
+    # the union of the two still spreads one item over two tasks.
+    ordered = (stock_rows.repartition(n, F.xxhash64(F.col("item_id")))
+               .sortWithinPartitions("item_id", *ORDER))
     return ordered.mapInPandas(fold_stock, LEDGER_SCHEMA)
 
 
@@ -148,23 +152,33 @@ class FixedPointNotReached(RuntimeError):
 def settle_clears(commands: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
     """Ledger and clear returns with returned stock feeding later decisions.
 
-    Returns (ledger, returns) at the fixed point. Each round's returns are
-    checkpointed to cut lineage; the loop raises past ``max_rounds``."""
-    returns = None
+    Returns (ledger, returns) at the fixed point. An item's decisions depend
+    only on its own commands and returns, so each round re-decides just the
+    items whose returns changed and keeps the rest of the ledger. Ledgers and
+    returns are checkpointed every round to cut lineage; the loop raises past
+    ``max_rounds``."""
+    checkpoint_root(commands.sparkSession)
+    ledger = inventory_ledger(commands).checkpoint(eager=True)
+    previous = None
+    returns = clear_returns(commands, ledger).checkpoint(eager=True)
     for _ in range(max_rounds):
-        ledger = inventory_ledger(commands, returns)
-        fresh = clear_returns(commands, ledger).checkpoint(eager=True)
-        if returns is not None and _same_returns(returns, fresh):
-            return ledger, fresh
-        if returns is None and fresh.isEmpty():
-            return ledger, fresh
-        returns = fresh
+        changed = _changed_items(previous, returns).checkpoint(eager=True)
+        if changed.isEmpty():
+            return ledger, returns
+        redo = inventory_ledger(commands.join(changed, "item_id", "left_semi"),
+                                returns.join(changed, "item_id", "left_semi"))
+        ledger = ledger.join(changed, "item_id", "left_anti").unionByName(redo).checkpoint(eager=True)
+        previous, returns = returns, clear_returns(commands, ledger).checkpoint(eager=True)
     raise FixedPointNotReached(f"clear returns still changing after {max_rounds} rounds")
 
 
-def _same_returns(a: DataFrame, b: DataFrame) -> bool:
+def _changed_items(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Items whose returns differ between two rounds (all returned items when
+    there is no earlier round)."""
+    if before is None:
+        return after.select("item_id").distinct()
     key = ["topic", "partition", "offset", "item_id"]
-    diff = (a.select(*key, F.col("quantity").alias("qa"))
-            .join(b.select(*key, F.col("quantity").alias("qb")), key, "full_outer")
+    diff = (before.select(*key, F.col("quantity").alias("qa"))
+            .join(after.select(*key, F.col("quantity").alias("qb")), key, "full_outer")
             .filter(~F.col("qa").eqNullSafe(F.col("qb"))))
-    return diff.isEmpty()
+    return diff.select("item_id").distinct()

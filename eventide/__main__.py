@@ -3,7 +3,7 @@
     spark-submit --py-files eventide.zip -m eventide JOB TABLES OUT [--format parquet|text|json]
 
 ``text`` writes the job's ``line`` (or ``value``) column as text lines; other
-formats write every column. Streaming jobs write their own sinks below
+formats write every column. OUT must not exist yet. Streaming jobs write their own sinks below
 ``spark.checkpoint.dir`` and their final result to OUT.
 """
 
@@ -45,9 +45,9 @@ def main(argv=None) -> None:
     df = jobs[args.job](spark, args.tables)
     if args.format == "text":
         col = "line" if "line" in df.columns else "value"
-        df.select(col).write.mode("overwrite").text(args.out)
+        df.select(col).write.mode("errorifexists").text(args.out)
     else:
-        df.write.mode("overwrite").format(args.format).save(args.out)
+        df.write.mode("errorifexists").format(args.format).save(args.out)
 
 
 if __name__ == "__main__":

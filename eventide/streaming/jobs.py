@@ -115,7 +115,7 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
         "offset": 2 ** 62, "timestamp": END_OF_INPUT})
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_report_table(batch, table)
+        upsert_report_table(batch, table, batch_id + 1)
 
     def start():
         return (spend_report_stream(replay.read(spark)).writeStream.foreachBatch(upsert_batch)
@@ -368,11 +368,12 @@ def run_spend_by_bucket(spark: SparkSession, folder: str, chunks: int = 4) -> Da
     base = work_dir(spark, "spend-by-bucket")
     feed = load(spark, folder, "spend_feed")
     table = os.path.join(base, "table")
+    create_report_table(windows.spend_by_bucket(ingest.parse_transactions(feed).valid).limit(0), table)
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
     ckpt = os.path.join(base, "checkpoint")
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_report_table(batch, table)
+        upsert_report_table(batch, table, batch_id + 1)
 
     def start():
         return (spend_by_bucket_stream(replay.read(spark)).writeStream.foreachBatch(upsert_batch)

@@ -26,10 +26,10 @@ def test_report_table_upsert_replays_harmlessly(spark):
     create_report_table(inputs.spend_sink(spark, FOLDER), path)
     report = spend.spend_report(spark, FOLDER)
     first, second = report.randomSplit([0.5, 0.5], seed=3)
-    upsert_report_table(first, path)
-    upsert_report_table(second, path)
+    upsert_report_table(first, path, 1)
+    upsert_report_table(second, path, 2)
     after = spark_rows(read_report_table(spark, path))
-    upsert_report_table(second, path)
+    upsert_report_table(second, path, 2)
     assert spark_rows(read_report_table(spark, path)) == after
     assert after == spark_rows(spend.spend_report_backfill(spark, FOLDER))
 

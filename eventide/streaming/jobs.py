@@ -17,19 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import windows
+from eventide.operators.joins import long_ride_alerts
+from eventide.operators.sequences import with_watermark_before
 from eventide.plans import inputs
 from eventide.session import prepare_streaming, work_dir
 from eventide.sources import ingest, publish
 from eventide.sources.tables import load
 from eventide.sources.upsert import create_report_table, read_report_table, upsert_report_table
 from eventide.streaming import processors
-from eventide.streaming.replay import END_OF_INPUT, StagedReplay, end_of_input_frame
+from eventide.streaming.replay import StagedReplay
+
+
+# Batch number of the end-of-input upsert, after any micro-batch.
+END_OF_INPUT_BATCH = 1 << 40
+LONG_RIDE_DELAY_MICROS = 60_000_000
 
 
 @dataclass
 class RunStats:
     batches: int = 0
     dropped_late: int = 0
+    watermark: str | None = None
 
 
 def _drain(query, stats: RunStats) -> None:
@@ -38,24 +46,29 @@ def _drain(query, stats: RunStats) -> None:
         stats.batches += 1
         for op in p.get("stateOperators", []) or []:
             stats.dropped_late += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        wm = (p.get("eventTime") or {}).get("watermark")
+        if wm:
+            stats.watermark = wm
     if query.exception() is not None:
         raise query.exception()
 
 
-def _two_runs(replay: StagedReplay, start_query, end_record: DataFrame | None, stop_after: int) -> RunStats:
+def _two_runs(replay: StagedReplay, start_query, stop_after: int) -> RunStats:
     """Run the query over the first ``stop_after`` chunks, stop, stage the
-    rest (and the end-of-input record), and resume from the checkpoint."""
+    rest, and resume from the checkpoint."""
     stats = RunStats()
     replay.stage(stop_after)
     _drain(start_query(), stats)
-    if end_record is not None:
-        replay.close(end_record)
-    else:
-        replay.stage()
+    replay.stage()
     _drain(start_query(), stats)
     return stats
 
 
+def _final_watermark(stats: RunStats):
+    """The watermark the stream reached, as a timestamp column (epoch if none)."""
+    return F.lit(stats.watermark or "1970-01-01T00:00:00Z").cast("timestamp")
+
+
 # ---------------------------------------------------------------- clicks
 
 def click_count_stream(feed: DataFrame, delay: str = "200 milliseconds", width: str = "15 seconds") -> DataFrame:
@@ -68,22 +81,30 @@ def click_count_stream(feed: DataFrame, delay: str = "200 milliseconds", width:
 
 
 def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple[DataFrame, RunStats]:
+    """Click counts across a stop and a restart, then the end of input: the
+    windows still open when the replay ends (ending after the watermark the
+    stream reached) are finished in batch over the same input. No row of
+    those windows can have been dropped as late, so their counts are whole."""
     prepare_streaming(spark)
     base = work_dir(spark, "click-counts")
     feed = load(spark, folder, "click_feed")
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
-    end = end_of_input_frame(spark, feed, {
-        "value": '{"timestamp":"01-01-2200 01:00:00:000","page":"/"}', "topic": "input",
-        "partition": 0, "offset": 2 ** 62, "timestamp": END_OF_INPUT})
 
     def start():
         return (click_count_stream(replay.read(spark)).writeStream.format("parquet")
                 .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
                 .trigger(availableNow=True).start())
 
-    stats = _two_runs(replay, start, end, max(1, chunks // 2))
-    return spark.read.parquet(out), stats
+    stats = _two_runs(replay, start, max(1, chunks // 2))
+    clicks = ingest.parse_clicks(spark.read.parquet(replay.path)).valid
+    open_windows = windows.window_counts(clicks, "timestamp", "page", "15 seconds").filter(
+        F.col("window_end") > _final_watermark(stats))
+    value = publish.click_stats_value(F.col("window_start"), F.col("window_end"), F.col("page"), F.col("count"))
+    final = os.path.join(base, "output-final")
+    open_windows.withColumn("value", value).write.mode("errorifexists").parquet(final)
+    emitted = spark.read.parquet(out)
+    return emitted.unionByName(spark.read.parquet(final)), stats
 
 
 def resumable_click_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +123,9 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
 
     The table starts as a copy of the stored report; each micro-batch is
     upserted on (account_id, log_ts), so a batch written again after a
-    restart changes nothing."""
+    restart changes nothing. At the end of input the hours still open (ending
+    after the watermark the stream reached) are summed in batch and upserted
+    as the last batch."""
     prepare_streaming(spark)
     base = work_dir(spark, "spend-report")
     feed = load(spark, folder, "spend_feed")
@@ -110,9 +133,6 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     create_report_table(inputs.spend_sink(spark, folder), table)
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
     ckpt = os.path.join(base, "checkpoint")
-    end = end_of_input_frame(spark, feed, {
-        "value": "0, 0, " + END_OF_INPUT, "topic": "transactions", "partition": 0,
-        "offset": 2 ** 62, "timestamp": END_OF_INPUT})
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_report_table(batch, table, batch_id + 1)
@@ -121,7 +141,11 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
         return (spend_report_stream(replay.read(spark)).writeStream.foreachBatch(upsert_batch)
                 .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start())
 
-    stats = _two_runs(replay, start, end, max(1, chunks // 2))
+    stats = _two_runs(replay, start, max(1, chunks // 2))
+    txns = ingest.parse_transactions(spark.read.parquet(replay.path)).valid
+    open_hours = windows.spend_report(txns).filter(
+        F.timestamp_micros(F.unix_micros("log_ts") + F.lit(3_600_000_000)) > _final_watermark(stats))
+    upsert_report_table(open_hours, table, END_OF_INPUT_BATCH)
     return read_report_table(spark, table), stats
 
 
@@ -210,7 +234,7 @@ def run_shopping_cart(spark: SparkSession, folder: str, chunks: int = 4) -> Data
                 .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
                 .trigger(availableNow=True).start())
 
-    _two_runs(replay, start, None, max(1, chunks // 2))
+    _two_runs(replay, start, max(1, chunks // 2))
     return spark.read.parquet(out)
 
 
@@ -229,22 +253,35 @@ def long_rides_stream(rides: DataFrame, delay: str = "60 seconds") -> DataFrame:
 
 
 def run_long_rides(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[DataFrame, RunStats]:
+    """Long-ride alerts across a stop and a restart, then the end of input,
+    which passes every deadline: rides whose timer had not fired yet are
+    alerted in batch when they have no on-time END and their START was not
+    late for the stream's watermark."""
     prepare_streaming(spark)
     base = work_dir(spark, "long-rides")
     rides = inputs.distinct_rides(spark, folder).select(
         "ride_id", "is_start", "start_time", "end_time", "driver_id", "taxi_id", "seq")
     replay = StagedReplay(rides, F.col("seq"), os.path.join(base, "input"), chunks)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
-    end = end_of_input_frame(spark, rides, {"ride_id": -1, "is_start": True, "start_time": END_OF_INPUT,
-                                            "driver_id": -1, "taxi_id": -1, "seq": 2 ** 62})
 
     def start():
         return (long_rides_stream(replay.read(spark)).writeStream.format("parquet")
                 .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
                 .trigger(availableNow=True).start())
 
-    stats = _two_runs(replay, start, end, max(1, chunks // 2))
-    return spark.read.parquet(out), stats
+    stats = _two_runs(replay, start, max(1, chunks // 2))
+    staged = spark.read.parquet(replay.path)
+    event_time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
+    timed = with_watermark_before(staged.withColumn("event_time", event_time), "event_time",
+                                  LONG_RIDE_DELAY_MICROS, keys=(), order_col="seq")
+    late_starts = timed.filter(F.col("is_start") & (F.col("event_time") <= F.col("watermark"))).select("seq")
+    emitted = spark.read.parquet(out)
+    pending = (long_ride_alerts(staged).filter(F.col("deadline") > _final_watermark(stats))
+               .join(late_starts, "seq", "left_anti")
+               .join(emitted.select("ride_id"), "ride_id", "left_anti").drop("deadline"))
+    final = os.path.join(base, "output-final")
+    pending.write.mode("errorifexists").parquet(final)
+    return emitted.unionByName(spark.read.parquet(final)), stats
 
 
 def long_rides_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,21 +302,28 @@ def hourly_tips_stream(fares: DataFrame, delay: str = "0 seconds") -> DataFrame:
 
 
 def run_hourly_tips(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[DataFrame, RunStats]:
+    """Hourly top drivers across a stop and a restart, then the end of input:
+    hours the chained windows had not emitted yet are finished in batch over
+    the same input."""
     prepare_streaming(spark)
     base = work_dir(spark, "hourly-tips")
     fares = inputs.fares(spark, folder).select("seq", "driver_id", "start_time", "tip")
     replay = StagedReplay(fares, F.col("seq"), os.path.join(base, "input"), chunks)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
-    end = end_of_input_frame(spark, fares, {"seq": 2 ** 62, "driver_id": -1, "start_time": END_OF_INPUT,
-                                            "tip": 0.0})
 
     def start():
         return (hourly_tips_stream(replay.read(spark)).writeStream.format("parquet")
                 .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
                 .trigger(availableNow=True).start())
 
-    stats = _two_runs(replay, start, end, max(1, chunks // 2))
-    return spark.read.parquet(out), stats
+    stats = _two_runs(replay, start, max(1, chunks // 2))
+    staged = spark.read.parquet(replay.path).dropDuplicates(["seq"])
+    emitted = spark.read.parquet(out)
+    pending = windows.top_driver(windows.hourly_driver_tips(staged)).join(
+        emitted.select("window_end"), "window_end", "left_anti")
+    final = os.path.join(base, "output-final")
+    pending.write.mode("errorifexists").parquet(final)
+    return emitted.unionByName(spark.read.parquet(final)), stats
 
 
 def hourly_tips_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +362,7 @@ def run_fraud_alerts(spark: SparkSession, folder: str, clock: str = "event",
                 .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
                 .trigger(availableNow=True).start())
 
-    _two_runs(replay, start, None, max(1, chunks // 2))
+    _two_runs(replay, start, max(1, chunks // 2))
     return spark.read.parquet(out)
 
 
@@ -351,7 +395,7 @@ def run_greeter(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
                 .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
                 .trigger(availableNow=True).start())
 
-    _two_runs(replay, start, None, max(1, chunks // 2))
+    _two_runs(replay, start, max(1, chunks // 2))
     return spark.read.parquet(out)
 
 
@@ -379,5 +423,5 @@ def run_spend_by_bucket(spark: SparkSession, folder: str, chunks: int = 4) -> Da
         return (spend_by_bucket_stream(replay.read(spark)).writeStream.foreachBatch(upsert_batch)
                 .option("checkpointLocation", ckpt).outputMode("update").trigger(availableNow=True).start())
 
-    _two_runs(replay, start, None, max(1, chunks // 2))
+    _two_runs(replay, start, max(1, chunks // 2))
     return read_report_table(spark, table)

@@ -276,3 +276,42 @@ def test_float_text_is_plain_shortest_decimal(spark):
     got = [r.s for r in df.select(float_text(F.col("v")).alias("s")).collect()]
     assert got == ["0.0", "4.22", "-73.91608", "10000000.0", "0.0001", "123456792.0",
                    "340000000000000000000000000000000000000.0", "NaN"]
+
+
+def test_cart_ingest_rules(spark):
+    # Made-up cart messages covering each acceptance rule.
+    msgs = [
+        ("add-to-cart", "u1,i1,5"), ("add-to-cart", "u1,i1,+5"), ("add-to-cart", "u1,i1, 5"),
+        ("add-to-cart", "u1,i1,5.0"), ("add-to-cart", "u1,i1,2147483647"), ("add-to-cart", "u1,i1,2147483648"),
+        ("add-to-cart", "u1,i1"), ("add-to-cart", "u1,i1,3,extra"), ("add-to-cart", ",i1,3"),
+        ("add-to-cart", "u1,,3"), ("add-to-cart", "u1,i1,"), ("restock-item", "i1,7"),
+        ("restock-item", "i1"), ("restock-item", "i1,-7"), ("restock-item", "i1,7,x"),
+        ("checkout-item", "u1,with,commas"), ("checkout-item", ""), ("clear-cart", "u2"),
+        ("add-to-cart", None), ("unknown-topic", "u1"), ("add-to-cart", "u1,i1,0"),
+    ]
+    feed = spark.createDataFrame(
+        [(None, v, t, 0, i, dt.datetime(2024, 3, 4, 0, 0, i, tzinfo=UTC)) for i, (t, v) in enumerate(msgs)],
+        "key binary, value string, topic string, partition int, offset long, timestamp timestamp")
+    parsed = ingest.parse_cart_commands(feed)
+    got = {r.offset: (r.kind, r.user_id, r.item_id, r.quantity) for r in parsed.valid.collect()}
+    assert got == {
+        0: ("add", "u1", "i1", 5), 4: ("add", "u1", "i1", 2147483647), 7: ("add", "u1", "i1", 3),
+        11: ("restock", None, "i1", 7), 14: ("restock", None, "i1", 7),
+        15: ("checkout", "u1,with,commas", None, None), 17: ("clear", "u2", None, None),
+        20: ("add", "u1", "i1", 0),
+    }
+    rejected = sorted(r.offset for r in parsed.rejects.collect())
+    assert rejected == sorted(set(range(len(msgs))) - set(got))
+
+
+def test_name_and_relay_rules(spark):
+    # Made-up visitor names: case, spaces and an empty name are kept as given.
+    feed = spark.createDataFrame(
+        [(None, v, "names", 0, i, dt.datetime(2024, 3, 4, 0, 0, i, tzinfo=UTC))
+         for i, v in enumerate(["Ada", "ada ", "", None, "Ada"])],
+        "key binary, value string, topic string, partition int, offset long, timestamp timestamp")
+    parsed = ingest.parse_names(feed)
+    assert sorted(r.who for r in parsed.valid.collect()) == ["", "Ada", "Ada", "ada "]
+    assert [r.offset for r in parsed.rejects.collect()] == [3]
+    visits = {r.offset: r.visit for r in sequences.visit_greetings(parsed.valid).collect()}
+    assert visits == {0: 1, 1: 1, 2: 1, 4: 2}

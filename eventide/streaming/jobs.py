@@ -412,7 +412,8 @@ def run_spend_by_bucket(spark: SparkSession, folder: str, chunks: int = 4) -> Da
     base = work_dir(spark, "spend-by-bucket")
     feed = load(spark, folder, "spend_feed")
     table = os.path.join(base, "table")
-    create_report_table(windows.spend_by_bucket(ingest.parse_transactions(feed).valid).limit(0), table)
+    empty = spark.createDataFrame([], windows.spend_by_bucket(ingest.parse_transactions(feed).valid).schema)
+    create_report_table(empty, table)
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
     ckpt = os.path.join(base, "checkpoint")
 

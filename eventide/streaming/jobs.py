@@ -175,8 +175,8 @@ def rides_and_fares_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
 def run_rides_and_fares(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
     prepare_streaming(spark)
     base = work_dir(spark, "rides-and-fares")
-    rides = inputs.distinct_rides(spark, folder)
-    fares = inputs.distinct_fares(spark, folder)
+    rides = inputs.rides(spark, folder)
+    fares = inputs.fares(spark, folder)
     # Both sides are cut at the same seq bounds so micro-batch i holds
     # exactly the rows of seq range i from each table.
     both = _tagged_ride_fare(rides, fares)

@@ -336,7 +336,7 @@ def fraud_alerts_stream(payments: DataFrame, clock: str = "event", delay: str =
     """Fraud alerts with per-account state freed by a timer once the 60 s
     limit passes; ``clock="processing"`` measures the limit on arrival."""
     if clock == "event":
-        keyed = payments.withWatermark("ts", delay)
+        keyed = payments.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
         mode = "EventTime"
     else:
         keyed = payments
@@ -353,7 +353,7 @@ def run_fraud_alerts(spark: SparkSession, folder: str, clock: str = "event",
     wall-clock timers."""
     prepare_streaming(spark)
     base = work_dir(spark, "fraud-alerts")
-    payments = inputs.card_payments(spark, folder)
+    payments = load(spark, folder, "card_payments")
     replay = StagedReplay(payments, F.col("seq"), os.path.join(base, "input"), chunks)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 

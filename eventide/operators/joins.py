@@ -95,6 +95,8 @@ def pair_sequence(starts: DataFrame, fares: DataFrame, hot_rows: int = HOT_KEY_R
     sizes = tagged.groupBy("ride_id").agg(F.count(F.lit(1)).alias("__n"))
     sized = tagged.join(sizes, "ride_id")
     small = _pair_sequence_window(sized.filter(F.col("__n") <= hot_rows).drop("__n"))
+    if sizes.filter(F.col("__n") > hot_rows).isEmpty():
+        return small
     hot = _pair_sequence_blocked(sized.filter(F.col("__n") > hot_rows).drop("__n"))
     return small.unionByName(hot)
 

@@ -105,7 +105,7 @@ def test_clears_reach_the_sequential_outcome(spark, sf):
 
 
 def test_walkthrough_steps(spark):
-    # Made-up commands following the documented socks walkthrough.
+    # Made-up commands: restocks, adds, checkouts and a clear on one item.
     cmds = [
         ("restock-item", 1, "socks,100"), ("add-to-cart", 2, "kim,socks,10"), ("checkout-item", 3, "kim"),
         ("add-to-cart", 4, "kim,socks,95"), ("checkout-item", 5, "kim"), ("add-to-cart", 6, "kim,socks,10"),

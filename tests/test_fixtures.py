@@ -1,4 +1,4 @@
-"""The documented cases of the taxi, spend, click, fraud and greeter jobs,
+"""Hand-worked cases of the taxi, spend, click, fraud, greeter and cart jobs,
 on small inputs built here."""
 
 import datetime as dt

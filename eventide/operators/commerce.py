@@ -166,12 +166,29 @@ def settle_clears(commands: DataFrame, max_rounds: int = 50) -> tuple[DataFrame,
         if changed.isEmpty():
             return ledger, returns
         redo = inventory_ledger(commands.join(changed, "item_id", "left_semi"),
-                                returns.join(changed, "item_id", "left_semi"))
-        ledger = ledger.join(changed, "item_id", "left_anti").unionByName(redo).checkpoint(eager=True)
-        previous, returns = returns, clear_returns(commands, ledger).checkpoint(eager=True)
+                                returns.join(changed, "item_id", "left_semi")).checkpoint(eager=True)
+        users = _users_with_new_decisions(ledger.join(changed, "item_id", "left_semi"), redo)
+        ledger = (ledger.join(changed, "item_id", "left_anti").select(*ledger.columns)
+                  .unionByName(redo).checkpoint(eager=True))
+        # A user's returns depend only on that user's grants and commands.
+        fresh = clear_returns(commands.join(users, "user_id", "left_semi"),
+                              ledger.join(users, "user_id", "left_semi"))
+        previous, returns = returns, (returns.join(users, "user_id", "left_anti").select(*returns.columns)
+                                      .unionByName(fresh).checkpoint(eager=True))
     raise FixedPointNotReached(f"clear returns still changing after {max_rounds} rounds")
 
 
+def _users_with_new_decisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Users with an add whose grant or refusal differs between two ledgers."""
+    key = ["topic", "partition", "offset"]
+    diff = (old.select(*key, "user_id", F.col("status").alias("s_old"))
+            .join(new.select(*key, F.col("user_id").alias("u_new"), F.col("status").alias("s_new")),
+                  key, "full_outer")
+            .filter(~F.col("s_old").eqNullSafe(F.col("s_new"))))
+    users = diff.select(F.coalesce("user_id", "u_new").alias("user_id")).distinct()
+    return users.checkpoint(eager=True)
+
+
 def _changed_items(before: DataFrame | None, after: DataFrame) -> DataFrame:
     """Items whose returns differ between two rounds (all returned items when
     there is no earlier round)."""

@@ -38,3 +38,15 @@ def test_scans_match_sequential(spark, rows, width):
     want = _expected(data)
     for r in got.collect():
         assert (r.m, r.s, r.rn, r.p_v) == want[r.o]
+
+
+def test_global_rank_with_a_hot_tie_and_nulls(spark):
+    from eventide.operators.scan import global_rank
+
+    # Made-up rows: a third share one time, some have no time at all.
+    rows = [(i, (None if i % 17 == 0 else (5 if i % 3 == 0 else i)), i % 2 == 0) for i in range(600)]
+    df = spark.createDataFrame(rows, "seq long, t long, flag boolean")
+    order = [F.col("t").asc_nulls_last(), F.col("flag").desc(), F.col("seq").asc()]
+    got = {r.seq: r.rank for r in global_rank(df, order, "rank", partitions=7).collect()}
+    want = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, not r[2], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(want)}

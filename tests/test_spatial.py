@@ -52,3 +52,12 @@ def test_route_cells_cover_the_segment(spark):
             assert min(x1, x2) <= cx <= max(x1, x2) and min(y1, y2) <= cy <= max(y1, y2)
         checked += 1
     assert checked > 100
+
+
+def test_rides_near_without_broadcast_gives_the_same_pairs(spark, monkeypatch):
+    folder = data("sf0.001")
+    rides, marks = inputs.rides(spark, folder), spark.read.parquet(f"{folder}/landmarks.parquet")
+    broadcast = sorted(tuple(r) for r in spatial.rides_near(rides, marks).collect())
+    monkeypatch.setattr(spatial, "BROADCAST_POINTS_MAX", 0)
+    shuffled = sorted(tuple(r) for r in spatial.rides_near(rides, marks).collect())
+    assert broadcast == shuffled and len(broadcast) > 0

@@ -11,7 +11,7 @@ class BoostedTrees:
     """Trees of equal depth, stored level by level: node ``i`` has the children
     ``2i + 1`` and ``2i + 2``."""
 
-    def __init__(self, trees: int = 50, depth: int = 4, rate: float = 0.25):
+    def __init__(self, trees: int = 30, depth: int = 4, rate: float = 0.25):
         self.trees, self.depth, self.rate = trees, depth, rate
 
     def _binned(self, x: np.ndarray) -> np.ndarray:
@@ -19,7 +19,7 @@ class BoostedTrees:
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         self.cuts = [np.unique(np.quantile(x[:, f], np.arange(1, BINS) / BINS)) for f in range(x.shape[1])]
-        binned = self._binned(x)
+        binned = np.asfortranarray(self._binned(x))  # read by feature
         splits = 2 ** self.depth - 1
         self.feature = np.zeros((self.trees, splits), np.int64)
         self.above = np.full((self.trees, splits), BINS, np.int64)  # by default all rows go left

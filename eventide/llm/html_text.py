@@ -33,6 +33,8 @@ VOID = frozenset("img br input meta link source track embed col area base param
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
 TEXT = "#text"
+# Log-odds added to every node: losing a paragraph is worse than keeping a line too many.
+LENIENCE = 1.0
 
 
 class Page(HTMLParser):
@@ -61,6 +63,9 @@ class Page(HTMLParser):
             self._add(TEXT, (), text, self.links)
         self.pieces, self.links = [], 0
 
+    def updatepos(self, i, j):
+        return j  # line numbers aren't needed
+
     def handle_starttag(self, tag, attrs):
         if self.hidden:
             if tag == self.hidden[-1]:
@@ -145,7 +150,7 @@ class MainTextModel:
             before += len(text)
         return np.array(rows, np.float64)
 
-    def fit(self, pages: int = 1_500, seed: int = 11) -> MainTextModel:
+    def fit(self, pages: int = 600, seed: int = 11) -> MainTextModel:
         rng = random.Random(seed)
         parsed = [Page(made_up_page(rng)) for _ in range(pages)]
         labels, counts = [], defaultdict(lambda: [1.0, 1.0])
@@ -166,7 +171,7 @@ class MainTextModel:
     def decode(page: Page, log_odds: np.ndarray) -> str:
         """Texts of the likeliest choice. A node's gain is its own log-odds plus
         what its children can add; dropping it drops all below and gains 0."""
-        gain = log_odds.tolist()
+        gain = (log_odds + LENIENCE).tolist()
         for i in range(len(gain) - 1, 0, -1):
             if gain[i] > 0:
                 gain[page.parent[i]] += gain[i]

@@ -152,15 +152,17 @@ class Network:
         return grad, after
 
     def train(self, documents: list[np.ndarray], epochs: int = 2, streams: int = 64, window: int = 32,
-              rate: float = 0.01) -> None:
+              rate: float = 0.01, least_steps: int = 150) -> None:
         """Adam over truncated windows of the documents, laid end to end in
-        parallel streams."""
+        parallel streams. Small samples are read more often, to take at least
+        ``least_steps`` steps."""
         ids = np.concatenate(documents)
         fresh = np.zeros(len(ids), bool)
         fresh[np.cumsum([0] + [len(d) for d in documents[:-1]])] = True
         streams = max(1, min(streams, len(ids) // window))
         length = len(ids) // streams
         ids, fresh = (x[:length * streams].reshape(streams, length).T for x in (ids, fresh))
+        epochs = max(epochs, -(-least_steps * window // length))
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
         step, last = 0, epochs * -(-length // window)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventide.llm.words import WordMemo
 
 BUCKETS = 1 << 18
-SIZES = range(3, 7)
+SIZES = range(3, 6)
 
 
 def subwords(word: str) -> np.ndarray:
@@ -29,7 +29,7 @@ def subwords(word: str) -> np.ndarray:
     count like any other, with all their n-grams."""
     marked = f"<{word}>"
     return np.array([crc32(marked[i:i + n].encode("utf-8", "replace")) % BUCKETS
-                     for n in SIZES for i in range(len(marked) - n + 1)] or [0], np.int64)
+                     for n in SIZES for i in range(len(marked) - n + 1)] or [0], np.int32)
 
 
 @dataclass
@@ -81,7 +81,11 @@ def train(texts: list[str | None], labels: list[int], dim: int = 8, steps: int =
     grams = [subwords(w) for w in ids]
     lengths = np.array([len(g) for g in grams])
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    used, grams = np.unique(np.concatenate(grams), return_inverse=True)
+    grams = np.concatenate(grams)
+    used = np.flatnonzero(np.bincount(grams, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, np.int64)
+    place[used] = np.arange(len(used))
+    grams = place[grams]
 
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (len(used), dim)).astype(np.float32)
@@ -96,7 +100,7 @@ def train(texts: list[str | None], labels: list[int], dim: int = 8, steps: int =
         logit = np.bincount(rows, vals * per_word[cols], len(y)) + bias
         error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) * balance / len(y)
         bias -= rate * float(error.sum())
-        to_word = np.bincount(cols, vals * error[rows], len(ids)) / lengths
+        to_word = (np.bincount(cols, vals * error[rows], len(ids)) / lengths).astype(np.float32)
         to_gram = np.bincount(grams, np.repeat(to_word, lengths), len(used)).astype(np.float32) * scale
         pull = np.stack([-to_gram, to_gram], 1)
         for p, g, m in zip((vectors, softmax), (pull @ softmax.T, vectors.T @ pull), moments):
@@ -110,7 +114,7 @@ def train(texts: list[str | None], labels: list[int], dim: int = 8, steps: int =
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
-                 sample_rows: int = 6_000) -> ToxicityModel:
+                 sample_rows: int = 4_000) -> ToxicityModel:
     """Train on about ``sample_rows`` labelled rows, chosen by a hash of the text.
 
     Rows without a label are ignored; a null text counts as empty."""

@@ -64,10 +64,11 @@ def distance_km(ride_lon: Column, ride_lat: Column, point_lon: Column, point_lat
 
 def heading_degrees(start_lon: Column, start_lat: Column, end_lon: Column, end_lat: Column) -> Column:
     """``trunc(degrees(atan2(dlat, dlon * cos(start_lat)))) + 179`` with float32
-    differences and the latitude's value used as radians; 0 to 359."""
+    differences and the latitude's value used as radians; 0 to 359. Null where
+    infinite or missing coordinates give no direction."""
     dlat = (end_lat.cast("float") - start_lat.cast("float")).cast("float")
     dlon = (end_lon.cast("float") - start_lon.cast("float")).cast("float")
     across = dlon.cast("double") * F.cos(start_lat.cast("float").cast("double"))
     angle = F.degrees(F.atan2(dlat.cast("double"), across))
     # Truncation toward zero, as an integer cast does.
-    return (angle.cast("int") + F.lit(179)).cast("int")
+    return F.when(~F.isnan(angle), angle.cast("int") + F.lit(179)).cast("int")

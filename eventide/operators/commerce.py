@@ -145,23 +145,20 @@ def clear_returns(commands: DataFrame, ledger: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "user_id", "item_id", "quantity")
 
 
-class FixedPointNotReached(RuntimeError):
-    pass
-
-
-def settle_clears(commands: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
+def settle_clears(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ledger and clear returns with returned stock feeding later decisions.
 
     Returns (ledger, returns) at the fixed point. An item's decisions depend
     only on its own commands and returns, so each round re-decides just the
     items whose returns changed and keeps the rest of the ledger. Ledgers and
-    returns are checkpointed every round to cut lineage; the loop raises past
-    ``max_rounds``."""
+    returns are checkpointed every round to cut lineage. A clear's returns
+    depend on earlier commands alone, so every round settles at least the first
+    clear that was not settled yet, and the loop ends for any input."""
     checkpoint_root(commands.sparkSession)
     ledger = inventory_ledger(commands).checkpoint(eager=True)
     previous = None
     returns = clear_returns(commands, ledger).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         changed = _changed_items(previous, returns).checkpoint(eager=True)
         if changed.isEmpty():
             return ledger, returns
@@ -175,7 +172,6 @@ def settle_clears(commands: DataFrame, max_rounds: int = 50) -> tuple[DataFrame,
                               ledger.join(users, "user_id", "left_semi"))
         previous, returns = returns, (returns.join(users, "user_id", "left_anti").select(*returns.columns)
                                       .unionByName(fresh).checkpoint(eager=True))
-    raise FixedPointNotReached(f"clear returns still changing after {max_rounds} rounds")
 
 
 def _users_with_new_decisions(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -63,23 +63,27 @@ def _split(df: DataFrame, ok: Column, valid_cols: list, reject_cols: list) -> In
 
 def parse_clicks(feed: DataFrame, keep_arrival: bool = False) -> Ingested:
     """Click messages: a JSON object whose "timestamp" is a click stamp string
-    and whose "page" is a non-null string; other keys are ignored. Event time
+    and whose "page" is a non-null string; other keys are ignored, repeated or
+    not. Text after the object makes the message invalid. Event time
     comes from the payload; the page is kept exactly as sent. With
     ``keep_arrival`` the record timestamp is kept as ``arrival``."""
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     arrival = F.col("timestamp") if keep_arrival else F.lit(None).cast("timestamp")
     # Parse once, then read each field once, then interpret the stamp: each
     # step is its own projection so no expression is evaluated twice.
     parsed = feed.select("partition", "offset", "value", arrival.alias("arrival"),
-                         F.expr("try_parse_json(value)").alias("__v"))
+                         F.expr("try_parse_json(concat('[', value, ']'))").alias("__v"),
+                         # Only one whole value parses both as a list's and as an object's content.
+                         F.expr("""try_parse_json(concat('{"v":', value, '}'))""").isNotNull().alias("__whole"))
     fields = parsed.select(
-        "partition", "offset", "value", "arrival",
-        F.expr("variant_get(__v, '$.timestamp', 'string')").alias("__ts"),
-        F.expr("schema_of_variant(variant_get(__v, '$.timestamp'))").alias("__ts_kind"),
-        F.expr("variant_get(__v, '$.page', 'string')").alias("__page"),
-        F.expr("schema_of_variant(variant_get(__v, '$.page'))").alias("__page_kind"))
+        "partition", "offset", "value", "arrival", "__whole",
+        F.expr("variant_get(__v, '$[0].timestamp', 'string')").alias("__ts"),
+        F.expr("schema_of_variant(variant_get(__v, '$[0].timestamp'))").alias("__ts_kind"),
+        F.expr("variant_get(__v, '$[0].page', 'string')").alias("__page"),
+        F.expr("schema_of_variant(variant_get(__v, '$[0].page'))").alias("__page_kind"))
     texts = fields.select(
         "partition", "offset", "value", "arrival",
-        F.when(F.col("__ts_kind") == "STRING", F.col("__ts")).alias("__stamp"),
+        F.when(F.col("__whole") & (F.col("__ts_kind") == "STRING"), F.col("__ts")).alias("__stamp"),
         F.when(F.col("__page_kind") == "STRING", F.col("__page")).alias("page"))
     typed = texts.select("partition", "offset", "value", "arrival",
                          parse_click_time(F.col("__stamp")).alias("timestamp"), "page")

@@ -11,7 +11,9 @@ Live deployments call the same plan builders on a Kafka source and use
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +71,29 @@ def _final_watermark(stats: RunStats):
     return F.lit(stats.watermark or "1970-01-01T00:00:00Z").cast("timestamp")
 
 
+def topic_partitions(feed: DataFrame) -> list[int]:
+    """Numbers of the partitions that hold messages; a topic has few."""
+    return sorted(r[0] for r in feed.select("partition").distinct().collect() if r[0] is not None)
+
+
+def _watermarked(rows: DataFrame, time: str, delay: str, partitions: Sequence[int]) -> DataFrame:
+    """Rows with a watermark for each topic partition, so that a partition that
+    runs ahead makes no other one's messages late; the slowest one decides when
+    windows close. Without ``partitions``, one watermark covers all rows."""
+    if not partitions:
+        return rows.withWatermark(time, delay)
+    return reduce(DataFrame.unionByName, [
+        rows.filter(F.col("partition") == p).withWatermark(time, delay) for p in partitions])
+
+
 # ---------------------------------------------------------------- clicks
 
-def click_count_stream(feed: DataFrame, delay: str = "200 milliseconds", width: str = "15 seconds") -> DataFrame:
+def click_count_stream(feed: DataFrame, delay: str = "200 milliseconds", width: str = "15 seconds",
+                       partitions: Sequence[int] = ()) -> DataFrame:
     """Per page and 15 s event-time window, emitted once the watermark passes
-    the window's end, with the published JSON message."""
-    clicks = ingest.parse_clicks(feed).valid.withWatermark("timestamp", delay)
+    the window's end, with the published JSON message. ``partitions`` are those
+    of the topic, each of which then has its own watermark."""
+    clicks = _watermarked(ingest.parse_clicks(feed).valid, "timestamp", delay, partitions)
     counts = windows.window_counts(clicks, "timestamp", "page", width)
     value = publish.click_stats_value(F.col("window_start"), F.col("window_end"), F.col("page"), F.col("count"))
     return counts.withColumn("value", value)
@@ -88,11 +107,12 @@ def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     prepare_streaming(spark)
     base = work_dir(spark, "click-counts")
     feed = load(spark, folder, "click_feed")
+    partitions = topic_partitions(feed)
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (click_count_stream(replay.read(spark)).writeStream.format("parquet")
+        return (click_count_stream(replay.read(spark), partitions=partitions).writeStream.format("parquet")
                 .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
                 .trigger(availableNow=True).start())
 
@@ -113,8 +133,8 @@ def resumable_click_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- spend
 
-def spend_report_stream(feed: DataFrame, delay: str = "5 seconds") -> DataFrame:
-    txns = ingest.parse_transactions(feed).valid.withWatermark("transaction_time", delay)
+def spend_report_stream(feed: DataFrame, delay: str = "5 seconds", partitions: Sequence[int] = ()) -> DataFrame:
+    txns = _watermarked(ingest.parse_transactions(feed).valid, "transaction_time", delay, partitions)
     return windows.spend_report(txns)
 
 
@@ -131,6 +151,7 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     feed = load(spark, folder, "spend_feed")
     table = os.path.join(base, "report")
     create_report_table(inputs.spend_sink(spark, folder), table)
+    partitions = topic_partitions(feed)
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
     ckpt = os.path.join(base, "checkpoint")
 
@@ -138,7 +159,7 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
         upsert_report_table(batch, table, batch_id + 1)
 
     def start():
-        return (spend_report_stream(replay.read(spark)).writeStream.foreachBatch(upsert_batch)
+        return (spend_report_stream(replay.read(spark), partitions=partitions).writeStream.foreachBatch(upsert_batch)
                 .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start())
 
     stats = _two_runs(replay, start, max(1, chunks // 2))
@@ -274,10 +295,10 @@ def run_long_rides(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[D
     event_time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
     timed = with_watermark_before(staged.withColumn("event_time", event_time), "event_time",
                                   LONG_RIDE_DELAY_MICROS, keys=(), order_col="seq")
-    late_starts = timed.filter(F.col("is_start") & (F.col("event_time") <= F.col("watermark"))).select("seq")
-    emitted = spark.read.parquet(out)
+    late_starts = timed.filter(F.col("is_start") & (F.col("event_time") <= F.col("watermark"))).select("seq", "ride_id")
+    emitted = spark.read.parquet(out).join(late_starts.select("ride_id").distinct(), "ride_id", "left_anti")
     pending = (long_ride_alerts(staged).filter(F.col("deadline") > _final_watermark(stats))
-               .join(late_starts, "seq", "left_anti")
+               .join(late_starts.select("seq"), "seq", "left_anti")
                .join(emitted.select("ride_id"), "ride_id", "left_anti").drop("deadline"))
     final = os.path.join(base, "output-final")
     pending.write.mode("errorifexists").parquet(final)
@@ -291,10 +312,14 @@ def long_rides_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly tips
 
 def hourly_tips_stream(fares: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Two chained hourly windows: tip sum per driver, then the top driver."""
-    timed = fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["seq"])
-    per_driver = (timed.groupBy(F.window("start_time", "1 hour").alias("w"), "driver_id")
-                  .agg(F.sum(F.col("tip").cast("double")).alias("tip_sum")))
+    """Chained hourly windows: each fare once, tip sum per driver, then the top
+    driver. Copies are removed within the hour, so a fare counts until its hour
+    has ended, however far behind the newest fare it is."""
+    timed = fares.withWatermark("start_time", delay)
+    once = (timed.groupBy(F.window("start_time", "1 hour").alias("c"), "driver_id", "seq")
+            .agg(F.first(F.col("tip").cast("double")).alias("tip")))
+    per_driver = (once.groupBy(F.window(F.window_time("c"), "1 hour").alias("w"), "driver_id")
+                  .agg(F.sum("tip").alias("tip_sum")))
     best = F.max(F.struct(F.col("tip_sum").alias("s"), (-F.col("driver_id")).alias("nd")))
     top = per_driver.groupBy(F.window(F.window_time("w"), "1 hour").alias("h")).agg(best.alias("b"))
     return top.select(F.col("h.end").alias("window_end"), (-F.col("b.nd")).alias("driver_id"),

@@ -108,10 +108,9 @@ def test_long_ride_cases(spark, events, alerted):
 
 
 @pytest.mark.parametrize("fares,expected", [
-    ([(1, t(12), 1.0)], [(t(13), 1, 1.0)]),
-    ([(1, t(12), 1.0), (1, t(12, 15), 5.0), (1, t(13, 30), 10.0)], [(t(13), 1, 6.0), (t(14), 1, 10.0)]),
-    ([(1, t(12), 1.0), (1, t(12, 15), 5.0), (1, t(13, 30), 10.0), (2, t(13, 30), 20.0)],
-     [(t(13), 1, 6.0), (t(14), 2, 20.0)]),
+    ([(4, t(8, 59), 2.5)], [(t(9), 4, 2.5)]),
+    ([(4, t(8), 3.0), (6, t(8, 30), 2.0), (6, t(8, 31), 2.0)], [(t(9), 6, 4.0)]),
+    ([(5, t(8), 7.0), (3, t(8, 10), 7.0), (5, t(10), 0.0)], [(t(9), 3, 7.0), (t(11), 5, 0.0)]),
 ])
 def test_hourly_tips_cases(spark, fares, expected):
     df = spark.createDataFrame([_fare(0, i, d, tip, st) for i, (d, st, tip) in enumerate(fares)], RIDE_FARE)
@@ -121,15 +120,13 @@ def test_hourly_tips_cases(spark, fares, expected):
 
 
 def test_spend_report_totals(spark):
-    minutes = {1: [(188, 12), (379, 53)], 2: [(374, 47), (351, 32)], 3: [(112, 36), (320, 31)],
-               4: [(478, 3), (259, 19)], 5: [(208, 8), (273, 42)]}
-    rows = [(a, amt, t(0, m)) for a, vals in minutes.items() for amt, m in vals]
+    # Made-up payments; account 8 pays in two hours.
+    rows = [(7, 40, t(0, 5)), (7, 2, t(0, 59)), (8, 10, t(0, 0)), (8, 300, t(1, 0)), (9, -5, t(0, 30))]
     df = spark.createDataFrame(rows, "account_id long, amount long, transaction_time timestamp")
-    got = {r.account_id: (r.log_ts, r.amount) for r in windows.spend_report(df).collect()}
-    assert {a: v[1] for a, v in got.items()} == {1: 567, 2: 725, 3: 432, 4: 737, 5: 481}
-    assert {v[0] for v in got.values()} == {dt.datetime(2020, 1, 1)}
+    got = sorted((r.account_id, r.log_ts.hour, r.amount) for r in windows.spend_report(df).collect())
+    assert got == [(7, 0, 42), (8, 0, 10), (8, 1, 300), (9, 0, -5)]
     totals = windows.account_totals(windows.spend_report(df), F.lit("2020-01-02 00:00:00").cast("timestamp"))
-    assert sorted((r.metric, r.value) for r in totals.collect())[0] == ("1", 567)
+    assert sorted((r.metric, r.value) for r in totals.collect())[0] == ("7", 42)
 
 
 @pytest.mark.parametrize("payments,alerts", [
@@ -175,13 +172,16 @@ def test_click_wire_format(spark):
          (0, 1, '{"timestamp":"01-01-1970 13:07:31:320","page":"/news"}'),
          (0, 2, '{"timestamp":"30-02-2024 01:00:00:000","page":"/x"}'),
          (0, 3, '{"timestamp":"01-01-1970 01:00:00:000","page":null}'),
+         (0, 6, '{"timestamp":"01-01-1970 01:00:00:000","page":"/x"} more'),
+         (0, 7, '{"timestamp":"01-01-1970 01:00:00:000","page":"/x"}{}'),
+         (0, 8, '{"k":1,"timestamp":"01-01-1970 01:00:00:000","k":2,"page":"/x"}'),
          (0, 4, 'null'), (0, 5, '{"timestamp":"01-01-1970 01:00:00:000","page":"a\\"b"}')],
         "partition int, offset long, value string")
     parsed = ingest.parse_clicks(feed)
     valid = {r.offset: (r.timestamp, r.page) for r in parsed.valid.collect()}
     assert valid[0] == (dt.datetime(1970, 1, 1, 0, 7, 31, 320000), "/news")
-    assert set(valid) == {0, 5}
-    assert sorted(r.offset for r in parsed.rejects.collect()) == [1, 2, 3, 4]
+    assert set(valid) == {0, 5, 8}
+    assert sorted(r.offset for r in parsed.rejects.collect()) == [1, 2, 3, 4, 6, 7]
     out = {r.offset: r.value for r in publish.click_messages(parsed.valid).collect()}
     assert out[0] == '{"timestamp":"01-01-1970 12:07:31:320","page":"/news"}'
     assert out[5] == '{"timestamp":"01-01-1970 01:00:00:000","page":"a\\"b"}'

@@ -1,6 +1,8 @@
 """Streaming runs with a stop and a restart from the checkpoint, checked
 against the batch jobs and the bounds a watermark allows."""
 
+import os
+import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -120,3 +122,33 @@ def test_greeter_stream_keeps_counts_across_restart(spark):
 def test_bucketed_spend_stream_final_state(spark):
     streamed = jobs.run_spend_by_bucket(spark, FOLDER, chunks=3)
     assert spark_rows(streamed) == spark_rows(spend.spend_by_bucket(spark, FOLDER))
+
+
+def _topic(path, spark, rows, name):
+    """Made-up messages of two topic partitions, stored as a table."""
+    (spark.createDataFrame(rows, "key binary, value string, topic string, partition int, offset long, timestamp timestamp")
+     .write.parquet(os.path.join(path, f"{name}.parquet")))
+
+
+def test_partitions_out_of_step_lose_no_clicks(spark, tmp_path):
+    base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = []
+    for p in (0, 1):  # partition 1 runs five hours ahead
+        for i in range(40):
+            at = base + dt.timedelta(hours=5 * p + 1, seconds=20 * i)
+            rows.append((None, f'{{"timestamp":"{at:%d-%m-%Y %I:%M:%S}:000","page":"/p"}}', "input", p, i, at))
+    _topic(str(tmp_path), spark, rows, "click_feed")
+    assert sum(r["count"] for r in jobs.resumable_click_counts(spark, str(tmp_path)).collect()) == 80
+
+
+def test_fares_of_an_open_hour_count(spark, tmp_path):
+    at = lambda h, m: dt.datetime(2024, 3, 4, h, m)
+    fares = [(i, 5, at(8, 50 - i), 1.0) for i in range(40)] + [(39, 5, at(8, 11), 1.0), (90, 6, at(12, 0), 3.0)]
+    source = str(tmp_path / "fares")
+    for part, some in enumerate((fares[:20], fares[20:41], fares[41:])):
+        spark.createDataFrame(some, "seq long, driver_id long, start_time timestamp, tip float").coalesce(1).write.parquet(f"{source}/{part}")
+    stream = spark.readStream.schema("seq long, driver_id long, start_time timestamp, tip float").option("maxFilesPerTrigger", 1).parquet(f"{source}/*")
+    query = (jobs.hourly_tips_stream(stream).writeStream.format("memory").queryName("open_hour").outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert [(r.driver_id, r.tip_sum) for r in spark.table("open_hour").collect()][:1] == [(5, 40.0)]

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,52 +22,68 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.words import WordMemo
-
-# A chunk begins at blanks or line ends, where a byte-level tokenizer always
-# starts a new piece; other white space at a chunk's end could join the next one.
-CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# Unicode white space, which always starts a new piece in a byte-level tokenizer.
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# A chunk is white space with the word after it. A word of Latin letters also
+# ends before ASCII punctuation, except an apostrophe, which may join it.
+CHUNKS = re.compile(f"[{BLANK}]*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^{BLANK}!-&(-/:-@])|[{BLANK}]*+[^{BLANK}]++|[{BLANK}]++")
+WORD_AFTER_BLANK = re.compile(f"[{BLANK}]+[^{BLANK}]")
+# Chunks remembered by a worker, some 200 bytes each.
+REMEMBERED = 500_000
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Such a tokenizer never joins a word with the blank after it, so each chunk
-    is encoded once and remembered. Texts with unusual white space are encoded
-    whole."""
+    Such a tokenizer never joins two chunks, so each chunk is encoded once and
+    remembered. New chunks of a batch are encoded as one text, whose ids are
+    told apart by the bytes that they stand for."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.memo = WordMemo(self._chunk, 300_000)
+        # A byte-level token has one character for each of its bytes.
+        self.id_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, new: set[str]) -> None:
+        # Only chunks with a word after white space can stand side by side.
+        apart = list(filter(WORD_AFTER_BLANK.match, new))
+        ids = self._ids("".join(apart))
+        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum([len(c.encode()) for c in apart])) + 1
+        stored, ends = ids.tobytes(), (4 * ends).astype(int).tolist()
+        self.known.update(zip(apart, (stored[a:b] for a, b in zip([0, *ends], ends))))
+        self.known.update((c, self._ids(c).tobytes()) for c in new.difference(apart))
 
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        chunks = [CHUNKS.findall(text) for text in texts]
+        self._learn(set(chain.from_iterable(chunks)).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, some)) for some in chunks]
 
-    def _chunk(self, chunk: str) -> bytes:
-        if chunk[-1].isspace() and chunk.strip(" \n"):
-            raise ValueError("white space could join the next chunk")
-        return self._whole(chunk)
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        try:
-            return b"".join(map(self.memo.__getitem__, CHUNKS.findall(text)))
-        except ValueError:
-            return self._whole(text)
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_file: str) -> Encoder:
+    """The worker's encoder, which its later tasks use again."""
+    return Encoder(tokenizer_file)
 
 
 def _encode(tokenizer_file: str, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, position, part = Encoder(tokenizer_file), 0, TaskContext.get().partitionId()
+        encoder, position, part = encoder_of(tokenizer_file), 0, TaskContext.get().partitionId()
         for batch in batches:
             for first in range(0, len(batch), 256):
                 some = batch.slice(first, 256)
-                ids = [encoder.encode(t or "") + end for t in some.column("text").to_pylist()]
+                ids = [x + end for x in encoder.encode([t or "" for t in some.column("text").to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),

@@ -139,6 +139,18 @@ def test_tokens_round_trip(spark, odd, tmp_path):
             start += r.n_tokens
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs the public tokenizer files")
+def test_encoder_equals_the_tokenizer_on_odd_texts():
+    encoder, rng = token_store.Encoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json")), random.Random(5)
+    parts = ["don't", "it's.", "'s", "Été", "e\u0301,", "x", "12", "&&&", ",", "'", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x1f", "\x85",
+             "\xa0", "\u2003", "\u200b", "\u3000", "日本", "🎉", "<|endoftext|>", "_", "×", "ª", "\x00"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(4000)]
+    for first in range(0, 4000, 500):
+        some = texts[first:first + 500]
+        for text, ids in zip(some, encoder.encode(some)):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs the public tokenizer files")
 def test_token_counts_equal_a_unigram_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers

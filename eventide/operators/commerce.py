@@ -12,11 +12,11 @@ Commands carry their order as (timestamp, partition, topic, offset).
   they are active): an INSTOCK add sets the item's quantity (overwrite).
   Epoch numbers come from blocked prefix counts, so a busy user is spread
   over many tasks.
-* Clears that return stock feed back into later decisions. Spark plans do
-  not loop, so the ledger and baskets are recomputed with the previous
-  round's returns until the returns stop changing. Any fixed point equals the
-  one-by-one outcome (by induction over the command order), and each round
-  settles at least the earliest clear whose returns were still wrong.
+* A clear gives the emptied basket back to stock. Which adds a basket holds and
+  which command ends it follow from the commands alone, so each clear gets a
+  row in the history of every item that its basket may hold. The fold keeps
+  what those baskets were granted and gives it back at that row, which settles
+  all decisions in one pass.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.folds import fold_stock
+from eventide.operators.folds import fold_stock, fold_stock_with_clears
 from eventide.operators.scan import micros_block, prefix_aggregate
 from eventide.session import checkpoint_root
 
@@ -45,27 +45,21 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def inventory_ledger(commands: DataFrame, returns: DataFrame | None = None,
-                     partitions: int | None = None) -> DataFrame:
-    """Decide every add against its item's stock.
+def _by_item(stock_rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each item's rows in one partition and in command order."""
+    n = partitions or int(stock_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Route on a computed key: when the inputs of a union already arrive hash-
+    # partitioned by item, a plain repartition by item can be dropped as
+    # redundant while the union still spreads one item over two tasks.
+    return stock_rows.repartition(n, F.xxhash64(F.col("item_id"))).sortWithinPartitions("item_id", *ORDER)
 
-    ``commands`` is the typed command log; ``returns`` (optional) holds stock
-    given back by clears: (topic, partition, offset, timestamp, item_id,
-    quantity) at the clear's place in the order."""
+
+def inventory_ledger(commands: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Decide every add of the typed command log against its item's stock."""
     stock_rows = commands.filter(F.col("kind").isin("add", "restock")).select(
         "topic", "partition", "offset", "timestamp", "user_id", "item_id",
         F.col("quantity").cast("long").alias("amount"), (F.col("kind") == "add").alias("is_request"))
-    if returns is not None:
-        stock_rows = stock_rows.unionByName(returns.select(
-            "topic", "partition", "offset", "timestamp", F.lit(None).cast("string").alias("user_id"),
-            "item_id", F.col("quantity").cast("long").alias("amount"), F.lit(False).alias("is_request")))
-    n = partitions or int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Route on a computed key: when both inputs already arrive hash-partitioned
-    # by item, a plain repartition by item can be dropped as redundant while
-    # the union of the two still spreads one item over two tasks.
-    ordered = (stock_rows.repartition(n, F.xxhash64(F.col("item_id")))
-               .sortWithinPartitions("item_id", *ORDER))
-    return ordered.mapInPandas(fold_stock, LEDGER_SCHEMA)
+    return _by_item(stock_rows, partitions).mapInPandas(fold_stock, LEDGER_SCHEMA)
 
 
 def inventory_stock(commands: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -135,63 +129,55 @@ def open_baskets(commands: DataFrame, ledger: DataFrame, clears_active: bool = F
             .select("user_id", "item_id", "quantity"))
 
 
-def clear_returns(commands: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Stock given back by each clear: the basket it empties, item by item."""
-    events = _user_events(commands, ledger, clears_active=True)
-    lines = _basket_lines(events)
-    clears = events.filter(F.col("kind") == "clear").select("topic", "partition", "offset", "timestamp",
-                                                            "user_id", "epoch")
-    return clears.join(lines, ["user_id", "epoch"]).select(
-        "topic", "partition", "offset", "timestamp", "user_id", "item_id", "quantity")
+def checkout_lines(commands: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Basket lines (user_id, epoch, item_id, quantity) at each checkout."""
+    events = _user_events(commands, ledger, clears_active=False)
+    checkouts = events.filter(F.col("kind") == "checkout").select("user_id", "epoch")
+    return _basket_lines(events).join(checkouts, ["user_id", "epoch"], "left_semi")
+
+
+def items_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of items in the same basket with their lift: how much more often
+    they are bought together than independent purchases would be."""
+    checkpoint_root(lines.sparkSession)
+    bought = lines.filter(F.col("quantity") > 0).select("user_id", "epoch", "item_id").checkpoint()
+    baskets = bought.select("user_id", "epoch").distinct().count()
+    left = bought.withColumnRenamed("item_id", "item_a")
+    right = bought.withColumnRenamed("item_id", "item_b")
+    pairs = (left.join(right, ["user_id", "epoch"]).filter(F.col("item_a") < F.col("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together")))
+    alone = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.join(alone.select(F.col("item_id").alias("item_a"), F.col("n").alias("with_a")), "item_a")
+            .join(alone.select(F.col("item_id").alias("item_b"), F.col("n").alias("with_b")), "item_b")
+            .select("item_a", "item_b", "together", "with_a", "with_b",
+                    (F.col("together").cast("double") * F.lit(baskets)
+                     / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift")))
 
 
 def settle_clears(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ledger and clear returns with returned stock feeding later decisions.
-
-    Returns (ledger, returns) at the fixed point. An item's decisions depend
-    only on its own commands and returns, so each round re-decides just the
-    items whose returns changed and keeps the rest of the ledger. Ledgers and
-    returns are checkpointed every round to cut lineage. A clear's returns
-    depend on earlier commands alone, so every round settles at least the first
-    clear that was not settled yet, and the loop ends for any input."""
+    """Ledger and clear returns, with returned stock feeding later decisions.
+
+    A return row is a clear's position, its user, and an item and quantity that
+    go back to stock."""
     checkpoint_root(commands.sparkSession)
-    ledger = inventory_ledger(commands).checkpoint(eager=True)
-    previous = None
-    returns = clear_returns(commands, ledger).checkpoint(eager=True)
-    while True:
-        changed = _changed_items(previous, returns).checkpoint(eager=True)
-        if changed.isEmpty():
-            return ledger, returns
-        redo = inventory_ledger(commands.join(changed, "item_id", "left_semi"),
-                                returns.join(changed, "item_id", "left_semi")).checkpoint(eager=True)
-        users = _users_with_new_decisions(ledger.join(changed, "item_id", "left_semi"), redo)
-        ledger = (ledger.join(changed, "item_id", "left_anti").select(*ledger.columns)
-                  .unionByName(redo).checkpoint(eager=True))
-        # A user's returns depend only on that user's grants and commands.
-        fresh = clear_returns(commands.join(users, "user_id", "left_semi"),
-                              ledger.join(users, "user_id", "left_semi"))
-        previous, returns = returns, (returns.join(users, "user_id", "left_anti").select(*returns.columns)
-                                      .unionByName(fresh).checkpoint(eager=True))
-
-
-def _users_with_new_decisions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Users with an add whose grant or refusal differs between two ledgers."""
-    key = ["topic", "partition", "offset"]
-    diff = (old.select(*key, "user_id", F.col("status").alias("s_old"))
-            .join(new.select(*key, F.col("user_id").alias("u_new"), F.col("status").alias("s_new")),
-                  key, "full_outer")
-            .filter(~F.col("s_old").eqNullSafe(F.col("s_new"))))
-    users = diff.select(F.coalesce("user_id", "u_new").alias("user_id")).distinct()
-    return users.checkpoint(eager=True)
-
-
-def _changed_items(before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Items whose returns differ between two rounds (all returned items when
-    there is no earlier round)."""
-    if before is None:
-        return after.select("item_id").distinct()
-    key = ["topic", "partition", "offset", "item_id"]
-    diff = (before.select(*key, F.col("quantity").alias("qa"))
-            .join(after.select(*key, F.col("quantity").alias("qb")), key, "full_outer")
-            .filter(~F.col("qa").eqNullSafe(F.col("qb"))))
-    return diff.select("item_id").distinct()
+    is_reset = F.col("kind").isin("checkout", "clear")
+    events = prefix_aggregate(commands.filter(F.col("kind") != "restock"), ["user_id"], ORDER,
+                              micros_block(F.col("timestamp"), USER_BLOCK_SECONDS), is_reset.cast("long"), "sum",
+                              "basket").checkpoint()
+    adds = events.filter(F.col("kind") == "add")
+    clears = events.filter(F.col("kind") == "clear").select("user_id", "basket", *ORDER)
+    held = adds.select("user_id", "basket", "item_id").distinct().join(clears, ["user_id", "basket"])
+    ended = clears.select("user_id", "basket", F.lit(True).alias("cleared"))
+
+    place = ["topic", "partition", "offset", "timestamp"]
+    amount = F.col("quantity").cast("long").alias("amount")
+    asked = adds.join(ended, ["user_id", "basket"], "left").select(
+        *place, "user_id", "item_id", amount, "kind", F.when(F.col("cleared"), F.col("basket")).otherwise(-1).alias("basket"))
+    restocked = commands.filter(F.col("kind") == "restock").select(
+        *place, F.lit(None).cast("string").alias("user_id"), "item_id", amount, "kind", F.lit(-1).cast("long").alias("basket"))
+    given_back = held.select(*place, "user_id", "item_id", F.lit(0).cast("long").alias("amount"),
+                             F.lit("clear").alias("kind"), "basket")
+    decided = (_by_item(asked.unionByName(restocked).unionByName(given_back))
+               .mapInPandas(fold_stock_with_clears, LEDGER_SCHEMA).checkpoint())
+    returned = F.col("status") == "RETURNED"
+    return decided.filter(~returned), decided.filter(returned).drop("status", "stock_after")

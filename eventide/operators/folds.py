@@ -107,3 +107,42 @@ def fold_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out["status"] = np.where(granted[is_req], "INSTOCK", "OUTOFSTOCK")
         out["stock_after"] = after[is_req]
         yield out
+
+
+def fold_stock_with_clears(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold rows sorted by (item, order), of kind add, restock or clear.
+
+    ``basket`` numbers the user's basket on adds whose basket will be cleared
+    (-1 on others) and on the clear itself. The last quantity granted to such a
+    basket is kept until its clear gives it back. Emits every add with its
+    status and every return, with the stock after each."""
+    item, stock, held = None, 0, {}
+    for pdf in batches:
+        status, quantity, after = [], [], []
+        for name, kind, q, user, basket in zip(*(pdf[c].tolist() for c in ("item_id", "kind", "amount", "user_id", "basket"))):
+            if name != item:
+                item, stock, held = name, 0, {}
+            outcome = None
+            if kind == "restock":
+                stock += q
+            elif kind == "clear":
+                q = held.pop((user, basket), None)
+                if q is not None:
+                    stock += q
+                    outcome = "RETURNED"
+            elif stock >= q:
+                stock -= q
+                outcome = "INSTOCK"
+                if basket >= 0:
+                    held[user, basket] = q
+            else:
+                outcome = "OUTOFSTOCK"
+            status.append(outcome)
+            quantity.append(q or 0)
+            after.append(stock)
+        out = pdf[["topic", "partition", "offset", "timestamp", "user_id", "item_id"]].copy()
+        out["quantity"] = np.array(quantity, np.int64)
+        out["status"] = np.array(status, object)
+        out["stock_after"] = np.array(after, np.int64)
+        out = out[out["status"].notna()]
+        yield out.astype({"quantity": "int32"})

@@ -116,9 +116,8 @@ def unmatched(starts: DataFrame, fares: DataFrame, hot_rows: int = HOT_KEY_ROWS)
     """Rows still waiting after the whole input: the last row of a ride_id
     when it did not pair with its predecessor."""
     seqd = pair_sequence(starts, fares, hot_rows)
-    last = seqd.groupBy("ride_id").agg(F.max("seq").alias("seq"))
-    return (seqd.filter(F.col("pos") % 2 == 0).join(last, ["ride_id", "seq"], "left_semi")
-            .select("side", "ride_id", "seq"))
+    last = seqd.groupBy("ride_id").agg(F.max(F.struct("seq", "side", "pos")).alias("last"))
+    return last.filter(F.col("last.pos") % 2 == 0).select("last.side", "ride_id", "last.seq")
 
 
 def long_ride_alerts(rides: DataFrame, timeout_micros: int = TWO_HOURS_MICROS,

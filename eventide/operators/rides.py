@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.geo import in_city_box
 from eventide.operators.joins import first_starts, latest_fares, long_ride_alerts
+from eventide.operators.scan import micros_block, prefix_aggregate
 from eventide.operators.windows import top_driver
 
 
@@ -92,3 +93,26 @@ def city_hourly_top_driver(rides: DataFrame, fares: DataFrame) -> DataFrame:
               .agg(F.sum(F.col("tip").cast("double")).alias("tip_sum"))
               .select(F.col("w.end").alias("window_end"), "driver_id", "tip_sum"))
     return top_driver(hourly)
+
+
+def rides_in_progress(durations: DataFrame) -> DataFrame:
+    """Per hour in which rides start: how many do, and the most rides under way
+    at one moment with the first such moment.
+
+    A ride is under way from its start up to, but not at, its end. Changes are
+    summed per instant and then over hours, so no task handles the whole time
+    line."""
+    rides = durations.filter(F.col("end_time") > F.col("start_time"))
+    starts = rides.groupBy(F.date_trunc("hour", "start_time").alias("hour")).agg(F.count(F.lit(1)).alias("starts"))
+    changes = (rides.select(F.explode(F.array(
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change")))).alias("c")).select("c.*")
+        # The hour itself is a moment, at which earlier rides may still be under way.
+        .union(starts.select("hour", F.lit(0))))
+    moments = changes.groupBy("at").agg(F.sum("change").alias("change"))
+    loads = prefix_aggregate(moments, [], ["at"], micros_block(F.col("at"), 3600), F.col("change"), "sum", "load",
+                             inclusive=True)
+    peak = F.max(F.struct("load", (-F.unix_micros("at")).alias("minus_at")))
+    peaks = loads.groupBy(F.date_trunc("hour", "at").alias("hour")).agg(peak.alias("peak"))
+    return starts.join(peaks, "hour").select("hour", "starts", F.col("peak.load").alias("peak_rides"),
+                                             F.timestamp_micros(-F.col("peak.minus_at")).alias("peak_at"))

@@ -3,13 +3,15 @@ proximity to landmarks and trip headings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.geo import (
     GRID, KM_PER_DEGREE, cell_centre, distance_km, grid_cell, heading_degrees, in_city_box,
 )
+from eventide.operators.graph import components
 from eventide.operators.joins import first_starts
+from eventide.session import checkpoint_root
 
 # Landmark tables up to this many rows are shipped to every task instead of
 # shuffling the ride events; the count is checked before each join.
@@ -57,6 +59,28 @@ def busiest_cell_per_hour(hourly: DataFrame) -> DataFrame:
             .select("hour_start", (-F.col("b.nc")).cast("int").alias("cell_id"), F.col("b.n").alias("starts")))
 
 
+def pickup_hotspots(rides: DataFrame) -> DataFrame:
+    """Areas of neighbouring cells, diagonals included, that each have more
+    pickups than the average cell with any. A pickup is the start point of a
+    ride's lowest-seq START."""
+    checkpoint_root(rides.sparkSession)
+    starts = first_starts(rides, ("start_lon", "start_lat")).select(
+        F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat"))
+    cells = _with_cells(starts).groupBy("cell_id", "x", "y").agg(F.count(F.lit(1)).alias("pickups"))
+    busy = (cells.withColumn("mean", F.avg("pickups").over(Window.partitionBy()))  # at most one row per grid cell
+            .filter(F.col("pickups") > F.col("mean")).select("cell_id", "x", "y", "pickups").checkpoint())
+    # Links are followed both ways, so half of the surrounding cells will do.
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                      for dx, dy in ((0, 0), (1, 0), (-1, 1), (0, 1), (1, 1))])
+    around = busy.select("cell_id", "x", "y", F.explode(steps).alias("s")).select(
+        "cell_id", (F.col("x") + F.col("s.dx")).alias("x"), (F.col("y") + F.col("s.dy")).alias("y"))
+    links = around.join(busy.select(F.col("cell_id").alias("next_id"), "x", "y"), ["x", "y"])
+    areas = components(links, "cell_id", "next_id")
+    top = F.max(F.struct("pickups", (-F.col("cell_id")).alias("minus_cell")))["minus_cell"]
+    return (busy.join(areas, busy["cell_id"] == areas["node"]).groupBy(F.col("root").alias("hotspot_id"))
+            .agg(F.count(F.lit(1)).alias("cells"), F.sum("pickups").alias("pickups"), (-top).alias("top_cell")))
+
+
 def route_cells(rides: DataFrame) -> DataFrame:
     """(ride_id, cell_id) for every cell that the straight segment between the
     centres of a ride's start and end cells passes through, both ends included.

@@ -46,6 +46,12 @@ def shopping_cart_job(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.receipts(commands, commerce.inventory_ledger(commands))
 
 
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that shoppers check out together, and how much more often than chance."""
+    commands = inputs.cart_commands(spark, folder)
+    return commerce.items_bought_together(commerce.checkout_lines(commands, commerce.inventory_ledger(commands)))
+
+
 def receipt_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts as messages for topic ``receipts``, keyed by the user."""
     return publish.keyed_text(shopping_cart_job(spark, folder), "user_id", "details", "receipts")

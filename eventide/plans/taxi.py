@@ -99,6 +99,10 @@ def ride_durations(spark: SparkSession, folder: str) -> DataFrame:
     return joins.ride_durations(inputs.rides(spark, folder))
 
 
+def rides_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return ride_ops.rides_in_progress(ride_durations(spark, folder))
+
+
 def driver_long_ride_share(spark: SparkSession, folder: str) -> DataFrame:
     return ride_ops.driver_long_ride_share(inputs.rides(spark, folder))
 
@@ -144,6 +148,10 @@ def route_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.route_coverage(inputs.rides(spark, folder))
 
 
+def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return spatial.pickup_hotspots(inputs.rides(spark, folder))
+
+
 def rides_near(spark: SparkSession, folder: str, km: float = 1.0) -> DataFrame:
     return spatial.rides_near(inputs.distinct_rides(spark, folder), inputs.landmarks(spark, folder), km)
 

@@ -128,3 +128,39 @@ def test_walkthrough_steps(spark):
     assert [(r.offset, r.item_id, r.quantity) for r in returns.collect()] == [(8, "socks", 5)]
     settled = {r.offset: (r.status, r.stock_after) for r in settled.collect()}
     assert settled[9] == ("INSTOCK", 0)
+
+
+def test_stock_passed_on_by_many_clears(spark):
+    # Made-up commands: one unit goes from shopper to shopper, each of whom clears the basket.
+    feed = [("restock-item", "lamp,1")]
+    for i in range(60):
+        feed += [("add-to-cart", f"u{i},lamp,1"), ("add-to-cart", f"u{i + 1},lamp,1"), ("clear-cart", f"u{i}")]
+    rows_in = [(None, v, t, 0, i, i) for i, (t, v) in enumerate(feed)]
+    frame = spark.createDataFrame(rows_in, "key binary, value string, topic string, partition int, offset long, s long")
+    frame = frame.select("key", "value", "topic", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"))
+    from eventide.sources.ingest import parse_cart_commands
+    ledger, returns = commerce.settle_clears(parse_cart_commands(frame).valid)
+    expected, _, given_back, _ = simulate(parse([(t, 0, i, i, v) for i, (t, v) in enumerate(feed)]), clears_active=True)
+    assert rows(ledger.select(*cart.LEDGER_COLS)) == sorted(expected)
+    assert rows(returns.select("partition", "offset", "user_id", "item_id", "quantity")) == sorted(given_back)
+    assert len(given_back) == 60
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_items_bought_together(spark, sf):
+    folder = data(sf)
+    _, receipts, _, _ = simulate(parse(load_feed(folder)), clears_active=False)
+    baskets = [[line.rsplit(": ", 1)[0] for line in r[3].split("\n") if line and not line.endswith(": 0")] for r in receipts]
+    baskets = [b for b in baskets if b]
+    alone, pairs = defaultdict(int), defaultdict(int)
+    for b in baskets:
+        for one in b:
+            alone[one] += 1
+            for other in b:
+                if one < other:
+                    pairs[one, other] += 1
+    got = {(r.item_a, r.item_b): r for r in cart.items_bought_together(spark, folder).collect()}
+    assert {k: r.together for k, r in got.items()} == dict(pairs)
+    for (a, b), r in got.items():
+        assert (r.with_a, r.with_b) == (alone[a], alone[b])
+        assert r.lift == pytest.approx(r.together * len(baskets) / (alone[a] * alone[b]))

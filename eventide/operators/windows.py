@@ -16,12 +16,14 @@ from eventide.operators.scan import number_block, prefix_aggregate
 
 
 def spend_report(transactions: DataFrame, time_col: str = "transaction_time",
-                 width: str = "1 hour") -> DataFrame:
-    """Sum of amounts per account and window, labelled with the window start."""
+                 width: str = "1 hour", counted: bool = False) -> DataFrame:
+    """Sum of amounts per account and window, labelled with the window start;
+    with ``counted`` also the number of ``transactions``."""
     w = F.window(F.col(time_col), width)
+    count = [F.count(F.lit(1)).alias("transactions")] if counted else []
     return (transactions.groupBy(F.col("account_id"), w.alias("w"))
-            .agg(F.sum("amount").cast("long").alias("amount"))
-            .select("account_id", F.col("w.start").alias("log_ts"), "amount"))
+            .agg(F.sum("amount").cast("long").alias("amount"), *count)
+            .select("account_id", F.col("w.start").alias("log_ts"), "amount", *["transactions"] * counted))
 
 
 def register_transactions(transactions: DataFrame, name: str = "transactions",

@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import joins, rides as ride_ops, sequences, spatial, windows
+from eventide.operators import fares as fare_ops, joins, rides as ride_ops, sequences, spatial, windows
 from eventide.plans import inputs
 from eventide.sources import ingest, publish
 
 LONG_RIDE_AS_OF = "2024-03-07 12:00:00"
+FARE_CHECK_FROM = "2024-03-09 00:00:00"
 
 
 # ------------------------------------------------------------ ingest / export
@@ -99,6 +100,13 @@ def ride_durations(spark: SparkSession, folder: str) -> DataFrame:
     return joins.ride_durations(inputs.rides(spark, folder))
 
 
+def fare_check(spark: SparkSession, folder: str, since: str = FARE_CHECK_FROM) -> DataFrame:
+    """How far each fare since a day is from what rides of that length cost before."""
+    fares = joins.latest_fares(inputs.distinct_fares(spark, folder))
+    rides = fare_ops.metered_rides(ride_durations(spark, folder), fares)
+    return fare_ops.fare_gaps(rides, F.lit(since).cast("timestamp"))
+
+
 def rides_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     return ride_ops.rides_in_progress(ride_durations(spark, folder))
 

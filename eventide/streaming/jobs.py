@@ -37,6 +37,9 @@ LONG_RIDE_DELAY_MICROS = 60_000_000
 
 @dataclass
 class RunStats:
+    """``dropped_late`` counts the events that a run left out because they came
+    too late, not the partial sums that Spark's own counter sees after a window."""
+
     batches: int = 0
     dropped_late: int = 0
     watermark: str | None = None
@@ -123,8 +126,9 @@ def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     value = publish.click_stats_value(F.col("window_start"), F.col("window_end"), F.col("page"), F.col("count"))
     final = os.path.join(base, "output-final")
     open_windows.withColumn("value", value).write.mode("errorifexists").parquet(final)
-    emitted = spark.read.parquet(out)
-    return emitted.unionByName(spark.read.parquet(final)), stats
+    counts = spark.read.parquet(out).unionByName(spark.read.parquet(final))
+    stats.dropped_late = clicks.count() - (counts.agg(F.sum("count")).first()[0] or 0)
+    return counts, stats
 
 
 def resumable_click_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +138,10 @@ def resumable_click_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- spend
 
 def spend_report_stream(feed: DataFrame, delay: str = "5 seconds", partitions: Sequence[int] = ()) -> DataFrame:
+    """Spend per account and hour, emitted once the hour closes, with the number
+    of ``transactions`` in it."""
     txns = _watermarked(ingest.parse_transactions(feed).valid, "transaction_time", delay, partitions)
-    return windows.spend_report(txns)
+    return windows.spend_report(txns, counted=True)
 
 
 def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple[DataFrame, RunStats]:
@@ -150,7 +156,8 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     base = work_dir(spark, "spend-report")
     feed = load(spark, folder, "spend_feed")
     table = os.path.join(base, "report")
-    create_report_table(inputs.spend_sink(spark, folder), table)
+    stored = inputs.spend_sink(spark, folder).withColumn("transactions", F.lit(0).cast("long"))
+    create_report_table(stored, table)
     partitions = topic_partitions(feed)
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
     ckpt = os.path.join(base, "checkpoint")
@@ -164,10 +171,12 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
 
     stats = _two_runs(replay, start, max(1, chunks // 2))
     txns = ingest.parse_transactions(spark.read.parquet(replay.path)).valid
-    open_hours = windows.spend_report(txns).filter(
+    open_hours = windows.spend_report(txns, counted=True).filter(
         F.timestamp_micros(F.unix_micros("log_ts") + F.lit(3_600_000_000)) > _final_watermark(stats))
     upsert_report_table(open_hours, table, END_OF_INPUT_BATCH)
-    return read_report_table(spark, table), stats
+    report = read_report_table(spark, table)
+    stats.dropped_late = txns.count() - (report.agg(F.sum("transactions")).first()[0] or 0)
+    return report.drop("transactions"), stats
 
 
 def resumable_spend_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,10 +304,14 @@ def run_long_rides(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[D
     event_time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
     timed = with_watermark_before(staged.withColumn("event_time", event_time), "event_time",
                                   LONG_RIDE_DELAY_MICROS, keys=(), order_col="seq")
-    late_starts = timed.filter(F.col("is_start") & (F.col("event_time") <= F.col("watermark"))).select("seq", "ride_id")
-    emitted = spark.read.parquet(out).join(late_starts.select("ride_id").distinct(), "ride_id", "left_anti")
+    late = F.coalesce(F.col("event_time") <= F.col("watermark"), F.lit(False))
+    late_starts = (timed.filter("is_start").groupBy("ride_id").agg(F.min(F.struct("seq", late.alias("late"))).alias("first"))
+                   .filter("first.late").select("ride_id", F.col("first.seq").alias("late_seq")))
+    alerted = spark.read.parquet(out)
+    emitted = alerted.join(late_starts, "ride_id", "left_anti")
+    stats.dropped_late += alerted.join(late_starts, "ride_id").filter("seq = late_seq").count()
     pending = (long_ride_alerts(staged).filter(F.col("deadline") > _final_watermark(stats))
-               .join(late_starts.select("seq"), "seq", "left_anti")
+               .join(late_starts, "ride_id", "left_anti")
                .join(emitted.select("ride_id"), "ride_id", "left_anti").drop("deadline"))
     final = os.path.join(base, "output-final")
     pending.write.mode("errorifexists").parquet(final)
@@ -313,17 +326,19 @@ def long_rides_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_tips_stream(fares: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Chained hourly windows: each fare once, tip sum per driver, then the top
-    driver. Copies are removed within the hour, so a fare counts until its hour
-    has ended, however far behind the newest fare it is."""
+    driver with the number of ``fares`` in the hour. Copies are removed within the
+    hour, so a fare counts until its hour has ended, however far behind the newest
+    fare it is."""
     timed = fares.withWatermark("start_time", delay)
     once = (timed.groupBy(F.window("start_time", "1 hour").alias("c"), "driver_id", "seq")
             .agg(F.first(F.col("tip").cast("double")).alias("tip")))
     per_driver = (once.groupBy(F.window(F.window_time("c"), "1 hour").alias("w"), "driver_id")
-                  .agg(F.sum("tip").alias("tip_sum")))
+                  .agg(F.sum("tip").alias("tip_sum"), F.count(F.lit(1)).alias("fares")))
     best = F.max(F.struct(F.col("tip_sum").alias("s"), (-F.col("driver_id")).alias("nd")))
-    top = per_driver.groupBy(F.window(F.window_time("w"), "1 hour").alias("h")).agg(best.alias("b"))
+    top = per_driver.groupBy(F.window(F.window_time("w"), "1 hour").alias("h")).agg(
+        best.alias("b"), F.sum("fares").alias("fares"))
     return top.select(F.col("h.end").alias("window_end"), (-F.col("b.nd")).alias("driver_id"),
-                      F.col("b.s").alias("tip_sum"))
+                      F.col("b.s").alias("tip_sum"), "fares")
 
 
 def run_hourly_tips(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[DataFrame, RunStats]:
@@ -344,6 +359,10 @@ def run_hourly_tips(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[
     stats = _two_runs(replay, start, max(1, chunks // 2))
     staged = spark.read.parquet(replay.path).dropDuplicates(["seq"])
     emitted = spark.read.parquet(out)
+    hour_end = F.window("start_time", "1 hour")["end"].alias("window_end")
+    closed = staged.select(hour_end).join(emitted.select("window_end"), "window_end", "left_semi")
+    stats.dropped_late = closed.count() - (emitted.agg(F.sum("fares")).first()[0] or 0)
+    emitted = emitted.drop("fares")
     pending = windows.top_driver(windows.hourly_driver_tips(staged)).join(
         emitted.select("window_end"), "window_end", "left_anti")
     final = os.path.join(base, "output-final")

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.plans import cart, clicks, spend, taxi
-from eventide.streaming import jobs
+from eventide.streaming import jobs, lateness
 from tests.conftest import data
 from tests.helpers import duck, spark_rows
 
@@ -152,3 +152,12 @@ def test_fares_of_an_open_hour_count(spark, tmp_path):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert [(r.driver_id, r.tip_sum) for r in spark.table("open_hour").collect()][:1] == [(5, 40.0)]
+
+
+def test_late_row_report_counts_events(spark):
+    got = {r.job: r for r in lateness.late_row_report(spark, FOLDER).collect()}
+    assert set(got) == {"click_count_job", "spend_report_job", "long_rides_stream", "hourly_tips_stream"}
+    assert all(0 <= r.dropped <= r.late <= r.events for r in got.values())
+    assert got["click_count_job"].late == clicks.late_click_audit(spark, FOLDER).count()
+    assert got["spend_report_job"].late == spend.late_spend_audit(spark, FOLDER).count()
+    assert got["hourly_tips_stream"].events == spark.read.parquet(f"{FOLDER}/ride_fares.parquet").select("seq").distinct().count()

@@ -51,13 +51,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-        quality: Column | None = None, weights: Sequence[float] = (5, 2, 1),
+        quality: Column | None = None, size: Column | None = None, weights: Sequence[float] = (5, 2, 1),
         max_repeats: int = 3, seed: int = 0, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``size`` (words), ``source_size``, ``target`` and ``copies``,
     how often the mix takes the document.
 
     ``quality`` is a positive weight per document: twice the quality, twice the
-    rate at which it is drawn. Null or non-positive quality counts as 1. A
+    rate at which it is drawn. Null or non-positive quality counts as 1. ``size``
+    gives the words of each document where they are counted already; ``text`` may
+    then name a hash of the text. A
     source's keys are cut into about as many ranges as each range has documents,
     and words are summed first over ranges and then within one, so no task
     handles a whole source. Documents without words have ``copies`` of the whole
@@ -71,7 +73,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     quality = F.lit(1.0) if quality is None else quality
     draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("doc"), F.col(source).alias("source"),
-                       word_count(text).alias("size"),
+                       (word_count(text) if size is None else size).alias("size"),
                        F.when(quality > 0, quality.cast("double")).otherwise(1.0).alias("quality"), draw.alias("draw"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"),
                                        F.min("quality").alias("least"))

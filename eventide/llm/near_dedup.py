@@ -118,7 +118,8 @@ def candidates(nodes: DataFrame) -> DataFrame:
     share most bands with others lead: edited copies resemble their common
     original more than each other, and the original shares most. Each document
     of the band is paired with the leaders, so pairs grow with the documents and
-    not with the square of a group."""
+    not with the square of a group. A link between two documents that lead in none
+    of their bands is seen only through a leader that both resemble."""
     placed = nodes.select("node", F.posexplode("bands").alias("band", "value"))
     shared = placed.groupBy("band", "value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     placed = placed.join(shared, ["band", "value"]).checkpoint()

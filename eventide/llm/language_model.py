@@ -6,6 +6,10 @@ within the class its share of the counts decides. The network therefore predicts
 a class first and then a word of it, and even rare words get a proper
 probability. Its state is carried across windows, so a document is scored as one
 sequence whatever its length.
+
+All training documents shape the weights. They are dealt over shards; in every
+round each shard's task learns from its next documents, and the weights of all
+shards are averaged.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ HIDDEN = 32
 # Most frequent words whose counts travel to every task; the others are joined.
 KNOWN_WORDS = 200_000
 SMOOTHING = 0.1
+# Rounds of training, and the tokens a shard learns from in each; beyond MOST_SHARDS shards grow instead.
+ROUNDS, SHARD_TOKENS, MOST_SHARDS = 8, 250_000, 10_000
+# Tokens a task lays end to end at a time.
+CHUNK_TOKENS = 4_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -56,6 +64,13 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-x))
 
 
+class Moments:
+    """Running means of the gradients and of their squares."""
+
+    def __init__(self, size: int):
+        self.first, self.second, self.steps = np.zeros(size, np.float32), np.zeros(size, np.float32), 0
+
+
 class Network:
     """Gated recurrent units with a softmax over groups and one within a group.
 
@@ -72,6 +87,16 @@ class Network:
                   "word": draw(self.groups, HIDDEN, GROUP), "word_b": np.zeros((self.groups, GROUP), np.float32)}
         self.p["word_b"].ravel()[symbols:] = -30  # places beyond the last symbol
 
+    def pack(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def unpack(self, row: np.ndarray) -> None:
+        at = 0
+        for k, v in self.p.items():
+            self.p[k] = row[at:at + v.size].reshape(v.shape).astype(np.float32)
+            at += v.size
+
     def run(self, ids: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: bool = False):
         """States before each token. ``ids`` and ``fresh`` (a document begins) are
         time x stream; the state that follows the last token is returned too."""
@@ -152,32 +177,34 @@ class Network:
         return grad, after
 
     def train(self, documents: list[np.ndarray], epochs: int = 2, streams: int = 64, window: int = 32,
-              rate: float = 0.01, least_steps: int = 150) -> None:
+              rates: tuple[float, float] = (0.01, 0.001), least_steps: int = 150, moments: Moments | None = None) -> None:
         """Adam over truncated windows of the documents, laid end to end in
-        parallel streams. Small samples are read more often, to take at least
-        ``least_steps`` steps."""
+        parallel streams; the last stream is filled up from the first. The rate
+        falls from the first to the second of ``rates``. Small sets are read more
+        often, to take at least ``least_steps`` steps. ``moments`` of earlier
+        steps are continued."""
         ids = np.concatenate(documents)
         fresh = np.zeros(len(ids), bool)
         fresh[np.cumsum([0] + [len(d) for d in documents[:-1]])] = True
         streams = max(1, min(streams, len(ids) // window))
-        length = len(ids) // streams
-        ids, fresh = (x[:length * streams].reshape(streams, length).T for x in (ids, fresh))
+        length = -(-len(ids) // streams)
+        ids, fresh = (np.resize(x, length * streams).reshape(streams, length).T for x in (ids, fresh))
         epochs = max(epochs, -(-least_steps * window // length))
-        first = {k: np.zeros_like(v) for k, v in self.p.items()}
-        second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        step, last = 0, epochs * -(-length // window)
+        m = moments or Moments(len(self.pack()))
+        weights, last, done = self.pack(), epochs * -(-length // window), 0
         for _ in range(epochs):
             state = np.zeros((streams, HIDDEN), np.float32)
             for at in range(0, length, window):
                 some = ids[at:at + window]
                 grad, state = self.gradients(some, fresh[at:at + window], state)
-                step += 1
-                pace = rate * (1 - 0.9 * step / last) * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
-                for k, g in grad.items():
-                    g /= some.size
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] -= (pace * first[k] / (np.sqrt(second[k]) + 1e-6)).astype(np.float32)
+                g = np.concatenate([v.ravel() for v in grad.values()]) / np.float32(some.size)
+                m.steps, done = m.steps + 1, done + 1
+                pace = rates[0] + (rates[1] - rates[0]) * done / last
+                pace *= np.sqrt(1 - 0.99 ** m.steps) / (1 - 0.9 ** m.steps)
+                m.first += np.float32(0.1) * (g - m.first)
+                m.second += np.float32(0.01) * (g * g - m.second)
+                weights -= np.float32(pace) * m.first / (np.sqrt(m.second) + np.float32(1e-6))
+                self.unpack(weights)
 
     def score(self, documents: list[np.ndarray], streams: int = 256, window: int = 64) -> np.ndarray:
         """Natural log-probability of each document.
@@ -236,6 +263,72 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
                       total - np.bincount(ends, n[:SYMBOLS], ENDINGS), distinct - np.bincount(ends, minlength=ENDINGS))
 
 
+def _encode(words: list[bytes], symbols: int):
+    """Symbols and endings of each text, two bytes each."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = {w: i for i, w in enumerate(words)}
+        for batch in batches:
+            ids = [np.array([index[w] if w in index else symbols + ending(w) for w in tokens(text)], "<u2").tobytes()
+                   for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("shard"), batch.column("turn"),
+                                              pa.array(ids, pa.binary())], names=["place", "shard", "turn", "ids"])
+    return encode
+
+
+def _chunks(rows: Iterator) -> Iterator[list[np.ndarray]]:
+    """Documents in lists of at most about ``CHUNK_TOKENS`` tokens."""
+    some, size = [], 0
+    for row in rows:
+        some.append(np.frombuffer(row["ids"], "<u2").astype(np.int64))
+        size += len(some[-1])
+        if size >= CHUNK_TOKENS:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def train_network(learn: DataFrame, vocabulary: Vocabulary) -> Network:
+    """A network that has learned from every row of ``learn`` (``doc``, ``text``).
+
+    Each shard is one task and starts every round from the average of all shards,
+    weighted by their tokens. Texts stay in the tasks; only weights are returned.
+    Shards depend on the documents alone, not on how the table is partitioned.
+    A set too small for two shards is learned in one task and one round."""
+    v = vocabulary
+    network = Network(max(1, min(SYMBOLS, len(v.words))))
+    shards = max(1, min(MOST_SHARDS, v.total // (ROUNDS * SHARD_TOKENS)))
+    rounds = ROUNDS if shards > 1 else 1
+    again = {"epochs": 2 if v.total < ROUNDS * SHARD_TOKENS else 1, "least_steps": 150 if shards == 1 else 1}
+    place = F.xxhash64(F.lit(3), "doc", "text")
+    turn = F.pmod(place, F.lit(rounds)).cast("int")
+    shard = F.pmod(F.shiftright(place, 8), F.lit(shards)).cast("int")
+    dealt = (learn.select(place.alias("place"), shard.alias("shard"), turn.alias("turn"), "text")
+             .mapInArrow(_encode(v.words[:SYMBOLS], network.symbols), "place bigint, shard int, turn int, ids binary")
+             .repartitionById(shards, F.col("shard")).sortWithinPartitions("turn", "place", "ids").checkpoint())
+
+    moments = Moments(len(network.pack()))
+    for n in range(rounds):
+        rates = tuple(0.01 * (1 - 0.9 * at / rounds) for at in (n, n + 1))
+
+        def improve(rows, network=network, moments=moments, rates=rates):
+            size = 0
+            for documents in _chunks(rows):
+                network.train(documents, rates=rates, moments=moments, **again)
+                size += sum(map(len, documents))
+            if size:
+                yield size, size * moments.steps, np.float32(size) * np.stack([network.pack(), moments.first, moments.second])
+
+        add = lambda one, other: tuple(a + b for a, b in zip(one, other))
+        size, steps, total = (dealt.where(F.col("turn") == n).select("ids").rdd.mapPartitions(improve)
+                              .treeAggregate((0, 0, np.float32(0)), add, add))
+        if size:
+            weights, moments.first, moments.second = total / np.float32(size)
+            moments.steps = steps // size
+            network.unpack(weights)
+    return network
+
+
 def _scorer(vocabulary: Vocabulary, network: Network):
     """Scores documents as far as the known words go and lists the other words."""
     v = vocabulary
@@ -271,14 +364,12 @@ def _scorer(vocabulary: Vocabulary, network: Network):
     return score
 
 
-def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text",
-                    sample_rows: int = 1_500) -> DataFrame:
+def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, ``n_tokens``, ``n_known`` (tokens that occur
     in training documents), ``train_tokens``, ``base_score`` and ``score``.
 
-    ``train`` marks the documents to learn from: all of them for the word counts,
-    about ``sample_rows``, chosen by a hash, for the network's weights. Scores
-    are log10 probabilities of the whole text and its end: ``base_score`` from
+    ``train`` marks the documents to learn from, for the word counts and for the
+    network's weights alike. Scores are log10 probabilities of the whole text and its end: ``base_score`` from
     smoothed word counts alone, ``score`` from the network. A null text is
     empty. Without training documents every word is unknown. ``docs`` must be a
     stored table, so that its rows keep their numbers.
@@ -288,15 +379,7 @@ def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     learn = rows.where("train")
     counts = count_words(learn, "text").checkpoint()
     v = _vocabulary(counts)
-    network = Network(max(1, min(SYMBOLS, len(v.words))))
-    documents = int(v.counts[v.words.index(b"")]) if v.words else 0
-    if documents:
-        part = F.pmod(F.xxhash64(F.lit(3), "doc", "text"), F.lit(1_000_000)) < int(1e6 * sample_rows / documents) + 1
-        index = {w: i for i, w in enumerate(v.words[:SYMBOLS])}
-        texts = sorted(r["text"] or "" for r in learn.where(part).select("text").toLocalIterator()) or [""]
-        order = np.random.default_rng(1).permutation(len(texts))
-        network.train([np.array([index.get(w, -1) if w in index else network.symbols + ending(w)
-                                 for w in tokens(texts[i])], np.int64) for i in order])
+    network = train_network(learn, v) if v.words else Network(1)
 
     kind = rows.schema["doc"].dataType.simpleString()
     scored = rows.select(F.monotonically_increasing_id().alias("row"), "doc", "text").mapInArrow(

@@ -175,6 +175,18 @@ def test_language_model(spark, odd):
     assert all(r.n_known == 0 for r in language_model.score_documents(odd, F.lit(False)).collect())
 
 
+def test_language_model_learns_from_every_document(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 5_000)  # three shards
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["red", "green", "blue", "grey"]) for _ in range(3)) for _ in range(30_000)]
+    scores = []
+    for text in ("red green blue", "blue green red"):  # same words in another order
+        docs = spark.createDataFrame([(i, t) for i, t in enumerate([text, *texts])], "doc_id long, text string")
+        out = language_model.score_documents(docs, F.lit(True)).where("doc_id between 1 and 50")
+        scores.append([r.score for r in out.orderBy("doc_id").collect()])
+    assert scores[0] != scores[1] and np.allclose(*scores, rtol=0.05)
+
+
 def test_network_gradients():
     net = language_model.Network(100)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}

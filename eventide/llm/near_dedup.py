@@ -4,7 +4,11 @@ Runs of five words are weighted by how often a document repeats them. Each
 run's arrivals form a Poisson process whose rate is its weight; the earliest
 arrival at each register of the signature names the register. Two documents
 agree in a register with the probability Jaccard similarity of their weighted
-runs. Documents that agree in a whole band of registers are compared exactly.
+runs. Documents that agree in a whole band of registers are candidates.
+
+Candidates are first compared with a few leaders of their band, which joins most
+groups. Where a band still holds several groups, documents that share one of
+their rarest runs are compared as well: similar documents must share one.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ ROWS, BANDS = 5, 24
 REGISTERS = ROWS * BANDS
 # Most-shared documents of a band that the others in it are compared with.
 LEADERS = 3
+# Counters for how common runs are. More runs than that share counters, which costs time but no links.
+COUNTERS = 1 << 20
 # Content keys broadcast to the documents, some 50 bytes each; more are joined by shuffle.
 BROADCAST_CONTENTS = 1_000_000
 
@@ -111,15 +117,16 @@ def _verify(threshold: float):
     return verify
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``leader`` pairs worth comparing, each once.
+def candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``leader`` pairs to compare first, each once, and the ``node``,
+    ``band``, ``value`` and ``members`` of every band value that several share.
 
     ``nodes`` has ``node`` and ``bands``. In every band value the documents that
     share most bands with others lead: edited copies resemble their common
     original more than each other, and the original shares most. Each document
     of the band is paired with the leaders, so pairs grow with the documents and
     not with the square of a group. A link between two documents that lead in none
-    of their bands is seen only through a leader that both resemble."""
+    of their bands is left to ``rare_pairs``, unless a leader joins both."""
     placed = nodes.select("node", F.posexplode("bands").alias("band", "value"))
     shared = placed.groupBy("band", "value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     placed = placed.join(shared, ["band", "value"]).checkpoint()
@@ -128,9 +135,77 @@ def candidates(nodes: DataFrame) -> DataFrame:
     leaders = (placed.join(fame, "node").select("band", "value", "node", "fame", F.row_number().over(first).alias("n"))
                .where(F.col("n") <= LEADERS).select("band", "value", F.col("node").alias("leader")))
     pairs = placed.join(leaders, ["band", "value"]).where("node != leader")
+    return _once(pairs), placed
+
+
+def _once(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
 
 
+def _runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of a text and the counter of each."""
+    runs = np.unique(shingle_hashes(text.lower().split(), WIDTH))
+    return runs, (_mix(runs) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            np.add.at(counts, _runs(text)[1], 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "c"])
+
+
+def _rarest(counts: np.ndarray, threshold: float):
+    """The rarest runs of each text, as many as a similar text could lack and one
+    more. ``rest`` counts the runs from there on, in the order of rarity."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, rest, size = [], [], []
+            for text in batch.column("text").to_pylist():
+                found, counter = _runs(text)
+                common = counts[counter]
+                order = np.lexsort((found, common))[:int(len(found) * (1 - threshold) + 1e-6) + 1]
+                shared = common[order] > 1  # no other text has the rest
+                runs.append(found[order][shared].view(np.int64))
+                rest.append((len(found) - np.arange(len(order)))[shared])
+                size.append(len(found))
+            rows = np.repeat(np.arange(len(size)), [len(r) for r in runs])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(pa.array(rows)), batch.column("root").take(pa.array(rows)),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *runs])), pa.array(np.concatenate([np.zeros(0, np.int64), *rest])),
+                 pa.array(np.array(size, np.int64)[rows])], names=["node", "root", "run", "rest", "size"])
+    return rarest
+
+
+def rare_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``leader`` of different groups that may reach ``threshold``, each
+    once. ``texts`` has ``node``, ``root`` (its group) and ``text``.
+
+    Runs are put in one order, the rarest first. The first run that two similar
+    texts share must leave enough runs behind it in both for the overlap they
+    need. So the smaller text has it among its very first, where texts made from
+    one template hold what is their own, and such texts don't meet here."""
+    counts = np.zeros(COUNTERS, np.int64)
+    found = texts.mapInArrow(_count_runs, "counter bigint, c bigint").groupBy("counter").agg(F.sum("c").alias("c")).toPandas()
+    counts[found["counter"]] = found["c"]
+    rare = texts.select("node", "root", "text").mapInArrow(
+        _rarest(counts, threshold), "node string, root string, run bigint, rest bigint, size bigint").checkpoint()
+
+    need = threshold / (1 + threshold)  # share of both sizes that the overlap must reach
+    small = rare.where(F.col("rest") + 1e-6 >= 2 * need * F.col("size"))
+    # Groups of a run come first, so that members of one group are not paired with each other.
+    groups = rare.groupBy("run", F.col("root").alias("other")).agg(F.max("rest").alias("most"), F.max("size").alias("largest"))
+    small = small.join(groups, "run").where((F.col("root") != F.col("other")) & (F.col("largest") >= F.col("size"))
+                                            & (F.col("most") + 1e-6 >= 2 * need * F.col("size")))
+    large = rare.select("run", F.col("root").alias("other"), F.col("node").alias("leader"), F.col("rest").alias("rest2"),
+                        F.col("size").alias("size2"))
+    pairs = small.join(large, ["run", "other"]).where(
+        (F.col("size2") >= F.col("size")) & (F.least("rest", "rest2") + 1e-6 >= need * (F.col("size") + F.col("size2"))))
+    return _once(pairs)
+
+
 def _with_content(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``doc``, ``text`` and ``content``, which equal texts share. Texts without
     a word have no content."""
@@ -148,16 +223,29 @@ def content_groups(docs: DataFrame, key: str, text: str, threshold: float) -> tu
                  .mapInArrow(_describe, f"doc {doc_type}, content string, bands array<bigint>").checkpoint())
     contents = described.groupBy("content").agg(F.first("bands", ignorenulls=True).alias("bands"))
     contents = contents.where("bands is not null").checkpoint()
-    pairs = candidates(contents.select(F.col("content").alias("node"), "bands")).checkpoint()
+    pairs, placed = candidates(contents.select(F.col("content").alias("node"), "bands"))
+    pairs = pairs.checkpoint()
 
     involved = pairs.select(F.explode(F.array("node", "leader")).alias("content")).distinct().checkpoint()
     involved = F.broadcast(involved) if involved.count() <= BROADCAST_CONTENTS else involved
     texts = (rows.select("content", "text").join(involved, "content", "left_semi")
              .groupBy("content").agg(F.first("text").alias("text")).checkpoint())
-    compared = (pairs.join(texts.select(F.col("content").alias("node"), "text"), "node")
-                .join(texts.select(F.col("content").alias("leader"), F.col("text").alias("leader_text")), "leader"))
-    links = compared.mapInArrow(_verify(threshold), "node string, leader string")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = (pairs.join(texts.select(F.col("content").alias("node"), "text"), "node")
+                    .join(texts.select(F.col("content").alias("leader"), F.col("text").alias("leader_text")), "leader"))
+        return compared.mapInArrow(_verify(threshold), "node string, leader string").checkpoint()
+
+    links = similar(pairs)
     roots = components(links, "node", "leader")
+    # With one more member than leaders, all pairs of a band have been compared.
+    crowded = placed.where(F.col("members") > LEADERS + 1).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = crowded.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
+    left = crowded.join(mixed, ["band", "value"], "left_semi").select("node", "root").distinct().checkpoint()
+    if not left.isEmpty():
+        more = similar(rare_pairs(left.join(texts.withColumnRenamed("content", "node"), "node"), threshold))
+        if not more.isEmpty():
+            roots = components(links.union(more), "node", "leader")
     return described.select("doc", "content"), contents.join(
         roots, contents["content"] == roots["node"], "left").select("content", F.coalesce("root", "content").alias("root"))
 

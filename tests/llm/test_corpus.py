@@ -56,6 +56,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(root))
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    template, texts = prose(12, 400).split(), []
+    for i in range(600):  # 0.82 alike within a pair, 0.7 between pairs
+        text, places = list(template), random.Random(i // 2).sample(range(5, 395, 6), 11)
+        for n, at in enumerate(places[:3] + (places[3:7] if i % 2 else places[7:])):
+            text[at] = f"pair{i // 2}n{n}" if n < 3 else f"own{i}n{n}"
+        texts.append(" ".join(text))
+    got = near_dedup.duplicate_groups(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_signature_estimates_probability_jaccard():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(61, 361, dtype=np.uint64)
     same = np.mean(near_dedup.signature(a, np.ones(300), 4096) == near_dedup.signature(b, np.ones(300), 4096))

@@ -24,7 +24,7 @@ from eventide.llm.boosted_trees import BoostedTrees
 from eventide.llm.page_layouts import CLOSE, OPEN, made_up_page
 
 # Content that never is text of the page.
-HIDDEN = frozenset("head script style noscript template form button select textarea svg iframe object canvas".split())
+HIDDEN = frozenset("head script style noscript template button select textarea svg iframe object canvas".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img br input meta link source track embed col area base "
                    "param".split())
@@ -32,6 +32,12 @@ VOID = frozenset("img br input meta link source track embed col area base param
 # An element that ends when one of the listed ones begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
+# Elements that end an unclosed one around them, since it can't hold them: all but the
+# listed ones for a head or select, the listed ones for a button.
+HOLDS = {"head": frozenset("title style script noscript template object".split()) | VOID,
+         "select": frozenset("option optgroup hr".split()) | INLINE}
+BUTTON_ENDS = frozenset("button form p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd table tr td th article section main nav aside "
+                        "header footer blockquote pre".split())
 TEXT = "#text"
 # Log-odds added to every node: losing a paragraph is worse than keeping a line too many.
 LENIENCE = 1.0
@@ -39,7 +45,7 @@ LENIENCE = 1.0
 
 class Page(HTMLParser):
     """Elements and text blocks of a page in order. Inline elements belong to
-    the text around them; unclosed elements end with their parent."""
+    the text around them; unclosed elements, hidden ones too, end with their parent."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -68,12 +74,13 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
-            if tag == self.hidden[-1]:
+            top = self.hidden[-1]
+            if tag in BUTTON_ENDS if top == "button" else top in HOLDS and tag not in HOLDS[top]:
+                self.hidden.pop()
+        if self.hidden:
+            if tag not in INLINE and tag not in VOID and self.hidden[-1] != "select":
                 self.hidden.append(tag)
-            elif self.hidden[-1] == "head" and tag == "body":
-                self.hidden.clear()
-            if self.hidden:
-                return
+            return
         if tag in HIDDEN:
             self.hidden.append(tag)
         elif tag == "a":
@@ -94,14 +101,19 @@ class Page(HTMLParser):
                 self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        if tag not in HIDDEN:
+        if tag not in HIDDEN and "svg" not in self.hidden:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
+            return
+        if self.hidden and tag not in INLINE and any(self.tag[n] == tag for n in self.open):
+            self.hidden.clear()  # the parent ends
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-        elif tag == "a":
+            return
+        if tag == "a":
             self.in_link = False
         elif tag not in INLINE:
             self._end_block()
@@ -195,8 +207,8 @@ class MainTextModel:
 def main_text(model: MainTextModel, html: str | Column = "html") -> Column:
     """Column with the main text of each page: its blocks in page order, one per
     line, white space within a block reduced to single spaces. Menus, headers,
-    footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out. A null or empty page, or one without main text, gives an empty string."""
+    footers, sidebars, notices, adverts, form controls, scripts and comments are
+    left out. A null or empty page, or one without main text, gives an empty string."""
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -52,6 +52,8 @@ def _boilerplate(rng: random.Random, kind: str) -> str:
     else:
         body = rng.choice(("", f"<h4>{_words(rng, 1, 4)}</h4>")) + rng.choice(
             (_words(rng, 2, 40), f"<p>{_words(rng, 3, 45)}</p>", f"<p>{_words(rng, 3, 20)} <a href='/x'>{_words(rng, 1, 3)}</a></p>" + _links(rng)))
+    if rng.random() < 0.1:
+        body = f'<form action="/send"><label>{_words(rng, 1, 3)}</label><input name="q">{body}<button>{_words(rng, 1, 2)}</button></form>'
     return f"<{tag}{attributes}>{body}</{tag}>"
 
 
@@ -81,4 +83,6 @@ def made_up_page(rng: random.Random) -> str:
     page = "".join(before) + (_main(rng) if rng.random() < 0.97 else "") + "".join(after)
     for _ in range(rng.randint(0, 2)):
         page = f"<div{_attributes(rng, ('wrapper', 'container', 'page', 'site', 'layout', 'root'))}>{page}</div>"
+    if rng.random() < 0.2:  # some frameworks put the whole page in one form
+        page = f'<form method="post" action="/page"><input type="hidden" name="state">{page}</form>'
     return f"<html><head><title>{_words(rng, 2, 9)}</title></head><body>{page}</body></html>"

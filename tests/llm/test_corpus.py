@@ -223,6 +223,21 @@ def test_page_text():
         "A title\nFirst & long paragraph, with several words in it.\nSecond one has words as well, and they go on.", "", ""]
 
 
+def test_page_text_in_forms_and_after_unclosed_controls():
+    model = html_text.MainTextModel().fit()
+    main = [f"Paragraph {i} of the article, with enough words in it to be read." for i in range(4)]
+    text = "".join(f"<p>{p}</p>" for p in main)
+    head, menu = "<html><head><title>No</title></head><body>", "<nav><ul><li><a href='/'>Menu</a></li></ul></nav>"
+    pages = [f"{head}<form method='post' id='aspnetForm'>{menu}<div class='content'>{text}</div></form></body></html>",
+             f"{head}{menu}<form><input name='q'></div><article>{text}</article></body></html>",
+             f"{head}{menu}<div><button>Send</div><article>{text}</article></body></html>",
+             f"{head}{menu}<button>Send<article>{text}</article></body></html>",
+             f"{head}{menu}<select><option>One<option>Two<article>{text}</article></body></html>",
+             f"<html><head><title>No</title>{menu}<article>{text}</article></html>",
+             f"{head}{menu}<article><button><div>Send</div></button><svg><path d=''/><g></svg>{text}</article></body></html>"]
+    assert model.extract(pages) == ["\n".join(main)] * len(pages)
+
+
 def test_odd_rows_and_empty_tables(spark, odd):
     bench = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
     for docs in (odd, odd.limit(0)):

@@ -87,6 +87,20 @@ def test_benchmark_leaks(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()) == [3, 4, 5, 6]
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    around, nine, ten = (prose(20, 30), prose(21, 30)), prose(22, 9).split(), prose(23, 10).split()
+    chinese = "床前明月光疑是地上霜举头望明月低头思故乡"
+    inside = ["just four words here", "just four other here", *[" ".join(nine[:i] + ["new"] + nine[i + 1:]) for i in range(9)],
+              *[" ".join("new" if i in gone else w for i, w in enumerate(ten)) for gone in ((0, 1), (0, 9), (4, 5), (8, 9), (0, 4, 9))],
+              "他说" + chinese + "然后走了", "an item of exactly six words"]
+    docs = spark.createDataFrame(rows([f"{around[0]} {t} {around[1]}" for t in inside] + ["just four words here"]), SCHEMA)
+    bench = spark.createDataFrame([(1, "Just four words here"), (2, " ".join(nine)), (3, " ".join(ten)), (4, chinese),
+                                   (5, "An item of exactly six words")],
+                                  "item_id long, text string")
+    found = {r.doc_id: r["items"] for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {0: [1], **{i: [2] for i in range(2, 11)}, **{i: [3] for i in range(11, 15)}, 16: [4], 17: [5], 18: [1]}
+
+
 def test_mix_reaches_targets(spark):
     data = [(i, prose(i, 5 + i % 40), "abc"[min(2, i % 9)], "x", i) for i in range(900)]
     mixed = mixture.mix(spark.createDataFrame(data, SCHEMA)).collect()

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (decontaminate, html_text, language_model, lz_fingerprint, mixture, near_dedup, sharding,
-                          token_counts, token_store, toxicity)
+from eventide.llm import (decontaminate, divergence, html_text, language_model, lz_fingerprint, mixture, near_dedup,
+                          repeats, sharding, token_counts, token_store, toxicity)
 from eventide.session import work_dir
 from eventide.sources.tables import load
 
@@ -110,3 +110,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = load(spark, folder, "pages")
     text = html_text.main_text(html_text.MainTextModel().fit())
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source lies from the other sources of its language."""
+    return divergence.source_divergence(load(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes when passages of 35 words may occur only once,
+    with a digest of the text that is left."""
+    left = repeats.remove_repeats(load(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -25,8 +25,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2 ** 64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 # Texts whose words are held at once by a task.
 TEXTS_AT_ONCE = 256
-# Stretches broadcast to the texts, some 30 bytes each; more are joined by shuffle.
-BROADCAST_STRETCHES = 2_000_000
+# Places broadcast to the texts, at most some 30 bytes each; more are joined by shuffle.
+BROADCAST_PLACES = 4_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -153,34 +153,50 @@ def _windows(window: int):
     return windows
 
 
-def _without(window: int):
-    """Word counts and the text that is left outside the stretches in ``places``."""
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_stretches(window: int):
+    """The stretches in ``places`` as spans that neither touch nor overlap: the first
+    word and the one after the last, in the upper and lower half of a number."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE)):
-                words, edges = split_words(some.column("text"))
-                places = pc.fill_null(some.column("places"), pa.scalar([], some.column("places").type))
-                doc = np.repeat(np.arange(len(some)), places.value_lengths().to_numpy())
-                place = places.flatten().to_numpy()
-                first = edges[doc] + place // window
-                cover = np.zeros(len(words) + 1, np.int64)
-                np.add.at(cover, first, 1)
-                np.add.at(cover, first + place % window + window, -1)
-                keep = np.cumsum(cover)[:-1] == 0
-                left = np.concatenate([[0], np.cumsum(keep)])[edges]
-                texts = pa.ListArray.from_arrays(pa.array(left, pa.int32()), words.filter(pa.array(keep)))
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("doc"), pa.array(np.diff(edges)), pa.array(np.diff(edges) - np.diff(left)),
-                     pc.binary_join(texts, " ")], names=["doc", "n_words", "n_removed", "text"])
-    return remove
-
-
-def _per_document(stretches: DataFrame) -> DataFrame:
-    """One row per document with its stretches, broadcast if there are few."""
-    grouped = (stretches.groupBy(F.col("doc").alias("of"), F.col("text_hash").alias("of_hash"))
-               .agg(F.collect_list("place").alias("places")).checkpoint())
-    total = grouped.agg(F.sum(F.size("places") + 2)).first()[0] or 0
-    return F.broadcast(grouped) if total <= BROADCAST_STRETCHES else grouped
+            places = batch.column("places")
+            doc = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy())
+            place = places.flatten().to_numpy()
+            order = np.lexsort((place, doc))
+            doc, place = doc[order], place[order]
+            first = (doc << 32) + place // window  # each document far from the last
+            end = np.maximum.accumulate(first + place % window + window)
+            new = np.append(True, first[1:] > end[:-1])[:len(first)]
+            last = np.append(new[1:], True)[:len(first)]
+            spans = ((first[new] & 0xFFFFFFFF) << 32) + (end[last] & 0xFFFFFFFF)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(doc[new], minlength=len(batch)))])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("of"), batch.column("of_hash"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(spans))],
+                names=["of", "of_hash", "spans"])
+    return join
+
+
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word counts and the text that is left outside the spans."""
+    for batch in batches:
+        for some in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE)):
+            words, edges = split_words(some.column("text"))
+            spans = pc.fill_null(some.column("spans"), pa.scalar([], some.column("spans").type))
+            start = edges[np.repeat(np.arange(len(some)), spans.value_lengths().to_numpy())]
+            span = spans.flatten().to_numpy()
+            cover = np.zeros(len(words) + 1, np.int64)
+            np.add.at(cover, start + (span >> 32), 1)
+            np.add.at(cover, start + (span & 0xFFFFFFFF), -1)
+            keep = np.cumsum(cover)[:-1] == 0
+            left = np.concatenate([[0], np.cumsum(keep)])[edges]
+            texts = pa.ListArray.from_arrays(pa.array(left, pa.int32()), words.filter(pa.array(keep)))
+            yield pa.RecordBatch.from_arrays(
+                [some.column("doc"), pa.array(np.diff(edges)), pa.array(np.diff(edges) - np.diff(left)),
+                 pc.binary_join(texts, " ")], names=["doc", "n_words", "n_removed", "text"])
+
+
+def _by_document(stretches: DataFrame) -> DataFrame:
+    return (stretches.groupBy(F.col("doc").alias("of"), F.col("text_hash").alias("of_hash"))
+            .agg(F.collect_list("place").alias("places")))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 35,
@@ -204,24 +220,31 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     seed = min(seed, window)
     rows = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
-    path = work_dir(spark, "seeds")
-    rows.mapInArrow(_seeds(window, seed), f"doc {kind}, text_hash bigint, seed bigint, stretch bigint, place bigint"
-                    ).write.parquet(path)
-    order = ["seed", "stretch", "doc", "place"]
-    shared = (spark.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order)
-              .mapInArrow(_extend, f"doc {kind}, text_hash bigint, place bigint, open boolean").checkpoint())
 
-    def texts_with(stretches: DataFrame, how: str) -> DataFrame:
-        found = _per_document(stretches)
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        # Parquet takes half the space of a checkpoint here.
+        path = work_dir(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def with_texts(found: DataFrame, how: str) -> DataFrame:
+        found = found.checkpoint()
+        places = found.agg(F.sum(F.size(found.columns[-1]) + 2)).first()[0] or 0
+        found = F.broadcast(found) if places <= BROADCAST_PLACES else found
         return rows.join(found, F.col("doc").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")), how)
 
-    windows = (texts_with(shared.where("open").select("doc", "text_hash", "place").distinct(), "inner")
-               .select("doc", "text_hash", "text", "places")
-               .mapInArrow(_windows(window), f"doc {kind}, text_hash bigint, one bigint, two bigint, place bigint")
-               .checkpoint())
+    seeds = stored(rows.mapInArrow(_seeds(window, seed), f"doc {kind}, text_hash bigint, seed bigint, stretch bigint, "
+                                                         "place bigint"), "seeds")
+    order = ["seed", "stretch", "doc", "place"]
+    shared = stored(seeds.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .mapInArrow(_extend, f"doc {kind}, text_hash bigint, place bigint, open boolean"), "stretches")
+    partial = _by_document(shared.where("open").drop("open").distinct())
+    windows = stored(with_texts(partial, "inner").select("doc", "text_hash", "text", "places").mapInArrow(
+        _windows(window), f"doc {kind}, text_hash bigint, one bigint, two bigint, place bigint"), "windows")
     again = windows.groupBy("one", "two").count().where("count > 1").select("one", "two").checkpoint()
-    found = shared.where("NOT open").select("doc", "text_hash", "place").union(
+    found = shared.where("NOT open").drop("open").union(
         windows.join(again, ["one", "two"], "left_semi").select("doc", "text_hash", "place"))
-    return (texts_with(found, "left").select("doc", "text", "places")
-            .mapInArrow(_without(window), f"doc {kind}, n_words bigint, n_removed bigint, text string")
+    spans = _by_document(found).mapInArrow(_join_stretches(window), f"of {kind}, of_hash bigint, spans array<bigint>")
+    return (with_texts(spans, "left").select("doc", "text", "spans")
+            .mapInArrow(_without, f"doc {kind}, n_words bigint, n_removed bigint, text string")
             .withColumnRenamed("doc", key))

@@ -48,7 +48,7 @@ def test_shared_passages_in_unlike_texts(spark):
 
 
 def test_batches_and_joins_do_not_change_the_result(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "BROADCAST_STRETCHES", 0)
+    monkeypatch.setattr(repeats, "BROADCAST_PLACES", 0)
     monkeypatch.setattr(repeats, "TEXTS_AT_ONCE", 3)
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -24,7 +24,7 @@ from eventide.llm.boosted_trees import BoostedTrees
 from eventide.llm.page_layouts import CLOSE, OPEN, made_up_page
 
 # Content that never is text of the page.
-HIDDEN = frozenset("head script style noscript template button select textarea svg iframe object canvas".split())
+HIDDEN = frozenset("head title script style noscript template button select textarea svg iframe object canvas".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img br input meta link source track embed col area base "
                    "param".split())
@@ -72,6 +72,10 @@ class Page(HTMLParser):
     def updatepos(self, i, j):
         return j  # line numbers aren't needed
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` is a comment up to the next ``>`` or the end, as browsers read it."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         if self.hidden:
             top = self.hidden[-1]

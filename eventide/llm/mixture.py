@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from eventide.llm.words import SPACE
 from eventide.session import checkpoint_root
 
-# Sources broadcast to the documents; with more of them the join shuffles.
+# Sources, and documents taken, that are broadcast to the documents; with more of them the join shuffles.
 BROADCAST_SOURCES = 1_000_000
+BROADCAST_TAKEN = 1_000_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -101,8 +102,18 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     return rows.select("doc.*", "size", "source_size", "target", copies.cast("long").alias("copies"))
 
 
-def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each document as many times as it is taken."""
-    return (mixed.where("copies > 0")
-            .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-            .drop("size", "source_size", "target", "copies"))
+def take(docs: DataFrame, mixed: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mix itself: each row of ``docs`` as many times as ``mixed`` takes it.
+
+    ``mixed`` has ``key``, ``source``, ``text_hash`` (xxhash64 of the text) and
+    ``copies``. Rows equal in these three are all taken as often as the first of
+    them. Columns of ``docs`` come back as they were, whatever their names."""
+    taken = (mixed.where("copies > 0").groupBy(F.col(key).alias("m_key"), F.col(source).alias("m_source"),
+                                               F.col("text_hash").alias("m_hash"))
+             .agg(F.max("copies").cast("int").alias("m_copies")).checkpoint())
+    taken = F.broadcast(taken) if taken.count() <= BROADCAST_TAKEN else taken
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(key).alias("d_key"),
+                        F.col(source).alias("d_source"), F.xxhash64(text).alias("d_hash"))
+    found = whole.join(taken, F.col("d_key").eqNullSafe(F.col("m_key")) & F.col("d_source").eqNullSafe(F.col("m_source"))
+                       & (F.col("d_hash") == F.col("m_hash")))
+    return found.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("m_copies")))).select("doc.*")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.words import shingle_hashes
+from eventide.llm.words import folded_words, shingle_hashes
 from eventide.operators.graph import components
 from eventide.session import checkpoint_root
 
@@ -31,6 +31,8 @@ REGISTERS = ROWS * BANDS
 LEADERS = 3
 # Counters for how common runs are. More runs than that share counters, which costs time but no links.
 COUNTERS = 1 << 20
+# Matches texts with a word.
+WORD = r"[^\x20\x09-\x0D]"
 # Content keys broadcast to the documents, some 50 bytes each; more are joined by shuffle.
 BROADCAST_CONTENTS = 1_000_000
 
@@ -71,7 +73,7 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGIST
     return owner
 
 
-def bands(words: list[str]) -> np.ndarray:
+def bands(words: list) -> np.ndarray:
     """One hash per band of the signature of a text with at least one word."""
     elements, counts = np.unique(shingle_hashes(words, WIDTH), return_counts=True)
     rows = signature(elements, 1 + np.log(counts)).reshape(BANDS, ROWS)
@@ -87,7 +89,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, seen = [], set()
         for content, text in zip(batch.column("content").to_pylist(), batch.column("text").to_pylist()):
-            words = text.lower().split() if content not in seen else []
+            words = folded_words(text) if content not in seen else []
             found.append(bands(words) if words else None)
             seen.add(content)
         yield pa.RecordBatch.from_arrays(
@@ -110,8 +112,8 @@ def _verify(threshold: float):
             links = []
             for one, leader in zip(batch.column("text").to_pylist(), batch.column("leader_text").to_pylist()):
                 if leader != known_text:  # rows of a leader mostly follow each other
-                    known_text, known = leader, np.unique(shingle_hashes(leader.lower().split(), WIDTH))
-                links.append(jaccard(np.unique(shingle_hashes(one.lower().split(), WIDTH)), known) >= threshold)
+                    known_text, known = leader, np.unique(shingle_hashes(folded_words(leader), WIDTH))
+                links.append(jaccard(np.unique(shingle_hashes(folded_words(one), WIDTH)), known) >= threshold)
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("leader")],
                                              names=["node", "leader"]).filter(pa.array(links, pa.bool_()))
     return verify
@@ -144,7 +146,7 @@ def _once(pairs: DataFrame) -> DataFrame:
 
 def _runs(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of a text and the counter of each."""
-    runs = np.unique(shingle_hashes(text.lower().split(), WIDTH))
+    runs = np.unique(shingle_hashes(folded_words(text), WIDTH))
     return runs, (_mix(runs) % np.uint64(COUNTERS)).astype(np.int64)
 
 
@@ -210,7 +212,7 @@ def _with_content(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``doc``, ``text`` and ``content``, which equal texts share. Texts without
     a word have no content."""
     return docs.select(F.col(key).alias("doc"), F.col(text).alias("text"),
-                       F.when(F.col(text).rlike(r"\S"), F.md5(text)).alias("content"))
+                       F.when(F.col(text).rlike(WORD), F.md5(text)).alias("content"))
 
 
 def content_groups(docs: DataFrame, key: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -279,15 +281,19 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     first = members.groupBy("content").agg(F.min(F.struct(F.coalesce(F.col("doc").isNull(), F.lit(True)).alias("last"),
                                                           "doc", "content")).alias("first"))
     kept = (first.join(roots, "content").groupBy("root").agg(F.min("first").alias("first"))
-            .select(F.col("first.doc").alias("__doc"), F.col("first.content").alias("__content")))
-    again = members.groupBy("doc", "content").count().where("count > 1").select(
-        F.col("doc").alias("__doc"), F.col("content").alias("__content"), F.lit(True).alias("__again"))
-    same = [F.col("k.__doc").eqNullSafe(F.col("a.__doc")), F.col("k.__content") == F.col("a.__content")]
-    kept = (kept.alias("k").join(again.alias("a"), same, "left").select("k.*", "a.__again").checkpoint())
-    kept = F.broadcast(kept) if kept.count() <= BROADCAST_CONTENTS else kept
-
-    wordless = ~F.coalesce(docs[text].rlike(r"\S"), F.lit(False))
-    found = docs.join(kept, docs[key].eqNullSafe(kept["__doc"]) & (F.md5(docs[text]) == kept["__content"]))
-    once = found.where("__again is null").select(docs.columns)
-    repeated = found.where("__again").dropDuplicates(["__doc", "__content"]).select(docs.columns)
-    return once.union(repeated).union(docs.where(wordless))
+            .select(F.col("first.doc").alias("k_doc"), F.col("first.content").alias("k_content")))
+    pairs = members.groupBy(F.col("doc").alias("__doc"), F.col("content").alias("__content")).agg(F.count(F.lit(1)).alias("rows"))
+    pairs = pairs.join(kept, F.col("__doc").eqNullSafe(F.col("k_doc")) & (F.col("__content") == F.col("k_content")), "left")
+    # Texts meet only the rows that go, which are few, and those that are kept once of several.
+    gone = pairs.where("k_content IS NULL OR rows > 1").select("__doc", "__content", F.col("k_content").isNotNull().alias("__once"))
+    gone = gone.checkpoint()
+    again = gone.where("__once")
+
+    def met(found: DataFrame, how: str) -> DataFrame:
+        found = F.broadcast(found) if found.count() <= BROADCAST_CONTENTS else found
+        return docs.join(found, docs[key].eqNullSafe(found["__doc"]) & (F.md5(docs[text]) == found["__content"]), how)
+
+    left = met(gone, "left_anti")
+    if again.isEmpty():
+        return left
+    return left.union(met(again, "inner").dropDuplicates(["__doc", "__content"]).select(docs.columns))

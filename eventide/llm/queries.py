@@ -56,14 +56,17 @@ def label_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .drop("__id", "__quality"))
 
 
+def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """How often a mix with the size of all ``docs`` takes each of them."""
+    # Texts are counted and hashed before the join with the labels, which may shuffle.
+    docs = docs.select("doc_id", "source", mixture.word_count("text").alias("words"), F.xxhash64("text").alias("text_hash"))
+    return mixture.mix(label_quality(docs, labels), text="text_hash", size=F.col("words"), quality=F.col("doc_quality"),
+                       keep=["doc_id", "source", "text_hash"])
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with the size of all documents takes."""
-    # Texts are counted and hashed before the join with the labels, which may shuffle.
-    docs = load(spark, folder, "documents").select(
-        "doc_id", "source", mixture.word_count("text").alias("words"), F.xxhash64("text").alias("text_hash"))
-    docs = label_quality(docs, load(spark, folder, "labels"))
-    mixed = mixture.mix(docs, text="text_hash", size=F.col("words"), quality=F.col("doc_quality"),
-                        keep=["doc_id", "source"])
+    mixed = mix_documents(load(spark, folder, "documents"), load(spark, folder, "labels"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                         "source")
 

@@ -16,7 +16,6 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,7 +42,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts with an added token are encoded whole, since it may reach over chunks.
+        self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         # A byte-level token has one character for each of its bytes.
         self.id_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
@@ -64,9 +65,10 @@ class Encoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        chunks = [CHUNKS.findall(text) for text in texts]
+        whole = {i: self._ids(text).tobytes() for i, text in enumerate(texts) if self.added.search(text)}
+        chunks = [CHUNKS.findall(text) if i not in whole else [] for i, text in enumerate(texts)]
         self._learn(set(chain.from_iterable(chunks)).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, some)) for some in chunks]
+        return [whole.get(i) or b"".join(map(self.known.__getitem__, some)) for i, some in enumerate(chunks)]
 
 
 @lru_cache(maxsize=1)
@@ -133,8 +135,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def checksum(tokens: str) -> Column:
     """Unsigned CRC-32 of a list of ids as little-endian 32-bit integers."""
-    @F.pandas_udf("bigint")
-    def crc32(lists: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(ids, "<u4").tobytes()) for ids in lists], dtype="int64")
+    @F.arrow_udf("bigint")
+    def crc32(lists: pa.Array) -> pa.Array:
+        ids = memoryview(lists.flatten().to_numpy().astype("<u4", copy=False)).cast("B")
+        ends = 4 * np.cumsum(np.concatenate([[0], lists.value_lengths().fill_null(0).to_numpy()]))
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
 
     return crc32(tokens)

@@ -11,6 +11,11 @@ import pandas as pd
 SPACE = r"[\x20\x09-\x0D]+"
 
 
+def folded_words(text: str) -> list[bytes]:
+    """Lower-case words of a text as UTF-8."""
+    return text.lower().encode().split()  # bytes know ASCII white space only
+
+
 class WordMemo(dict):
     """``memo[word]`` computes ``compute(word)`` once and remembers it.
 

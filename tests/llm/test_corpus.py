@@ -166,14 +166,17 @@ def test_tokens_round_trip(spark, odd, tmp_path):
 
 @pytest.mark.skipif(not TOKENIZERS, reason="needs the public tokenizer files")
 def test_encoder_equals_the_tokenizer_on_odd_texts():
-    encoder, rng = token_store.Encoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json")), random.Random(5)
+    from tokenizers import Tokenizer
+
+    file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    encoder, plain, rng = token_store.Encoder(file), Tokenizer.from_file(file), random.Random(5)
     parts = ["don't", "it's.", "'s", "Été", "e\u0301,", "x", "12", "&&&", ",", "'", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x1f", "\x85",
              "\xa0", "\u2003", "\u200b", "\u3000", "日本", "🎉", "<|endoftext|>", "_", "×", "ª", "\x00"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(4000)]
     for first in range(0, 4000, 500):
         some = texts[first:first + 500]
         for text, ids in zip(some, encoder.encode(some)):
-            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="needs the public tokenizer files")
@@ -237,6 +240,11 @@ def test_page_text():
         "A title\nFirst & long paragraph, with several words in it.\nSecond one has words as well, and they go on.", "", ""]
 
 
+def test_page_text_with_odd_markup():
+    page = html_text.Page("<title>Name</title><p>One <![foo[ x ]]>two</p><![ weird ><p>three</p><![CDATA[y]]><p>four<![ five")
+    assert [t for t in page.text if t] == ["One two", "three", "four"]
+
+
 def test_page_text_in_forms_and_after_unclosed_controls():
     model = html_text.MainTextModel().fit()
     main = [f"Paragraph {i} of the article, with enough words in it to be read." for i in range(4)]
@@ -261,4 +269,6 @@ def test_odd_rows_and_empty_tables(spark, odd):
         assert lz_fingerprint.compare_with_next(docs).count() == n
         assert decontaminate.find_leaks(docs, bench).count() == (1 if n else 0)
         assert set(docs.columns) <= set(sharding.assign_shards(docs).columns)
+    blanks = odd.sparkSession.createDataFrame([(i, t) for i, t in enumerate(["\xa0", "\u3000 \u3000", "\x1f", " ", None])], "doc_id long, text string")
+    assert near_dedup.duplicate_groups(blanks).count() == near_dedup.drop_duplicates(blanks).count() == 5
     assert near_dedup.drop_duplicates(odd).count() == 8  # two copies of one row and one equal text go

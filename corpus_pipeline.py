@@ -8,7 +8,6 @@ stage never recomputes its predecessors and survives lost executors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.llm import decontaminate, mixture, near_dedup, queries, sharding, toxicity
 from eventide.session import work_dir
@@ -33,9 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and select documents so that sources reach their target weights."""
-    rated = queries.label_quality(docs, load(spark, folder, "labels"))
-    mixed = mixture.mix(rated, quality=F.col("doc_quality"), keep=docs.columns)
-    return mixture.repeat_rows(mixed).select(docs.columns)
+    return mixture.take(docs, queries.mix_documents(docs, load(spark, folder, "labels")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,23 +13,26 @@ from eventide.operators.scan import (
 
 SEQ_BLOCK = 1 << 22
 OFFSET_BLOCK = 1 << 20
+ARRIVAL_BLOCK_SECONDS = 6 * 3600
 
 
 def fraud_alerts(payments: DataFrame, small: float = 1.00, large: float = 500.00,
-                 limit_seconds: float = 60.0, time_col: str = "ts",
-                 order_col: str = "seq") -> DataFrame:
+                 limit_seconds: float = 60.0, clock: str = "ts") -> DataFrame:
     """A charge below ``small`` directly followed on the same account by one
-    above ``large`` within ``limit_seconds`` of ``time_col`` (both bounds
-    strict). ``time_col`` may be event time or an arrival stamp."""
-    prev = previous_row(payments, ["account_id"], [order_col], number_block(F.col(order_col), SEQ_BLOCK),
-                        [order_col, time_col, "amount"], prefix="a_")
-    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(f"a_{time_col}"))
-    hit = ((F.col("a_amount") < small) & (F.col("amount") > large)
+    above ``large`` within ``limit_seconds`` (both bounds strict). Payments are in the
+    order of ``seq`` with the limit on ``ts``, or, with another ``clock`` column, in
+    the order of that clock with the limit on it. NaN is neither small nor large."""
+    order, block = ["seq"], number_block(F.col("seq"), SEQ_BLOCK)
+    if clock != "ts":
+        order, block = [clock, "seq"], micros_block(F.col(clock), ARRIVAL_BLOCK_SECONDS)
+    prev = previous_row(payments, ["account_id"], order, block, ["seq", clock, "amount"], prefix="a_")
+    gap = F.unix_micros(F.col(clock)) - F.unix_micros(F.col(f"a_{clock}"))
+    hit = ((F.col("a_amount") < small) & (F.col("amount") > large) & ~F.isnan("amount")
            & (gap < F.lit(int(limit_seconds * 1_000_000))))
     return prev.filter(hit).select(
-        "account_id", F.col(f"a_{order_col}").alias("small_seq"), F.col(f"a_{time_col}").alias("small_ts"),
-        F.col("a_amount").alias("small_amount"), F.col(order_col).alias("large_seq"),
-        F.col(time_col).alias("large_ts"), F.col("amount").alias("large_amount"))
+        "account_id", F.col("a_seq").alias("small_seq"), F.col(f"a_{clock}").alias(f"small_{clock}"),
+        F.col("a_amount").alias("small_amount"), F.col("seq").alias("large_seq"),
+        F.col(clock).alias(f"large_{clock}"), F.col("amount").alias("large_amount"))
 
 
 def alert_lines(alerts: DataFrame) -> DataFrame:

@@ -160,4 +160,6 @@ def trip_headings(rides: DataFrame) -> DataFrame:
     for c in ("start_lon", "start_lat", "end_lon", "end_lat"):
         finite = finite & F.col(c).isNotNull() & ~F.isnan(c)
     h = heading_degrees(F.col("start_lon"), F.col("start_lat"), F.col("end_lon"), F.col("end_lat"))
-    return starts.filter(finite).groupBy(h.alias("heading")).agg(F.count(F.lit(1)).alias("rides"))
+    # Infinite coordinates may have no direction.
+    headed = starts.filter(finite).select(h.alias("heading")).filter("heading IS NOT NULL")
+    return headed.groupBy("heading").agg(F.count(F.lit(1)).alias("rides"))

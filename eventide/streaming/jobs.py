@@ -45,27 +45,31 @@ class RunStats:
     watermark: str | None = None
 
 
-def _drain(query, stats: RunStats) -> None:
-    query.awaitTermination()
-    for p in query.recentProgress:
+def run_live(replay: StagedReplay, queries: Sequence, upto: int, stats: RunStats | None = None) -> None:
+    """Publish chunks up to ``upto`` (exclusive) while the ``queries`` run, wait until
+    they have used everything, and stop them."""
+    stats = stats or RunStats()
+    try:
+        while replay.written < upto:
+            replay.stage()
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for p in (p for query in queries for p in query.recentProgress):
         stats.batches += 1
         for op in p.get("stateOperators", []) or []:
             stats.dropped_late += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            stats.watermark = wm
-    if query.exception() is not None:
-        raise query.exception()
+        stats.watermark = (p.get("eventTime") or {}).get("watermark") or stats.watermark
 
 
 def _two_runs(replay: StagedReplay, start_query, stop_after: int) -> RunStats:
-    """Run the query over the first ``stop_after`` chunks, stop, stage the
-    rest, and resume from the checkpoint."""
+    """Run the query over the first ``stop_after`` chunks, stop it, and resume from
+    its checkpoint for the rest."""
     stats = RunStats()
-    replay.stage(stop_after)
-    _drain(start_query(), stats)
-    replay.stage()
-    _drain(start_query(), stats)
+    for upto in (stop_after, replay.chunks):
+        run_live(replay, [start_query()], upto, stats)
     return stats
 
 
@@ -79,24 +83,26 @@ def topic_partitions(feed: DataFrame) -> list[int]:
     return sorted(r[0] for r in feed.select("partition").distinct().collect() if r[0] is not None)
 
 
-def _watermarked(rows: DataFrame, time: str, delay: str, partitions: Sequence[int]) -> DataFrame:
-    """Rows with a watermark for each topic partition, so that a partition that
-    runs ahead makes no other one's messages late; the slowest one decides when
-    windows close. Without ``partitions``, one watermark covers all rows."""
-    if not partitions:
-        return rows.withWatermark(time, delay)
-    return reduce(DataFrame.unionByName, [
-        rows.filter(F.col("partition") == p).withWatermark(time, delay) for p in partitions])
+def _watermarked(feeds: DataFrame | Sequence[DataFrame], parse, time: str, delay: str) -> DataFrame:
+    """The valid messages of one or more feeds, each with a watermark of its own. With a
+    feed per topic partition, one that runs ahead makes no other one's messages
+    late; the slowest one decides when windows close."""
+    feeds = [feeds] if isinstance(feeds, DataFrame) else feeds
+    return reduce(DataFrame.unionByName, [parse(feed).valid.withWatermark(time, delay) for feed in feeds])
+
+
+def _feeds(replay: StagedReplay) -> list[DataFrame]:
+    return [replay.read(p) for p in topic_partitions(replay.frame)] or [replay.read()]
 
 
 # ---------------------------------------------------------------- clicks
 
-def click_count_stream(feed: DataFrame, delay: str = "200 milliseconds", width: str = "15 seconds",
-                       partitions: Sequence[int] = ()) -> DataFrame:
+def click_count_stream(feeds: DataFrame | Sequence[DataFrame], delay: str = "200 milliseconds",
+                       width: str = "15 seconds") -> DataFrame:
     """Per page and 15 s event-time window, emitted once the watermark passes
-    the window's end, with the published JSON message. ``partitions`` are those
-    of the topic, each of which then has its own watermark."""
-    clicks = _watermarked(ingest.parse_clicks(feed).valid, "timestamp", delay, partitions)
+    the window's end, with the published JSON message. Each of several ``feeds``, such
+    as the topic's partitions, has its own watermark."""
+    clicks = _watermarked(feeds, ingest.parse_clicks, "timestamp", delay)
     counts = windows.window_counts(clicks, "timestamp", "page", width)
     value = publish.click_stats_value(F.col("window_start"), F.col("window_end"), F.col("page"), F.col("count"))
     return counts.withColumn("value", value)
@@ -109,18 +115,16 @@ def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     those windows can have been dropped as late, so their counts are whole."""
     prepare_streaming(spark)
     base = work_dir(spark, "click-counts")
-    feed = load(spark, folder, "click_feed")
-    partitions = topic_partitions(feed)
-    replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
+    replay = StagedReplay(load(spark, folder, "click_feed"), F.col("offset"), os.path.join(base, "input"), chunks, True)
+    feeds = _feeds(replay)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (click_count_stream(replay.read(spark), partitions=partitions).writeStream.format("parquet")
-                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
-                .trigger(availableNow=True).start())
+        return (click_count_stream(feeds).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append").start())
 
     stats = _two_runs(replay, start, max(1, chunks // 2))
-    clicks = ingest.parse_clicks(spark.read.parquet(replay.path)).valid
+    clicks = ingest.parse_clicks(replay.staged()).valid
     open_windows = windows.window_counts(clicks, "timestamp", "page", "15 seconds").filter(
         F.col("window_end") > _final_watermark(stats))
     value = publish.click_stats_value(F.col("window_start"), F.col("window_end"), F.col("page"), F.col("count"))
@@ -137,10 +141,10 @@ def resumable_click_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- spend
 
-def spend_report_stream(feed: DataFrame, delay: str = "5 seconds", partitions: Sequence[int] = ()) -> DataFrame:
+def spend_report_stream(feeds: DataFrame | Sequence[DataFrame], delay: str = "5 seconds") -> DataFrame:
     """Spend per account and hour, emitted once the hour closes, with the number
     of ``transactions`` in it."""
-    txns = _watermarked(ingest.parse_transactions(feed).valid, "transaction_time", delay, partitions)
+    txns = _watermarked(feeds, ingest.parse_transactions, "transaction_time", delay)
     return windows.spend_report(txns, counted=True)
 
 
@@ -158,19 +162,19 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     table = os.path.join(base, "report")
     stored = inputs.spend_sink(spark, folder).withColumn("transactions", F.lit(0).cast("long"))
     create_report_table(stored, table)
-    partitions = topic_partitions(feed)
-    replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks)
+    replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks, True)
+    feeds = _feeds(replay)
     ckpt = os.path.join(base, "checkpoint")
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_report_table(batch, table, batch_id + 1)
 
     def start():
-        return (spend_report_stream(replay.read(spark), partitions=partitions).writeStream.foreachBatch(upsert_batch)
-                .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start())
+        return (spend_report_stream(feeds).writeStream.foreachBatch(upsert_batch)
+                .option("checkpointLocation", ckpt).outputMode("append").start())
 
     stats = _two_runs(replay, start, max(1, chunks // 2))
-    txns = ingest.parse_transactions(spark.read.parquet(replay.path)).valid
+    txns = ingest.parse_transactions(replay.staged()).valid
     open_hours = windows.spend_report(txns, counted=True).filter(
         F.timestamp_micros(F.unix_micros("log_ts") + F.lit(3_600_000_000)) > _final_watermark(stats))
     upsert_report_table(open_hours, table, END_OF_INPUT_BATCH)
@@ -194,41 +198,31 @@ def _tagged_ride_fare(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return r.unionByName(f)
 
 
-def rides_and_fares_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Pair STARTs and fares by ride id across micro-batches with keyed state."""
-    tagged = _tagged_ride_fare(rides, fares)
+def pair_stream(tagged: DataFrame) -> DataFrame:
+    """Pair the rows of both sides by ride id across micro-batches with keyed state."""
     return tagged.groupBy("ride_id").transformWithStateInPandas(
         statefulProcessor=processors.PairOnceProcessor(), outputStructType=processors.PAIR_OUTPUT,
         outputMode="Append", timeMode="None")
 
 
+def rides_and_fares_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Pair STARTs and fares by ride id, each row at most once."""
+    return pair_stream(_tagged_ride_fare(rides, fares))
+
+
 def run_rides_and_fares(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
     prepare_streaming(spark)
     base = work_dir(spark, "rides-and-fares")
-    rides = inputs.rides(spark, folder)
-    fares = inputs.fares(spark, folder)
-    # Both sides are cut at the same seq bounds so micro-batch i holds
-    # exactly the rows of seq range i from each table.
-    both = _tagged_ride_fare(rides, fares)
-    probe = StagedReplay(both, F.col("seq"), os.path.join(base, "probe"), chunks)
-    ride_replay = StagedReplay(rides, F.col("seq"), os.path.join(base, "rides"), chunks)
-    fare_replay = StagedReplay(fares, F.col("seq"), os.path.join(base, "fares"), chunks)
-    ride_replay.bounds = fare_replay.bounds = probe.bounds
+    # One replay of both sides keeps their common order.
+    both = _tagged_ride_fare(inputs.rides(spark, folder), inputs.fares(spark, folder))
+    replay = StagedReplay(both, F.col("seq"), os.path.join(base, "input"), chunks)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (rides_and_fares_stream(ride_replay.read(spark), fare_replay.read(spark)).writeStream
-                .format("parquet").option("path", out).option("checkpointLocation", ckpt)
-                .outputMode("append").trigger(availableNow=True).start())
+        return (pair_stream(replay.read()).writeStream.format("parquet").option("path", out)
+                .option("checkpointLocation", ckpt).outputMode("append").start())
 
-    stats = RunStats()
-    half = max(1, chunks // 2)
-    ride_replay.stage(half)
-    fare_replay.stage(half)
-    _drain(start(), stats)
-    ride_replay.stage()
-    fare_replay.stage()
-    _drain(start(), stats)
+    _two_runs(replay, start, max(1, chunks // 2))
     return spark.read.parquet(out)
 
 
@@ -260,9 +254,8 @@ def run_shopping_cart(spark: SparkSession, folder: str, chunks: int = 4) -> Data
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (shopping_cart_stream(replay.read(spark)).writeStream.format("parquet")
-                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
-                .trigger(availableNow=True).start())
+        return (shopping_cart_stream(replay.read()).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append").start())
 
     _two_runs(replay, start, max(1, chunks // 2))
     return spark.read.parquet(out)
@@ -295,12 +288,11 @@ def run_long_rides(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[D
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (long_rides_stream(replay.read(spark)).writeStream.format("parquet")
-                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
-                .trigger(availableNow=True).start())
+        return (long_rides_stream(replay.read()).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append").start())
 
     stats = _two_runs(replay, start, max(1, chunks // 2))
-    staged = spark.read.parquet(replay.path)
+    staged = replay.staged()
     event_time = F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time"))
     timed = with_watermark_before(staged.withColumn("event_time", event_time), "event_time",
                                   LONG_RIDE_DELAY_MICROS, keys=(), order_col="seq")
@@ -352,12 +344,11 @@ def run_hourly_tips(spark: SparkSession, folder: str, chunks: int = 8) -> tuple[
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (hourly_tips_stream(replay.read(spark)).writeStream.format("parquet")
-                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
-                .trigger(availableNow=True).start())
+        return (hourly_tips_stream(replay.read()).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append").start())
 
     stats = _two_runs(replay, start, max(1, chunks // 2))
-    staged = spark.read.parquet(replay.path).dropDuplicates(["seq"])
+    staged = replay.staged().dropDuplicates(["seq"])
     emitted = spark.read.parquet(out)
     hour_end = F.window("start_time", "1 hour")["end"].alias("window_end")
     closed = staged.select(hour_end).join(emitted.select("window_end"), "window_end", "left_semi")
@@ -402,9 +393,8 @@ def run_fraud_alerts(spark: SparkSession, folder: str, clock: str = "event",
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (fraud_alerts_stream(replay.read(spark), clock).writeStream.format("parquet")
-                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
-                .trigger(availableNow=True).start())
+        return (fraud_alerts_stream(replay.read(), clock).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append").start())
 
     _two_runs(replay, start, max(1, chunks // 2))
     return spark.read.parquet(out)
@@ -435,9 +425,8 @@ def run_greeter(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
-        return (greeter_stream(replay.read(spark)).writeStream.format("parquet")
-                .option("path", out).option("checkpointLocation", ckpt).outputMode("append")
-                .trigger(availableNow=True).start())
+        return (greeter_stream(replay.read()).writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).outputMode("append").start())
 
     _two_runs(replay, start, max(1, chunks // 2))
     return spark.read.parquet(out)
@@ -465,8 +454,8 @@ def run_spend_by_bucket(spark: SparkSession, folder: str, chunks: int = 4) -> Da
         upsert_report_table(batch, table, batch_id + 1)
 
     def start():
-        return (spend_by_bucket_stream(replay.read(spark)).writeStream.foreachBatch(upsert_batch)
-                .option("checkpointLocation", ckpt).outputMode("update").trigger(availableNow=True).start())
+        return (spend_by_bucket_stream(replay.read()).writeStream.foreachBatch(upsert_batch)
+                .option("checkpointLocation", ckpt).outputMode("update").start())
 
     _two_runs(replay, start, max(1, chunks // 2))
     return read_report_table(spark, table)

@@ -45,15 +45,12 @@ class RunStats:
     watermark: str | None = None
 
 
-def run_live(replay: StagedReplay, queries: Sequence, upto: int, stats: RunStats | None = None) -> None:
-    """Publish chunks up to ``upto`` (exclusive) while the ``queries`` run, wait until
-    they have used everything, and stop them."""
+def use_up(queries: Sequence, stats: RunStats | None = None) -> RunStats:
+    """Wait until the running ``queries`` have used all messages, and stop them."""
     stats = stats or RunStats()
     try:
-        while replay.written < upto:
-            replay.stage()
-            for query in queries:
-                query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
         for query in queries:
             query.stop()
@@ -62,14 +59,25 @@ def run_live(replay: StagedReplay, queries: Sequence, upto: int, stats: RunStats
         for op in p.get("stateOperators", []) or []:
             stats.dropped_late += int(op.get("numRowsDroppedByWatermark", 0) or 0)
         stats.watermark = (p.get("eventTime") or {}).get("watermark") or stats.watermark
+    return stats
+
+
+def run_live(replays: Sequence[StagedReplay], query, upto: int, stats: RunStats | None = None) -> None:
+    """Publish the chunks up to ``upto`` (exclusive) while ``query`` runs, one
+    micro-batch for each, and stop it when it has used them up."""
+    for _ in range(replays[0].written, upto):
+        for replay in replays:
+            replay.stage()
+        query.processAllAvailable()
+    use_up([query], stats)
 
 
-def _two_runs(replay: StagedReplay, start_query, stop_after: int) -> RunStats:
+def _two_runs(replay: StagedReplay | Sequence[StagedReplay], start_query, stop_after: int) -> RunStats:
     """Run the query over the first ``stop_after`` chunks, stop it, and resume from
     its checkpoint for the rest."""
-    stats = RunStats()
-    for upto in (stop_after, replay.chunks):
-        run_live(replay, [start_query()], upto, stats)
+    replays, stats = [replay] if isinstance(replay, StagedReplay) else replay, RunStats()
+    for upto in (stop_after, replays[0].chunks):
+        run_live(replays, start_query(), upto, stats)
     return stats
 
 
@@ -91,7 +99,8 @@ def _watermarked(feeds: DataFrame | Sequence[DataFrame], parse, time: str, delay
     return reduce(DataFrame.unionByName, [parse(feed).valid.withWatermark(time, delay) for feed in feeds])
 
 
-def _feeds(replay: StagedReplay) -> list[DataFrame]:
+def partition_feeds(replay: StagedReplay) -> list[DataFrame]:
+    """One stream for each partition of a replayed topic."""
     return [replay.read(p) for p in topic_partitions(replay.frame)] or [replay.read()]
 
 
@@ -108,6 +117,14 @@ def click_count_stream(feeds: DataFrame | Sequence[DataFrame], delay: str = "200
     return counts.withColumn("value", value)
 
 
+def open_click_windows(clicks: DataFrame, stats: RunStats) -> DataFrame:
+    """Counts of the windows that a run had not closed when its input ended."""
+    counts = windows.window_counts(clicks, "timestamp", "page", "15 seconds").filter(
+        F.col("window_end") > _final_watermark(stats))
+    return counts.withColumn("value", publish.click_stats_value(
+        F.col("window_start"), F.col("window_end"), F.col("page"), F.col("count")))
+
+
 def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple[DataFrame, RunStats]:
     """Click counts across a stop and a restart, then the end of input: the
     windows still open when the replay ends (ending after the watermark the
@@ -116,7 +133,7 @@ def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     prepare_streaming(spark)
     base = work_dir(spark, "click-counts")
     replay = StagedReplay(load(spark, folder, "click_feed"), F.col("offset"), os.path.join(base, "input"), chunks, True)
-    feeds = _feeds(replay)
+    feeds = partition_feeds(replay)
     out, ckpt = os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
     def start():
@@ -125,11 +142,9 @@ def run_click_counts(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
 
     stats = _two_runs(replay, start, max(1, chunks // 2))
     clicks = ingest.parse_clicks(replay.staged()).valid
-    open_windows = windows.window_counts(clicks, "timestamp", "page", "15 seconds").filter(
-        F.col("window_end") > _final_watermark(stats))
-    value = publish.click_stats_value(F.col("window_start"), F.col("window_end"), F.col("page"), F.col("count"))
+    open_windows = open_click_windows(clicks, stats)
     final = os.path.join(base, "output-final")
-    open_windows.withColumn("value", value).write.mode("errorifexists").parquet(final)
+    open_windows.write.mode("errorifexists").parquet(final)
     counts = spark.read.parquet(out).unionByName(spark.read.parquet(final))
     stats.dropped_late = clicks.count() - (counts.agg(F.sum("count")).first()[0] or 0)
     return counts, stats
@@ -163,7 +178,7 @@ def run_spend_report(spark: SparkSession, folder: str, chunks: int = 4) -> tuple
     stored = inputs.spend_sink(spark, folder).withColumn("transactions", F.lit(0).cast("long"))
     create_report_table(stored, table)
     replay = StagedReplay(feed, F.col("offset"), os.path.join(base, "input"), chunks, True)
-    feeds = _feeds(replay)
+    feeds = partition_feeds(replay)
     ckpt = os.path.join(base, "checkpoint")
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
@@ -230,6 +245,45 @@ def resumable_rides_and_fares(spark: SparkSession, folder: str) -> DataFrame:
     return run_rides_and_fares(spark, folder)
 
 
+def rides_with_fares_stream(rides: DataFrame, fares: DataFrame, delay: str = "1 hour",
+                            gap: str = "10 minutes") -> DataFrame:
+    """Every START with every fare of its ride whose start times differ by at most
+    ``gap``. A waiting row is freed once both streams are ``delay`` past the last
+    moment at which a partner can have started; copies by ``seq`` count once."""
+    starts = (rides.filter("is_start").select("ride_id", F.col("seq").alias("ride_seq"), "driver_id", "start_time")
+              .withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_seq"]))
+    paid = (fares.select(F.col("ride_id").alias("paid_ride"), F.col("seq").alias("fare_seq"),
+                         F.col("start_time").alias("paid_start"), "tip", "total_fare")
+            .withWatermark("paid_start", delay).dropDuplicatesWithinWatermark(["fare_seq"]))
+    near = F.expr(f"ride_id = paid_ride AND paid_start >= start_time - INTERVAL {gap} AND paid_start <= start_time + INTERVAL {gap}")
+    return starts.join(paid, near).select("ride_id", "ride_seq", "fare_seq", "driver_id", "start_time", "tip", "total_fare")
+
+
+def run_rides_with_fares(spark: SparkSession, folder: str, chunks: int = 4) -> tuple[DataFrame, list[int]]:
+    """The joined streams across a stop and a restart, with the rows that waited in
+    state after each micro-batch of the second run."""
+    prepare_streaming(spark)
+    base = work_dir(spark, "rides-with-fares")
+    rides, fares = load(spark, folder, "ride_events"), load(spark, folder, "ride_fares")
+    replays = [StagedReplay(frame, F.col("seq"), os.path.join(base, name), chunks)
+               for frame, name in ((rides, "rides"), (fares, "fares"))]
+    replays[1].bounds = replays[0].bounds  # both tables number their rows in one order
+    out, ckpt, queries = os.path.join(base, "output"), os.path.join(base, "checkpoint"), []
+
+    def start():
+        queries.append(rides_with_fares_stream(*[replay.read() for replay in replays]).writeStream.format("parquet")
+                       .option("path", out).option("checkpointLocation", ckpt).outputMode("append").start())
+        return queries[-1]
+
+    _two_runs(replays, start, max(1, chunks // 2))
+    waiting = [sum(int(op["numRowsTotal"]) for op in p["stateOperators"]) for p in queries[-1].recentProgress]
+    return spark.read.parquet(out), waiting
+
+
+def rides_with_fares_live(spark: SparkSession, folder: str) -> DataFrame:
+    return run_rides_with_fares(spark, folder)[0]
+
+
 # ---------------------------------------------------------------- cart
 
 def shopping_cart_stream(feed: DataFrame) -> DataFrame:

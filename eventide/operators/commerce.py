@@ -21,7 +21,7 @@ Commands carry their order as (timestamp, partition, topic, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,11 @@ from eventide.session import checkpoint_root
 
 ORDER = ["timestamp", "partition", "topic", "offset"]
 USER_BLOCK_SECONDS = 3600
+STOCK_BLOCK_SECONDS = 3600
+# Commands of one item that a single task decides.
+HOT_ROWS = 5_000_000
+# Marks the rows that stand for a whole block; they come before its commands.
+BEFORE_BLOCK = -1
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -54,12 +59,71 @@ def _by_item(stock_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return stock_rows.repartition(n, F.xxhash64(F.col("item_id"))).sortWithinPartitions("item_id", *ORDER)
 
 
-def inventory_ledger(commands: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Decide every add of the typed command log against its item's stock."""
-    stock_rows = commands.filter(F.col("kind").isin("add", "restock")).select(
+def _stock_rows(commands: DataFrame) -> DataFrame:
+    return commands.filter(F.col("kind").isin("add", "restock")).select(
         "topic", "partition", "offset", "timestamp", "user_id", "item_id",
         F.col("quantity").cast("long").alias("amount"), (F.col("kind") == "add").alias("is_request"))
-    return _by_item(stock_rows, partitions).mapInPandas(fold_stock, LEDGER_SCHEMA)
+
+
+def inventory_ledger(commands: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Decide every add of the typed command log against its item's stock.
+
+    An item with more than ``HOT_ROWS`` commands is decided in blocks of time, most of
+    them apart from each other."""
+    rows = _stock_rows(commands)
+    checkpoint_root(rows.sparkSession)
+    hot = rows.groupBy("item_id").count().filter(F.col("count") > HOT_ROWS).select("item_id").checkpoint()
+    if hot.isEmpty():
+        return _by_item(rows, partitions).mapInPandas(fold_stock, LEDGER_SCHEMA)
+    others = _by_item(rows.join(hot, "item_id", "left_anti"), partitions).mapInPandas(fold_stock, LEDGER_SCHEMA)
+    return others.unionByName(ledger_in_blocks(rows.join(hot, "item_id", "left_semi"), partitions))
+
+
+def ledger_in_blocks(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The ledger of items whose commands spread over tasks by blocks of time.
+
+    Were every request granted, stock would never be higher than it is. So a block in
+    which even that balance stays at 0 or above has no refusal: its stock follows from
+    running sums. The fold per item meets such a block as two rows, one that asks for
+    nothing and so reports the stock before the block, and one with its total. It
+    meets all commands of the other blocks."""
+    block = micros_block(F.col("timestamp"), STOCK_BLOCK_SECONDS).alias("block")
+    change = F.when(F.col("is_request"), -F.col("amount")).otherwise(F.col("amount"))
+    in_order = Window.partitionBy("item_id", "block").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    rows = (rows.select("*", block, change.alias("change"))
+            .select("*", F.sum("change").over(in_order).alias("balance")).checkpoint())
+    blocks = rows.groupBy("item_id", "block").agg(F.sum("change").alias("total"), F.min("balance").alias("low"))
+    earlier = F.sum("total").over(Window.partitionBy("item_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("item_id", "block", "total", (F.coalesce(earlier, F.lit(0)) + F.col("low") < 0).alias("short")).checkpoint()
+
+    columns = ["topic", "partition", "offset", "timestamp", "user_id", "item_id", "amount", "is_request"]
+    summary = blocks.filter("NOT short").select(
+        F.lit("").alias("topic"), F.lit(BEFORE_BLOCK).alias("partition"), F.col("block"), F.lit(None).cast("string").alias("user_id"),
+        "item_id", F.timestamp_micros(F.col("block") * F.lit(STOCK_BLOCK_SECONDS * 1_000_000)).alias("timestamp"),
+        F.inline(F.array(F.struct(F.lit(0).cast("long").alias("offset"), F.lit(0).cast("long").alias("amount"), F.lit(True).alias("is_request")),
+                         F.struct(F.lit(1).cast("long").alias("offset"), F.col("total").alias("amount"), F.lit(False).alias("is_request")))))
+    short = rows.join(blocks.filter("short").select("item_id", "block"), ["item_id", "block"], "left_semi")
+    folded = (_by_item(short.select(columns).unionByName(summary.select(columns)), partitions)
+              .mapInPandas(fold_stock, LEDGER_SCHEMA).checkpoint())
+    started = folded.filter(F.col("partition") == BEFORE_BLOCK).select(
+        "item_id", micros_block(F.col("timestamp"), STOCK_BLOCK_SECONDS).alias("block"), F.col("stock_after").alias("start"))
+    granted = rows.filter("is_request").join(started, ["item_id", "block"]).select(
+        "topic", "partition", "offset", "timestamp", "user_id", "item_id", F.col("amount").cast("int").alias("quantity"),
+        F.lit("INSTOCK").alias("status"), (F.col("start") + F.col("balance")).alias("stock_after"))
+    return granted.unionByName(folded.filter(F.col("partition") != BEFORE_BLOCK))
+
+
+def stock_needed(commands: DataFrame) -> DataFrame:
+    """Per item that anyone asked for, the opening stock with which no request would have
+    been refused, and when all of it would first have been used."""
+    rows = _stock_rows(commands)
+    change = F.when(F.col("is_request"), -F.col("amount")).otherwise(F.col("amount"))
+    balances = prefix_aggregate(rows, ["item_id"], ORDER, micros_block(F.col("timestamp"), STOCK_BLOCK_SECONDS), change,
+                                "sum", "balance", inclusive=True)
+    lowest = F.min(F.struct("balance", *ORDER))
+    return (balances.groupBy("item_id").agg(lowest.alias("low"), F.max("is_request").alias("asked")).filter("asked")
+            .select("item_id", F.greatest(-F.col("low.balance"), F.lit(0)).alias("opening_stock"),
+                    F.when(F.col("low.balance") < 0, F.col("low.timestamp")).alias("lowest_at")))
 
 
 def inventory_stock(commands: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from eventide.operators.joins import first_starts, latest_fares, long_ride_alert
 from eventide.operators.scan import micros_block, prefix_aggregate
 from eventide.operators.windows import top_driver
 
+SHIFT_BLOCK_SECONDS = 6 * 3600
+
 
 def ride_status_state(rides: DataFrame) -> DataFrame:
     """Mergeable per-ride state: first event, first END, highest seq."""
@@ -116,3 +118,23 @@ def rides_in_progress(durations: DataFrame) -> DataFrame:
     peaks = loads.groupBy(F.date_trunc("hour", "at").alias("hour")).agg(peak.alias("peak"))
     return starts.join(peaks, "hour").select("hour", "starts", F.col("peak.load").alias("peak_rides"),
                                              F.timestamp_micros(-F.col("peak.minus_at")).alias("peak_at"))
+
+
+def driver_shifts(rides: DataFrame, fares: DataFrame, pause_hours: int = 4) -> DataFrame:
+    """Shifts of each driver: rides with less than ``pause_hours`` between a start and the
+    latest end before it. ``fares`` has one row per ride.
+
+    Overlapping rides count once in ``busy_ms``: each adds the time after the latest end
+    before it."""
+    paid = fares.select("ride_id", F.when(F.abs("total_fare") < float("inf"), F.col("total_fare").cast("double")).alias("fare"))
+    driven = rides.filter(F.col("end_time") > F.col("start_time")).select("ride_id", "driver_id", "start_time", "end_time")
+    order, block = ["start_time", "ride_id"], micros_block(F.col("start_time"), SHIFT_BLOCK_SECONDS)
+    driven = prefix_aggregate(driven.join(paid, "ride_id", "left"), ["driver_id"], order, block, F.col("end_time"), "max", "free_at")
+    opens = F.col("free_at").isNull() | (
+        F.unix_micros("start_time") - F.unix_micros("free_at") >= F.lit(pause_hours * 3_600_000_000))
+    driven = prefix_aggregate(driven, ["driver_id"], order, block, opens.cast("long"), "sum", "shift", inclusive=True)
+    busy_from = F.greatest(F.col("start_time"), F.col("free_at"))
+    busy = F.greatest(F.unix_millis("end_time") - F.unix_millis(busy_from), F.lit(0))
+    return (driven.groupBy("driver_id", "shift")
+            .agg(F.min("start_time").alias("shift_start"), F.max("end_time").alias("shift_end"), F.count(F.lit(1)).alias("rides"),
+                 F.sum(busy).alias("busy_ms"), F.coalesce(F.sum("fare"), F.lit(0.0)).alias("takings")).drop("shift"))

@@ -119,3 +119,11 @@ def running_top_driver(tips: DataFrame, driver_block: int = 1 << 20) -> DataFram
                                leader, "max", "lead", inclusive=True)
     return scanned.select("window_end", "driver_id", (-F.col("lead.nd")).alias("leader_driver_id"),
                           F.col("lead.s").alias("leader_tip_sum"))
+
+
+def unusual_amounts(report: DataFrame, times: float = 10.0) -> DataFrame:
+    """Rows of an hourly report over ``times`` the account's ``usual`` amount, the exact
+    median of its hours. Accounts whose usual amount is not above 0 have none."""
+    usual = report.groupBy("account_id").agg(F.median("amount").alias("usual")).filter("usual > 0")
+    return report.join(usual, "account_id").filter(F.col("amount") > times * F.col("usual")).select(
+        "account_id", "log_ts", "amount", "usual")

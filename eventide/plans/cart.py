@@ -36,6 +36,11 @@ def inventory_stock(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.inventory_stock(commands, commerce.inventory_ledger(commands))
 
 
+def stock_needed(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening stock with which no add-to-cart request would have been refused."""
+    return commerce.stock_needed(inputs.cart_commands(spark, folder))
+
+
 def cart_baskets(spark: SparkSession, folder: str) -> DataFrame:
     commands = inputs.cart_commands(spark, folder)
     return commerce.open_baskets(commands, commerce.inventory_ledger(commands))

@@ -107,6 +107,11 @@ def fare_check(spark: SparkSession, folder: str, since: str = FARE_CHECK_FROM) -
     return fare_ops.fare_gaps(rides, F.lit(since).cast("timestamp"))
 
 
+def driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Work shifts of each driver with time on duty, busy time and takings."""
+    return ride_ops.driver_shifts(ride_durations(spark, folder), joins.latest_fares(inputs.distinct_fares(spark, folder)))
+
+
 def rides_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     return ride_ops.rides_in_progress(ride_durations(spark, folder))
 
@@ -259,6 +264,25 @@ SELECT ride_id, s.driver_id AS driver_id, s.start_time AS start_time, e.end_time
 FROM first_start JOIN first_end USING (ride_id)
 """
 
+DRIVER_SHIFTS_SQL = "WITH " + _FIRST_STARTS_SQL + """,
+first_end AS (SELECT ride_id, min({'seq': seq, 'end_time': end_time}) AS e FROM ride_events
+              WHERE NOT is_start GROUP BY ride_id),
+fare AS (SELECT ride_id, arg_max(total_fare, seq)::DOUBLE AS fare FROM ride_fares GROUP BY ride_id),
+driven AS (
+  SELECT ride_id, s.driver_id AS driver_id, s.start_time AS a, e.end_time AS b,
+         max(e.end_time) OVER (PARTITION BY s.driver_id ORDER BY s.start_time, ride_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS free_at
+  FROM first_start JOIN first_end USING (ride_id) WHERE e.end_time > s.start_time),
+numbered AS (
+  SELECT *, sum(CASE WHEN free_at IS NULL OR a >= free_at + INTERVAL 4 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY driver_id ORDER BY a, ride_id ROWS UNBOUNDED PRECEDING) AS shift
+  FROM driven)
+SELECT driver_id, min(a) AS shift_start, max(b) AS shift_end, count(*) AS rides,
+       sum(greatest(epoch_ms(b) - epoch_ms(greatest(a, free_at)), 0))::BIGINT AS busy_ms,
+       sum(CASE WHEN isfinite(fare) THEN fare ELSE 0 END) AS takings
+FROM numbered LEFT JOIN fare USING (ride_id) GROUP BY driver_id, shift
+"""
+
 LONG_RIDE_SHARE_SQL = _LONG_RIDES_SQL + """
 SELECT s.driver_id AS driver_id, count(*) AS rides, count(a.ride_id) AS long_rides,
        count(a.ride_id)::DOUBLE / count(*) AS share

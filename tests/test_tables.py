@@ -1,12 +1,16 @@
 """Keyed tables: upserts are idempotent and merges do not depend on batching."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from eventide.operators import joins, rides as ride_ops
 from eventide.plans import inputs, spend
-from eventide.sources.upsert import create_report_table, read_report_table, upsert, upsert_report_table
+from eventide.sources import upsert as upsert_module
+from eventide.sources.upsert import (create_report_table, merge_report_table, read_report_table, report_folders, upsert,
+                                     upsert_report_table)
 from tests.conftest import data
 from tests.helpers import spark_rows
 
@@ -49,3 +53,29 @@ def test_latest_fare_upsert_is_idempotent(spark):
     table = ride_ops.merge_latest_fares(joins.latest_fares(a), b)
     again = ride_ops.merge_latest_fares(table, b)
     assert spark_rows(table) == spark_rows(again) == spark_rows(joins.latest_fares(fares))
+
+
+def test_merged_table_reads_the_same_from_few_files(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "report")
+    schema = "account_id long, log_ts timestamp, amount long"
+    hour = lambda h: dt.datetime(2024, 3, 4, h)
+    create_report_table(spark.createDataFrame([(1, hour(0), 5), (2, hour(0), 6)], schema), path)
+    for batch in range(1, 7):
+        upsert_report_table(spark.createDataFrame([(1, hour(batch), batch), (2, hour(0), 10 * batch)], schema), path, batch)
+    before = spark_rows(read_report_table(spark, path))
+    assert len(report_folders(spark, path)) == 7
+
+    def fails(*_):
+        raise OSError("the files are written, but not published")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(upsert_module, "_add", lambda rows, path, batch, attempt: rows.write.parquet(f"{path}/_staged/x") or fails())
+        with pytest.raises(OSError):
+            merge_report_table(spark, path)
+    assert spark_rows(read_report_table(spark, path)) == before and len(report_folders(spark, path)) == 7
+    merge_report_table(spark, path)
+    merge_report_table(spark, path)
+    assert spark_rows(read_report_table(spark, path)) == before and len(report_folders(spark, path)) == 1
+    upsert_report_table(spark.createDataFrame([(2, hour(0), 7)], schema), path, 7)
+    upsert_report_table(spark.createDataFrame([(2, hour(0), 7)], schema), path, 7)
+    assert (2.0, hour(0), 7.0) in spark_rows(read_report_table(spark, path)) and len(report_folders(spark, path)) == 2

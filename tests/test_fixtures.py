@@ -14,8 +14,8 @@ from eventide.sources import ingest, publish
 
 UTC = dt.timezone.utc
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
-P = (-73.9947, 40.750626)
-N = (0.0, 90.0)
+P = (-73.8743, 40.8119)  # in the city box
+N = (12.5, 51.25)  # far away
 
 
 def t(h, m=0, day=dt.date(2020, 1, 1)):
@@ -81,30 +81,16 @@ def test_pair_once_with_repeated_keys(spark, order, expected):
         assert by_seq[r.seq] not in paired
 
 
-START_12 = t(12)
 
 
-@pytest.mark.parametrize("events,alerted", [
-    ([("S", None), ("E", t(12, 1))], False),
-    ([("E", t(12, 1)), ("S", None)], False),
-    ([("E", t(12, 1))], False),
-    ([("S", None)], True),
-    ([("S", None), ("E", t(15))], True),
-    ([("E", t(13)), ("S", None)], False),
-    ([("S", None), ("E", t(14))], False),
-    ([("S", None), ("S", None)], True),
-])
-def test_long_ride_cases(spark, events, alerted):
-    rows = []
-    for i, (kind, et) in enumerate(events):
-        if kind == "S":
-            rows.append(start_row(1, i + 1, st=START_12))
-        else:
-            rows.append(end_row(1, i + 1, START_12, et))
+def test_long_rides_alert_after_their_deadline(spark):
+    began = t(7, 15)  # so the deadline is 09:15
+    ends = {10: [], 11: [t(9, 15)], 12: [t(9, 16)], 13: [t(3)], 14: [t(11), t(8)], 15: [t(23)]}
+    rows = [end_row(ride_id, 2 * i, began, end) for i, (ride_id, end) in enumerate((k, e) for k in ends for e in ends[k])]
+    rows += [start_row(ride_id, 101 - 2 * ride_id, st=began) for ride_id in ends if ride_id != 15]
+    rows.append(start_row(10, 300, st=t(6)))  # a START sent again with another time
     alerts = joins.long_ride_alerts(spark.createDataFrame(rows, RIDE_EVENT)).collect()
-    assert len(alerts) == (1 if alerted else 0)
-    if alerted:
-        assert alerts[0].seq == 1 and alerts[0].deadline == dt.datetime(2020, 1, 1, 14, 0)
+    assert {(r.ride_id, r.seq, r.deadline) for r in alerts} == {(10, 81, dt.datetime(2020, 1, 1, 9, 15)), (12, 77, dt.datetime(2020, 1, 1, 9, 15))}
 
 
 @pytest.mark.parametrize("fares,expected", [
@@ -213,9 +199,9 @@ def test_grid_cell_and_distance(spark):
     row = spark.range(1).select(
         *geo.grid_cell(F.lit(P[0]), F.lit(P[1])),
         geo.distance_km(F.lit(-73.9), F.lit(40.5), F.lit(-73.9), F.lit(40.75)).alias("d")).first()
-    assert (row[0], row[1], row[2]) == (39, 199, 49789)
-    lon, lat = spark.range(1).select(*geo.cell_centre(F.lit(39), F.lit(199))).first()
-    assert lon == pytest.approx(-73.9947) and lat == pytest.approx(40.750625)
+    assert (row[0], row[1], row[2]) == (125, 150, 37625)
+    lon, lat = spark.range(1).select(*geo.cell_centre(F.lit(125), F.lit(150))).first()
+    assert lon == pytest.approx(-73.8743) and lat == pytest.approx(40.811875)
     assert row.d == pytest.approx(27.5625)
 
 

@@ -161,3 +161,13 @@ def test_late_row_report_counts_events(spark):
     assert got["click_count_job"].late == clicks.late_click_audit(spark, FOLDER).count()
     assert got["spend_report_job"].late == spend.late_spend_audit(spark, FOLDER).count()
     assert got["hourly_tips_stream"].events == spark.read.parquet(f"{FOLDER}/ride_fares.parquet").select("seq").distinct().count()
+
+
+def test_an_early_end_resolves_a_much_later_start(spark, tmp_path):
+    """Made-up rides: 1 ends four hours before it starts, 2 never ends, the others pass the time."""
+    at = lambda h: dt.datetime(2024, 3, 4, h)
+    passing = [(10 + h, start, at(h), None if start else at(h), 5, 6, 2 * h + (not start)) for h in (9, 10, 11, 20) for start in (True, False)]
+    rows = [(1, False, at(12), at(8), 5, 6, 0), (1, True, at(12), None, 5, 6, 30), (2, True, at(12), None, 5, 6, 31), *passing]
+    schema = "ride_id long, is_start boolean, start_time timestamp, end_time timestamp, driver_id long, taxi_id long, seq long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "ride_events.parquet"))
+    assert [r.ride_id for r in jobs.run_long_rides(spark, str(tmp_path), chunks=8)[0].collect()] == [2]

@@ -27,8 +27,10 @@ SPAN = 9
 SHORT = 13
 # Benchmark seeds broadcast at once, some 40 bytes each; more are searched for in further passes.
 SEEDS_PER_PASS = 2_000_000
-# Text and item pairs broadcast to the texts for comparison; more are joined by shuffle.
+# Text and item pairs, some 60 bytes each, and words of items that are broadcast to the
+# texts for comparison; more are joined by shuffle.
 BROADCAST_PLACES = 1_000_000
+BROADCAST_WORDS = 4_000_000
 
 
 def words_of(text: str | Column) -> Column:
@@ -104,12 +106,14 @@ def leaks(rows: DataFrame, benchmark: DataFrame, item_id: str = "item_id", item_
         placed.join(F.broadcast(known.where(F.pmod("item_seed", F.lit(passes)) == n)), F.col("seed") == F.col("item_seed"))
         for n in range(passes)])
     places = (hits.select("doc", "text_hash", "item", "item_hash", (F.col("at") - F.col("item_at")).alias("shift"))
-              .distinct().join(items.select(F.col("item").alias("i"), F.xxhash64("item_words").alias("i_hash"), "item_words"),
-                               F.col("item").eqNullSafe(F.col("i")) & (F.col("item_hash") == F.col("i_hash")))
-              .select(F.col("doc").alias("of"), F.col("text_hash").alias("of_hash"), "item", "item_words", "shift")
+              .distinct().select(F.col("doc").alias("of"), F.col("text_hash").alias("of_hash"), "item", "item_hash", "shift")
               .checkpoint())
     places = F.broadcast(places) if places.count() <= BROADCAST_PLACES else places
-    met = texts.join(places, F.col("doc").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")))
+    known_words = items.select(F.col("item").alias("i"), F.xxhash64("item_words").alias("i_hash"), "item_words")
+    words = known_words.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    known_words = F.broadcast(known_words) if words <= BROADCAST_WORDS else known_words
+    met = (texts.join(places, F.col("doc").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")))
+           .join(known_words, F.col("item").eqNullSafe(F.col("i")) & (F.col("item_hash") == F.col("i_hash"))))
     # The generator keeps the optimizer from splitting the text anew for every word compared.
     met = met.select("doc", "text_hash", "item", "item_words", "shift",
                      F.explode(F.array(words_of("text"))).alias("words"))

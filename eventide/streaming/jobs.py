@@ -438,7 +438,7 @@ def fraud_alerts_stream(payments: DataFrame, clock: str = "event", delay: str =
 def run_fraud_alerts(spark: SparkSession, folder: str, clock: str = "event",
                      chunks: int = 4) -> DataFrame:
     """Replay card payments as a stream with a restart. The processing-time
-    clock suits live triggers only: an ``availableNow`` replay would wait for
+    clock suits live triggers only: a replay would wait for
     wall-clock timers."""
     prepare_streaming(spark)
     base = work_dir(spark, "fraud-alerts")

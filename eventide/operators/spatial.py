@@ -3,6 +3,9 @@ proximity to landmarks and trip headings."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from eventide.session import checkpoint_root
 
 # Landmark tables up to this many rows are shipped to every task instead of
 # shuffling the ride events; the count is checked before each join.
-BROADCAST_POINTS_MAX = 100_000
+BROADCAST_POINTS_MAX = 30_000
 
 
 def cleanse_rides(rides: DataFrame) -> DataFrame:
@@ -130,27 +133,40 @@ def route_coverage(rides: DataFrame) -> DataFrame:
     return route_cells(rides).groupBy("cell_id").agg(F.count(F.lit(1)).alias("rides"))
 
 
+def _column(lon, band, height: float):
+    """Column of a point in a latitude band. An event of the band is at most
+    one column away from the landmarks it matches. The formula's cosine gives
+    the width; a band in which it reaches zero has a single column."""
+    low, high = F.cos(band * F.lit(height)), F.cos((band + 1) * F.lit(height))
+    least = F.when((low * high > 0) & F.lit(height < 1), F.least(F.abs(low), F.abs(high))).otherwise(0.0)
+    return F.floor(lon * least / F.lit(height))
+
+
+def near_candidates(rides: DataFrame, landmarks: DataFrame, km: float) -> DataFrame:
+    """Events beside the landmarks of their own and the surrounding cells.
+
+    A match needs ``110.25 * |dlat| <= km``, which sets the height of the latitude
+    bands, and the same for the east-west term, which sets the columns of each band.
+    Landmarks are copied to the nine cells that matching events can lie in. They
+    are broadcast only after their number is checked."""
+    height = km / KM_PER_DEGREE * (1 + 1e-6)  # more than float32 differences can round away
+    finite = lambda *names: reduce(and_, (F.abs(F.col(c)) < float("inf") for c in names))
+    single = lambda c: F.col(c).cast("float").cast("double")
+    points = event_points(rides).filter(finite("lon", "lat")).withColumn("band", F.floor(single("lat") / height))
+    points = points.withColumn("column", _column(single("lon"), F.col("band"), height))
+    marks = landmarks.select("point_id", single("lon").alias("plon"), single("lat").alias("plat")).filter(finite("plon", "plat"))
+    few = marks.count() <= BROADCAST_POINTS_MAX
+    around = lambda c: F.explode(F.sequence(c - 1, c + 1))
+    marks = marks.withColumn("band", around(F.floor(F.col("plat") / height)))
+    marks = marks.withColumn("column", around(_column(F.col("plon"), F.col("band"), height)))
+    return points.join(F.broadcast(marks) if few else marks, ["band", "column"])
+
+
 def rides_near(rides: DataFrame, landmarks: DataFrame, km: float = 1.0) -> DataFrame:
-    """(event, landmark) pairs within ``km`` by the legacy distance formula.
-
-    The formula's north-south term alone is ``110.25 * |dlat|``, so a match
-    needs ``|dlat| <= km / 110.25``. Events and landmarks are keyed on latitude
-    bands of that height (landmarks copied to the neighbouring bands) and
-    equi-joined on the band, then the exact distance is checked. The landmark
-    side is broadcast only after its row count is checked."""
-    band_h = km / KM_PER_DEGREE
-    pts = event_points(rides).filter(F.col("lat").isNotNull() & ~F.isnan("lat")
-                                     & F.col("lon").isNotNull() & ~F.isnan("lon"))
-    pts = pts.withColumn("band", F.floor(F.col("lat").cast("float").cast("double") / band_h).cast("long"))
-    marks = landmarks.select("point_id", F.col("lon").cast("float").cast("double").alias("plon"),
-                             F.col("lat").cast("float").cast("double").alias("plat"))
-    marks = marks.withColumn("band0", F.floor(F.col("plat") / band_h).cast("long"))
-    marks = marks.select("*", F.explode(F.array(F.col("band0") - 1, F.col("band0"), F.col("band0") + 1)).alias("band"))
-    if marks.count() <= 3 * BROADCAST_POINTS_MAX:
-        marks = F.broadcast(marks)
-    j = pts.join(marks, "band")
-    d = distance_km(F.col("lon"), F.col("lat"), F.col("plon"), F.col("plat"))
-    return (j.withColumn("distance_km", d).filter(F.col("distance_km") <= km)
+    """(event, landmark) pairs within ``km`` by the legacy distance formula. Points
+    that are missing or not finite match nothing."""
+    distance = distance_km(F.col("lon"), F.col("lat"), F.col("plon"), F.col("plat"))
+    return (near_candidates(rides, landmarks, km).withColumn("distance_km", distance).filter(F.col("distance_km") <= km)
             .select("seq", "ride_id", "is_start", "point_id", "distance_km"))
 
 

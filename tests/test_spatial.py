@@ -1,8 +1,11 @@
 """Route cells against dense sampling of each ride's straight path."""
 
 import math
+import random
 from collections import defaultdict
 
+import numpy as np
+
 from eventide.operators import spatial
 from eventide.plans import inputs
 from tests.conftest import data
@@ -61,3 +64,32 @@ def test_rides_near_without_broadcast_gives_the_same_pairs(spark, monkeypatch):
     monkeypatch.setattr(spatial, "BROADCAST_POINTS_MAX", 0)
     shuffled = sorted(tuple(r) for r in spatial.rides_near(rides, marks).collect())
     assert broadcast == shuffled and len(broadcast) > 0
+
+
+def test_rides_near_anywhere_on_earth(spark):
+    # Made-up points. The formula's cosine is zero at latitudes 1.5708 and 39.27.
+    rng = random.Random(6)
+    spots = [(rng.choice((-74.0, 0.0, 179.9)) + rng.uniform(-0.3, 0.3), lat + rng.uniform(-0.02, 0.02))
+             for lat in (-0.001, 1.5708, 39.27, 40.7, -63.0) for _ in range(120)]
+    spots += [(math.inf, 40.7), (-74.0, -math.inf), (math.nan, 40.7), (None, 40.7)]
+    marks = [(i, lon, lat) for i, (lon, lat) in enumerate(spots[::3] + [(math.inf, 40.7)])]
+    events = [(i, i, True, lon, lat) for i, (lon, lat) in enumerate(spots)]
+    rides = spark.createDataFrame(events, "seq long, ride_id long, is_start boolean, start_lon float, start_lat float").selectExpr(
+        "*", "start_lon end_lon", "start_lat end_lat", "timestamp'2024-01-01' start_time", "timestamp'2024-01-01' end_time")
+    landmarks = spark.createDataFrame(marks, "point_id long, lon double, lat double")
+    expected = set()
+    for seq, _, _, lon, lat in events:
+        for point, plon, plat in marks:
+            if all(v is not None and math.isfinite(v) for v in (lon, lat, plon, plat)):
+                lon4, lat4 = np.float32(lon), np.float32(lat)
+                across = float(np.float32(plon) - lon4) * math.cos(float(lat4))
+                if 110.25 * math.hypot(float(np.float32(plat) - lat4), across) <= 1.0:
+                    expected.add((seq, point))
+    got = [(r.seq, r.point_id) for r in spatial.rides_near(rides, landmarks).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 300
+
+
+def test_rides_near_compares_few_points(spark):
+    folder = data("sf0.01")
+    rides, marks = inputs.rides(spark, folder), inputs.landmarks(spark, folder)
+    assert spatial.near_candidates(rides, marks, 1.0).count() < 5 * spatial.rides_near(rides, marks, 1.0).count()

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import fares as fare_ops, joins, rides as ride_ops, sequences, spatial, windows
+from eventide.operators import fares as fare_ops, joins, pooling, rides as ride_ops, sequences, spatial, windows
 from eventide.plans import inputs
 from eventide.sources import ingest, publish
 
@@ -112,6 +112,11 @@ def driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return ride_ops.driver_shifts(ride_durations(spark, folder), joins.latest_fares(inputs.distinct_fares(spark, folder)))
 
 
+def shared_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides that could have shared a taxi, matched in pairs: how many trips pooling saves."""
+    return pooling.shared_rides(inputs.rides(spark, folder))
+
+
 def rides_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     return ride_ops.rides_in_progress(ride_durations(spark, folder))
 

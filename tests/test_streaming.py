@@ -6,7 +6,10 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
+from eventide.operators import windows
 from eventide.plans import cart, clicks, spend, taxi
+from eventide.sources import ingest
+from eventide.sources.topics import FileTopics
 from eventide.streaming import jobs, lateness
 from tests.conftest import data
 from tests.helpers import duck, spark_rows
@@ -171,3 +174,24 @@ def test_an_early_end_resolves_a_much_later_start(spark, tmp_path):
     schema = "ride_id long, is_start boolean, start_time timestamp, end_time timestamp, driver_id long, taxi_id long, seq long"
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "ride_events.parquet"))
     assert [r.ride_id for r in jobs.run_long_rides(spark, str(tmp_path), chunks=8)[0].collect()] == [2]
+
+
+def test_a_watermarked_topic_queried_by_name(spark, tmp_path):
+    """Made-up messages; hour 8 closes when a message of 9:00:05 or later has come."""
+    schema = "partition int, offset long, value string"
+    topics = FileTopics(spark, str(tmp_path / "topics"))
+    windows.register_transactions(ingest.parse_transactions(topics.stream("transactions", spark.createDataFrame([], schema).schema)).valid,
+                                  "live_spend")
+    query = (windows.spend_report_sql(spark, "live_spend").writeStream.format("memory").queryName("live_report")
+             .outputMode("append").option("checkpointLocation", str(tmp_path / "checkpoint")).start())
+    batches = [["1, 10, 2024-03-04 08:10:00", "1, 5, 2024-03-04 09:00:04"],
+               ["1, 7, 2024-03-04 08:59:59", "2, 3, 2024-03-04 08:00:00", "broken"],  # not late yet
+               ["1, 1, 2024-03-04 09:30:00"],
+               ["1, 100, 2024-03-04 08:30:00", "1, 2, 2024-03-04 09:10:00"],  # the first is late, the second is not
+               ["1, 1, 2024-03-04 11:00:00"]]
+    for n, values in enumerate(batches):
+        topics.append(spark.createDataFrame([(0, 10 * n + i, v) for i, v in enumerate(values)], schema), "transactions", f"{n:05d}")
+        query.processAllAvailable()
+    query.stop()
+    got = [(r.account_id, r.log_ts.hour, r.amount) for r in spark.table("live_report").collect()]
+    assert sorted(got) == [(1, 8, 17), (1, 9, 8), (2, 8, 3)]

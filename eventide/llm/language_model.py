@@ -28,7 +28,7 @@ from eventide.llm.words import SPACE
 from eventide.session import checkpoint_root
 
 END = ""  # the token that ends every document
-SYMBOLS, GROUP, ENDINGS = 4096, 64, 64
+SYMBOLS, GROUPS, ENDINGS = 4096, 32, 64
 HIDDEN = 32
 # Most frequent words whose counts travel to every task; the others are joined.
 KNOWN_WORDS = 200_000
@@ -61,7 +61,29 @@ class Vocabulary:
 
 
 def _sigmoid(x):
-    return 1 / (1 + np.exp(-x))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _softmax(states, weights, bias, target, grad=None):
+    """Natural log-probability of ``target`` after each state. With ``grad``, the
+    loss's gradients of weights and bias are added to it and that of the states
+    is returned too."""
+    at = np.arange(len(target))
+    odds = states @ np.ascontiguousarray(weights.T)
+    odds += bias
+    odds -= odds.max(1, keepdims=True)
+    out = odds[at, target]
+    np.exp(odds, out=odds)
+    norm = odds.sum(1)
+    out -= np.log(norm)
+    if grad is None:
+        return out, None
+    odds /= norm[:, None]
+    odds[at, target] -= 1
+    by_weights, by_bias = grad
+    by_weights += odds.T @ states
+    by_bias += odds.sum(0)
+    return out, odds @ weights
 
 
 class Moments:
@@ -74,110 +96,96 @@ class Moments:
 class Network:
     """Gated recurrent units with a softmax over groups and one within a group.
 
-    Groups are runs of ``GROUP`` symbols of similar frequency, then one group per
+    Groups are runs of symbols of similar frequency, short ones for frequent
+    symbols, so that most tokens need few comparisons. Then follows one group per
     word ending, whose words the network does not tell apart."""
 
     def __init__(self, symbols: int, seed: int = 5):
         rng = np.random.default_rng(seed)
-        self.symbols, self.groups = symbols, -(-symbols // GROUP)
-        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        self.p = {"embed": draw(symbols + ENDINGS, HIDDEN), "x": draw(HIDDEN, 3 * HIDDEN), "h": draw(HIDDEN, 3 * HIDDEN),
-                  "b": np.zeros(3 * HIDDEN, np.float32), "group": draw(HIDDEN, self.groups + ENDINGS),
-                  "group_b": np.zeros(self.groups + ENDINGS, np.float32),
-                  "word": draw(self.groups, HIDDEN, GROUP), "word_b": np.zeros((self.groups, GROUP), np.float32)}
-        self.p["word_b"].ravel()[symbols:] = -30  # places beyond the last symbol
-
-    def pack(self) -> np.ndarray:
-        """All weights in one row."""
-        return np.concatenate([v.ravel() for v in self.p.values()])
-
-    def unpack(self, row: np.ndarray) -> None:
-        at = 0
-        for k, v in self.p.items():
-            self.p[k] = row[at:at + v.size].reshape(v.shape).astype(np.float32)
-            at += v.size
-
-    def run(self, ids: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: bool = False):
-        """States before each token. ``ids`` and ``fresh`` (a document begins) are
-        time x stream; the state that follows the last token is returned too."""
-        p, steps = self.p, []
-        inputs = (p["embed"] @ p["x"] + p["b"])[ids]
-        before = np.empty((*ids.shape, HIDDEN), np.float32)
-        for t in range(len(ids)):
-            state = state * ~fresh[t][:, None]
-            before[t] = state
-            mixed = state @ p["h"]
-            gates = _sigmoid(inputs[t][:, :2 * HIDDEN] + mixed[:, :2 * HIDDEN])
-            update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(inputs[t][:, 2 * HIDDEN:] + reset * mixed[:, 2 * HIDDEN:])
+        self.symbols = symbols
+        self.starts = np.unique((symbols * np.linspace(0, 1, GROUPS + 1) ** 2).astype(int))  # and the end of the last
+        self.groups = len(self.starts) - 1
+        self.group_of = np.append(np.repeat(np.arange(self.groups), np.diff(self.starts)), self.groups + np.arange(ENDINGS))
+        self.shapes = {"embed": (symbols + ENDINGS, HIDDEN), "x": (HIDDEN, 3 * HIDDEN), "h": (HIDDEN, 3 * HIDDEN),
+                       "group": (self.groups + ENDINGS, HIDDEN), "word": (symbols, HIDDEN),
+                       "b": (3 * HIDDEN,), "group_b": (self.groups + ENDINGS,), "word_b": (symbols,)}
+        self.weights = np.concatenate([(rng.normal(0, 0.1, shape) if len(shape) > 1 else np.zeros(shape)).ravel()
+                                       for shape in self.shapes.values()]).astype(np.float32)
+
+    def parts(self, row: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of one row of weights, or of their gradients, by name."""
+        ends = np.cumsum([np.prod(shape) for shape in self.shapes.values()])
+        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), np.split(row, ends[:-1]))}
+
+    def run(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: bool = False):
+        """States before each token, the state after the last one and, with ``keep``,
+        the gates. ``inputs`` and ``fresh`` (a document begins) are time x stream."""
+        recur, steps, go_on = self.parts(self.weights)["h"], [], np.float32(1) - fresh[..., None]
+        before = np.empty((*fresh.shape, HIDDEN), np.float32)
+        for t in range(len(fresh)):
+            state = np.multiply(state, go_on[t], out=before[t])
+            mixed = state @ recur
+            gates = _sigmoid(inputs[t, :, :2 * HIDDEN] + mixed[:, :2 * HIDDEN])
+            update, mixed = gates[:, :HIDDEN], mixed[:, 2 * HIDDEN:]
+            new = np.tanh(inputs[t, :, 2 * HIDDEN:] + gates[:, HIDDEN:] * mixed)
             if keep:
-                steps.append((state, update, reset, new, mixed[:, 2 * HIDDEN:]))
+                steps.append((gates, new, mixed))
             state = state + update * (new - state)
-        return before, state, steps
+        return before, state, [np.stack(x) for x in zip(*steps)]
 
     def log_probability(self, before: np.ndarray, ids: np.ndarray, grad: dict | None = None):
         """Natural log-probability of each symbol or ending after each state. With
         ``grad``, adds the loss's gradients to it and returns that of the states."""
-        p = self.p
-        group = np.where(ids < self.symbols, ids // GROUP, self.groups + ids - self.symbols)
-        logits = before @ p["group"] + p["group_b"]
-        logits -= logits.max(1, keepdims=True)
-        odds = np.exp(logits)
-        norm = odds.sum(1)
-        at = np.arange(len(ids))
-        out = logits[at, group] - np.log(norm)
-        back = None
-        if grad is not None:
-            odds /= norm[:, None]
-            odds[at, group] -= 1
-            grad["group"] += before.T @ odds
-            grad["group_b"] += odds.sum(0)
-            back = odds @ p["group"].T
-        order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(self.groups + 1))
-        for g in range(self.groups):
-            rows = order[bounds[g]:bounds[g + 1]]
-            if not len(rows):
-                continue
-            state, word = before[rows], ids[rows] % GROUP
-            logits = state @ p["word"][g] + p["word_b"][g]
-            logits -= logits.max(1, keepdims=True)
-            odds = np.exp(logits)
-            norm = odds.sum(1)
-            out[rows] += logits[np.arange(len(rows)), word] - np.log(norm)
-            if grad is not None:
-                odds /= norm[:, None]
-                odds[np.arange(len(rows)), word] -= 1
-                grad["word"][g] += state.T @ odds
-                grad["word_b"][g] += odds.sum(0)
-                back[rows] += odds @ p["word"][g].T
-        return out, back
+        p = self.parts(self.weights)
+        order = np.argsort(ids.astype(np.uint16), kind="stable")
+        states, ids = before[order], ids[order]
+        gained, back = _softmax(states, p["group"], p["group_b"], self.group_of[ids],
+                                grad and (grad["group"], grad["group_b"]))
+        bounds = np.searchsorted(ids, self.starts)
+        for g in np.flatnonzero(np.diff(bounds)):
+            rows, words = slice(bounds[g], bounds[g + 1]), slice(self.starts[g], self.starts[g + 1])
+            more, more_back = _softmax(states[rows], p["word"][words], p["word_b"][words], ids[rows] - words.start,
+                                       grad and (grad["word"][words], grad["word_b"][words]))
+            gained[rows] += more
+            if grad:
+                back[rows] += more_back
+        out, out_back = np.empty_like(gained), grad and np.empty_like(back)
+        out[order] = gained
+        if grad:
+            out_back[order] = back
+        return out, out_back
 
     def gradients(self, ids, fresh, state):
         """Backpropagation through one window; the state before it is a constant."""
-        p = self.p
-        grad = {k: np.zeros_like(v) for k, v in p.items()}
-        before, after, steps = self.run(ids, fresh, state, keep=True)
-        _, back = self.log_probability(before.reshape(-1, HIDDEN), ids.ravel(), grad)
-        back, later = back.reshape(before.shape), np.zeros_like(state)
-        to_input = np.empty((*ids.shape, 3 * HIDDEN), np.float32)
+        p, row = self.parts(self.weights), np.zeros_like(self.weights)
+        grad, used = self.parts(row), ids.ravel()
+        embedded = p["embed"][used]
+        before, after, (gates, new, mixed) = self.run((embedded @ p["x"] + p["b"]).reshape(*ids.shape, -1), fresh, state, keep=True)
+        _, back = self.log_probability(before.reshape(-1, HIDDEN), used, grad)
+        back = back.reshape(before.shape)
+        update, reset = gates[..., :HIDDEN], gates[..., HIDDEN:]
+        # How a change of the state after each token follows from update, reset and new.
+        by_new = update * (1 - new * new)
+        stay, go_on = 1 - update, np.float32(1) - fresh[..., None]
+        by_mixed = np.concatenate([(new - before) * update * stay, by_new * mixed * reset * (1 - reset), by_new * reset], 2)
+        later, to_mixed, to_new = np.zeros_like(state), np.empty_like(by_mixed), np.empty_like(by_new)
+        recur = np.ascontiguousarray(p["h"].T)
         for t in reversed(range(len(ids))):
-            old, update, reset, new, mixed = steps[t]
-            to_new = later * update * (1 - new * new)
-            gates = np.concatenate([later * (new - old) * update * (1 - update),
-                                    to_new * mixed * reset * (1 - reset)], 1)
-            to_input[t] = np.concatenate([gates, to_new], 1)
-            to_mixed = np.concatenate([gates, to_new * reset], 1)
-            grad["h"] += old.T @ to_mixed
-            later = (later * (1 - update) + to_mixed @ p["h"].T + back[t]) * ~fresh[t][:, None]
-        flat, used = to_input.reshape(-1, 3 * HIDDEN), ids.ravel()
+            np.multiply(later, by_new[t], out=to_new[t])
+            np.multiply(np.tile(later, 3), by_mixed[t], out=to_mixed[t])
+            later = (later * stay[t] + to_mixed[t] @ recur + back[t]) * go_on[t]
+        grad["h"] += before.reshape(-1, HIDDEN).T @ to_mixed.reshape(-1, 3 * HIDDEN)
+        to_mixed[..., 2 * HIDDEN:] = to_new
+        flat = to_mixed.reshape(-1, 3 * HIDDEN)
         grad["b"] += flat.sum(0)
-        grad["x"] += p["embed"][used].T @ flat
-        np.add.at(grad["embed"], used, flat @ p["x"].T)
-        return grad, after
-
-    def train(self, documents: list[np.ndarray], epochs: int = 2, streams: int = 64, window: int = 32,
-              rates: tuple[float, float] = (0.01, 0.001), least_steps: int = 150, moments: Moments | None = None) -> None:
+        grad["x"] += embedded.T @ flat
+        order = np.argsort(used.astype(np.uint16), kind="stable")
+        firsts = np.flatnonzero(np.diff(used[order], prepend=-1))
+        grad["embed"][used[order[firsts]]] = np.add.reduceat((flat @ p["x"].T)[order], firsts)
+        return row, after
+
+    def train(self, documents: list[np.ndarray], epochs: int = 2, streams: int = 128, window: int = 32,
+              rates: tuple[float, float] = (0.015, 0.001), least_steps: int = 150, moments: Moments | None = None) -> None:
         """Adam over truncated windows of the documents, laid end to end in
         parallel streams; the last stream is filled up from the first. The rate
         falls from the first to the second of ``rates``. Small sets are read more
@@ -190,21 +198,20 @@ class Network:
         length = -(-len(ids) // streams)
         ids, fresh = (np.resize(x, length * streams).reshape(streams, length).T for x in (ids, fresh))
         epochs = max(epochs, -(-least_steps * window // length))
-        m = moments or Moments(len(self.pack()))
-        weights, last, done = self.pack(), epochs * -(-length // window), 0
+        m = moments or Moments(len(self.weights))
+        self.weights, last, done = self.weights.copy(), epochs * -(-length // window), 0
         for _ in range(epochs):
             state = np.zeros((streams, HIDDEN), np.float32)
             for at in range(0, length, window):
                 some = ids[at:at + window]
-                grad, state = self.gradients(some, fresh[at:at + window], state)
-                g = np.concatenate([v.ravel() for v in grad.values()]) / np.float32(some.size)
+                g, state = self.gradients(some, fresh[at:at + window], state)
+                g /= np.float32(some.size)
                 m.steps, done = m.steps + 1, done + 1
                 pace = rates[0] + (rates[1] - rates[0]) * done / last
                 pace *= np.sqrt(1 - 0.99 ** m.steps) / (1 - 0.9 ** m.steps)
                 m.first += np.float32(0.1) * (g - m.first)
                 m.second += np.float32(0.01) * (g * g - m.second)
-                weights -= np.float32(pace) * m.first / (np.sqrt(m.second) + np.float32(1e-6))
-                self.unpack(weights)
+                self.weights -= np.float32(pace) * m.first / (np.sqrt(m.second) + np.float32(1e-6))
 
     def score(self, documents: list[np.ndarray], streams: int = 256, window: int = 64) -> np.ndarray:
         """Natural log-probability of each document.
@@ -223,6 +230,8 @@ class Network:
         owner = [np.repeat(ds, [len(documents[d]) for d in ds]) for ds in dealt]
         total = np.zeros(len(documents))
         state = np.zeros((len(dealt), HIDDEN), np.float32)
+        p = self.parts(self.weights)
+        inputs = p["embed"] @ p["x"] + p["b"]
         for at in range(0, int(lengths.max(initial=0)), window):
             live = int((lengths > at).sum())
             ids, whose = np.zeros((window, live), np.int64), np.full((window, live), -1)
@@ -231,7 +240,7 @@ class Network:
                 ids[:len(part), s], whose[:len(part), s] = part, owner[s][at:at + window]
             previous = np.array([owner[s][at - 1] if at else -1 for s in range(live)])
             fresh = whose != np.concatenate([previous[None], whose[:-1]])
-            before, state, _ = self.run(ids, fresh, state[:live])
+            before, state, _ = self.run(inputs[ids], fresh, state[:live])
             real = whose.ravel() >= 0
             gained, _ = self.log_probability(before.reshape(-1, HIDDEN)[real], ids.ravel()[real])
             total += np.bincount(whose.ravel()[real], gained, len(documents))
@@ -307,9 +316,9 @@ def train_network(learn: DataFrame, vocabulary: Vocabulary) -> Network:
              .mapInArrow(_encode(v.words[:SYMBOLS], network.symbols), "place bigint, shard int, turn int, ids binary")
              .repartitionById(shards, F.col("shard")).sortWithinPartitions("turn", "place", "ids").checkpoint())
 
-    moments = Moments(len(network.pack()))
+    moments = Moments(len(network.weights))
     for n in range(rounds):
-        rates = tuple(0.01 * (1 - 0.9 * at / rounds) for at in (n, n + 1))
+        rates = tuple(0.015 * (1 - 0.93 * at / rounds) for at in (n, n + 1))
 
         def improve(rows, network=network, moments=moments, rates=rates):
             size = 0
@@ -317,15 +326,14 @@ def train_network(learn: DataFrame, vocabulary: Vocabulary) -> Network:
                 network.train(documents, rates=rates, moments=moments, **again)
                 size += sum(map(len, documents))
             if size:
-                yield size, size * moments.steps, np.float32(size) * np.stack([network.pack(), moments.first, moments.second])
+                yield size, size * moments.steps, np.float32(size) * np.stack([network.weights, moments.first, moments.second])
 
         add = lambda one, other: tuple(a + b for a, b in zip(one, other))
         size, steps, total = (dealt.where(F.col("turn") == n).select("ids").rdd.mapPartitions(improve)
                               .treeAggregate((0, 0, np.float32(0)), add, add))
         if size:
-            weights, moments.first, moments.second = total / np.float32(size)
+            network.weights, moments.first, moments.second = total / np.float32(size)
             moments.steps = steps // size
-            network.unpack(weights)
     return network
 
 

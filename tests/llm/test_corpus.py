@@ -217,18 +217,25 @@ def test_language_model_learns_from_every_document(spark, monkeypatch):
 
 def test_network_gradients():
     net = language_model.Network(100)
-    net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
+    net.weights = net.weights.astype(np.float64)
+    p = net.parts(net.weights)
     ids = np.random.default_rng(0).integers(0, 150, (5, 3))
     fresh, state = np.zeros((5, 3), bool), np.zeros((3, language_model.HIDDEN))
     fresh[2, 1] = True
-    loss = lambda: -net.log_probability(net.run(ids, fresh, state)[0].reshape(15, -1).astype(float), ids.ravel())[0].sum()
-    grad, _ = net.gradients(ids, fresh, state)
-    for name, at in (("h", (3, 5)), ("x", (2, 70)), ("group", (4, 1)), ("embed", (ids[0, 0], 7))):
-        net.p[name][at] += 1e-2
+
+    def loss():
+        before, _, _ = net.run(p["embed"][ids] @ p["x"] + p["b"], fresh, state)
+        return -net.log_probability(before.reshape(15, -1).astype(float), ids.ravel())[0].sum()
+
+    grad = net.parts(net.gradients(ids, fresh, state)[0])
+    symbol = ids[ids < 100][0]
+    for name, at in (("h", (3, 5)), ("h", (3, 70)), ("x", (2, 70)), ("x", (2, 40)), ("b", (9,)), ("group", (1, 4)),
+                     ("group_b", (3,)), ("word", (symbol, 2)), ("word_b", (symbol,)), ("embed", (ids[0, 0], 7))):
+        p[name][at] += 1e-2
         up = loss()
-        net.p[name][at] -= 2e-2
-        assert abs((up - loss()) / 2e-2 - grad[name][at]) < 2e-2 * (1 + abs(grad[name][at]))
-        net.p[name][at] += 1e-2
+        p[name][at] -= 2e-2
+        assert abs((up - loss()) / 2e-2 - grad[name][at]) < 2e-2 * (1 + abs(grad[name][at])), name
+        p[name][at] += 1e-2
 
 
 def test_page_text():

@@ -71,3 +71,10 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 50), (61, 60)]
     got = graph.components(spark.createDataFrame(links, "a int, b int"), "a", "b").collect()
     assert {r.node: r.root for r in got} == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 60, 61: 60}
+
+
+def test_size_estimates_do_not_grow_with_the_passes(spark):
+    links = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    found = graph.components(links, "a", "b")
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bitLength() < 40
+    assert found.where("root = 0").count() == 201

@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.session import prepare_streaming, work_dir
 from eventide.sources import ingest, publish
 from eventide.sources.tables import load
 from eventide.sources.topics import FileTopics
+from eventide.streaming.processors import GroupProcessor, in_groups
 from eventide.streaming.replay import StagedReplay
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,80 +44,59 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return out.astype({c: "Int64" for c in ("quantity", "run", "step", "stock_after")})
 
 
-class StockByItem(StatefulProcessor):
+class StockByItem(GroupProcessor):
     """Per item: restocks and returns add stock, adds are granted in full or refused.
 
     Returns of one user come in the order of the clears. The last one is remembered, so
     that a message delivered again changes nothing."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.stock = handle.getValueState("stock", "stock long, step long")
-        self.returned = handle.getMapState("returned", "user string", "timestamp timestamp, partition int, offset long")
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        stock, step = self.stock.get() if self.stock.exists() else (0, 0)
-        out = []
+        kept, out = self.load(), []  # per item: stock, step and each user's last return
         for r in pd.concat(list(rows)).sort_values(ORDER).itertuples(index=False):
             if r.item_id is None:  # checkouts and clears pass through to the baskets
                 out.append((r.kind, r.timestamp, r.topic, r.partition, r.offset, r.user_id, None, None, r.run, *[None] * 4))
                 continue
+            stock, step, returned = kept.get(r.item_id, (0, 0, {}))
             quantity, status = int(r.quantity), DONE.get(r.kind)
             if r.kind == "return":
-                place = (r.timestamp, r.partition, r.offset)
-                last = self.returned.getValue((r.user_id,)) if self.returned.containsKey((r.user_id,)) else None
-                if last is not None and place <= (pd.Timestamp(last[0]), last[1], last[2]):
+                place = (r.timestamp.value, int(r.partition), int(r.offset))
+                if r.user_id in returned and place <= returned[r.user_id]:
                     continue
-                self.returned.updateValue((r.user_id,), place)
+                returned[r.user_id] = place
             if r.kind == "add":
                 status = "INSTOCK" if stock >= quantity else "OUTOFSTOCK"
                 quantity = -quantity
             stock, step = stock + (quantity if status != "OUTOFSTOCK" else 0), step + 1
+            kept[r.item_id] = (stock, step, returned)
             out.append((r.kind, r.timestamp, r.topic, r.partition, r.offset, r.user_id, r.item_id, abs(quantity), r.run,
                         status, step, stock, None))
-        if step:
-            self.stock.update((stock, step))
+        self.save(kept)
         yield _frame(out)
 
-    def close(self) -> None:
-        pass
-
 
-class BasketByUser(StatefulProcessor):
+class BasketByUser(GroupProcessor):
     """Per user: a granted add sets the item's quantity, a checkout makes a receipt of the
     basket, and a clear sends every item in it back. Changes to stock pass through."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.basket = handle.getMapState("basket", "item string", "quantity int")
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values(ORDER)
         passed = batch[batch["item_id"].notna()]
         if len(passed):
             yield passed[COLUMNS]
-        basket = {k[0]: v[0] for k, v in self.basket.iterator()} if self.basket.exists() else {}
-        before, out = dict(basket), []
-        for r in batch.itertuples(index=False):
+        kept, out = self.load(), []  # per user: the basket's items with their quantities
+        for r in batch[~batch["kind"].isin(list(DONE))].itertuples(index=False):
             place = (r.timestamp, r.topic, r.partition, r.offset, r.user_id)
             if r.kind == "add" and r.status == "INSTOCK":
-                basket[r.item_id] = int(r.quantity)
+                kept.setdefault(r.user_id, {})[r.item_id] = int(r.quantity)
             elif r.kind == "checkout":
-                details = "\n".join(f"{item}: {q}" for item, q in sorted(basket.items()))
+                details = "\n".join(f"{item}: {q}" for item, q in sorted(kept.pop(r.user_id, {}).items()))
                 out.append(("receipt", *place, None, None, r.run, None, None, None, details))
-                basket = {}
             elif r.kind == "clear":
-                out += [("returned", *place, item, q, r.run, *[None] * 4) for item, q in sorted(basket.items())]
-                basket = {}
-        for item in before.keys() - basket.keys():
-            self.basket.removeKey((item,))
-        for item, q in basket.items():
-            if before.get(item) != q:
-                self.basket.updateValue((item,), (q,))
+                out += [("returned", *place, item, q, r.run, *[None] * 4) for item, q in sorted(kept.pop(r.user_id, {}).items())]
+        self.save(kept)
         if out:
             yield _frame(out)
 
-    def close(self) -> None:
-        pass
-
 
 def cart_stream(commands: DataFrame, returned: DataFrame) -> DataFrame:
     """Changes to stock, receipts and items to return, from typed commands and the
@@ -125,12 +104,12 @@ def cart_stream(commands: DataFrame, returned: DataFrame) -> DataFrame:
     events = commands.unionByName(returned)
     # Commands without an item go by user; no item has a key like theirs.
     route = F.coalesce(F.concat(F.lit("item:"), "item_id"), F.concat(F.lit("user:"), "user_id"))
-    decided = events.withColumn("route", route).groupBy("route").transformWithStateInPandas(
+    decided = in_groups(events.withColumn("route", route), "route").transformWithStateInPandas(
         statefulProcessor=StockByItem(), outputStructType=EVENT, outputMode="Append", timeMode="None")
     # Restocks have no user; they pass through spread over tasks.
     owner = F.when(F.col("kind").isin("restock", "return"), F.concat(F.lit("item:"), "item_id")).otherwise(
         F.concat(F.lit("user:"), "user_id"))
-    return decided.withColumn("owner", owner).groupBy("owner").transformWithStateInPandas(
+    return in_groups(decided.withColumn("owner", owner), "owner").transformWithStateInPandas(
         statefulProcessor=BasketByUser(), outputStructType=EVENT, outputMode="Append", timeMode="None")
 
 

@@ -76,5 +76,5 @@ def test_components_of_a_long_chain(spark):
 def test_size_estimates_do_not_grow_with_the_passes(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
     found = graph.components(links, "a", "b")
-    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bitLength() < 40
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 40
     assert found.where("root = 0").count() == 201

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import prepare_streaming, work_dir
+from eventide.session import compact_state, prepare_streaming, work_dir
 from eventide.sources import ingest, publish
 from eventide.sources.tables import load
 from eventide.sources.topics import FileTopics
@@ -147,6 +147,8 @@ def cart_stream_with_clears(spark: SparkSession, folder: str, chunks: int = 4) -
     replay = StagedReplay(load(spark, folder, "cart_feed"), F.unix_micros("timestamp"), os.path.join(base, "commands"), chunks)
     topics = FileTopics(spark, os.path.join(base, "topics"))
     for run, upto in enumerate((max(1, chunks // 2), chunks), 1):
-        run_live([replay], start_cart(topics, replay.read(), os.path.join(base, "checkpoint"), run), upto)
+        with compact_state(spark):
+            query = start_cart(topics, replay.read(), os.path.join(base, "checkpoint"), run)
+        run_live([replay], query, upto)
     return topics.table(CHANGES).select("topic", "partition", "offset", "item_id", "user_id", "quantity", "status", "run",
                                         "step", "stock_after")

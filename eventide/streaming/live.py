@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import prepare_streaming, work_dir
+from eventide.session import compact_state, prepare_streaming, work_dir
 from eventide.sources import ingest, publish
 from eventide.sources.tables import load
 from eventide.sources.topics import FileTopics, KafkaTopics
@@ -60,7 +60,8 @@ def live_topic_jobs(spark: SparkSession, folder: str, chunks: int = 4) -> DataFr
                                                   ("cart_feed", F.unix_micros("timestamp"), False))]
     clicks, names, commands = replays
     topics = FileTopics(spark, os.path.join(base, "topics"))
-    queries = start_jobs(topics, jobs.partition_feeds(clicks), names.read(), commands.read(), os.path.join(base, "checkpoints"))
+    with compact_state(spark):
+        queries = start_jobs(topics, jobs.partition_feeds(clicks), names.read(), commands.read(), os.path.join(base, "checkpoints"))
     for _ in range(chunks):
         for replay in replays:
             replay.stage()

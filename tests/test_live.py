@@ -66,3 +66,22 @@ def test_joined_streams_follow_the_bound(spark):
     assert found <= {(r.ride_seq, r.fare_seq) for r in taxi.rides_with_fares(spark, FOLDER).collect()}
     # A week of rides passes; only those of the last hours may wait.
     assert waiting[-1] < 0.2 * (len(sides[0]) + len(sides[1]))
+
+
+def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, monkeypatch):
+    seen, use_up = [], jobs.use_up
+
+    def watch(queries, stats=None):
+        used = use_up(queries, stats)
+        seen.extend(op["numShufflePartitions"] for q in queries for p in q.recentProgress for op in p["stateOperators"])
+        return used
+
+    monkeypatch.setattr(jobs, "use_up", watch)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.run_click_counts(spark, FOLDER, chunks=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(seen) == {8}

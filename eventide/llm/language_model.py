@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +37,8 @@ KNOWN_WORDS = 200_000
 SMOOTHING = 0.1
 # Rounds of training, and the tokens a shard learns from in each; beyond MOST_SHARDS shards grow instead.
 ROUNDS, SHARD_TOKENS, MOST_SHARDS = 8, 250_000, 10_000
+# Most shards that one task trains in turn, to send one sum of weights for them all.
+SHARDS_PER_TASK = 16
 # Tokens a task lays end to end at a time.
 CHUNK_TOKENS = 4_000_000
 
@@ -288,12 +292,19 @@ def _chunks(rows: Iterator) -> Iterator[list[np.ndarray]]:
         yield some
 
 
+def _shards(rows: Iterator) -> Iterator[Iterator]:
+    """The rows of one shard after the other."""
+    return (shard for _, shard in groupby(rows, key=lambda row: row["shard"]))
+
+
 def train_network(learn: DataFrame, vocabulary: Vocabulary) -> Network:
     """A network that has learned from every row of ``learn`` (``doc``, ``text``).
 
-    Each shard is one task and starts every round from the average of all shards,
-    weighted by their tokens. Texts stay in the tasks; only weights are returned.
-    Shards depend on the documents alone, not on how the table is partitioned.
+    Each shard starts every round from the average of all shards, weighted by their
+    tokens. Texts stay in the tasks; only weights are returned. A task trains its
+    shards one after the other and adds up their weights, so the weights that are
+    sent grow with the tasks, not with the shards. Shards depend on the documents
+    alone, not on how the table is partitioned or on the number of tasks.
     A set too small for two shards is learned in one task and one round."""
     v = vocabulary
     network = Network(max(1, min(SYMBOLS, len(v.words))))
@@ -307,20 +318,21 @@ def train_network(learn: DataFrame, vocabulary: Vocabulary) -> Network:
              .mapInArrow(_encode(v.words[:SYMBOLS], network.symbols), "place bigint, shard int, turn int, ids binary")
              .repartitionById(shards, F.col("shard")).sortWithinPartitions("turn", "place", "ids").checkpoint())
 
+    tasks = max(-(-shards // SHARDS_PER_TASK), min(shards, learn.sparkSession.sparkContext.defaultParallelism))
+    add = lambda one, other: tuple(a + b for a, b in zip(one, other))
     moments = Moments(len(network.pack()))
     for n in range(rounds):
         rates = tuple(0.01 * (1 - 0.9 * at / rounds) for at in (n, n + 1))
 
-        def improve(rows, network=network, moments=moments, rates=rates):
-            size = 0
-            for documents in _chunks(rows):
+        def learned(shard, network=network, moments=moments, rates=rates):
+            network, moments, size = deepcopy(network), deepcopy(moments), 0
+            for documents in _chunks(shard):
                 network.train(documents, rates=rates, moments=moments, **again)
                 size += sum(map(len, documents))
-            if size:
-                yield size, size * moments.steps, np.float32(size) * np.stack([network.pack(), moments.first, moments.second])
+            return size, size * moments.steps, np.float32(size) * np.stack([network.pack(), moments.first, moments.second])
 
-        add = lambda one, other: tuple(a + b for a, b in zip(one, other))
-        size, steps, total = (dealt.where(F.col("turn") == n).select("ids").rdd.mapPartitions(improve)
+        size, steps, total = (dealt.where(F.col("turn") == n).select("shard", "ids").coalesce(tasks).rdd
+                              .mapPartitions(lambda rows, learned=learned: map(learned, _shards(rows)))
                               .treeAggregate((0, 0, np.float32(0)), add, add))
         if size:
             weights, moments.first, moments.second = total / np.float32(size)

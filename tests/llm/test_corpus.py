@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from eventide.llm import (decontaminate, html_text, language_model, lz_fingerprint, mixture, near_dedup, sharding,
@@ -215,6 +216,20 @@ def test_language_model_learns_from_every_document(spark, monkeypatch):
     assert scores[0] != scores[1] and np.allclose(*scores, rtol=0.05)
 
 
+def test_shards_of_one_task_send_one_sum(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
+    texts = [prose(i, 30) for i in range(2_000)] + [None, "", "same", "same"]
+    learn = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    vocabulary = language_model._vocabulary(language_model.count_words(learn, "text"))
+    sent, aggregate = [], RDD.treeAggregate
+    monkeypatch.setattr(RDD, "treeAggregate", lambda rdd, *a: sent.append(rdd.getNumPartitions()) or aggregate(rdd, *a))
+    few = language_model.train_network(learn, vocabulary).pack()
+    assert sent == [spark.sparkContext.defaultParallelism] * language_model.ROUNDS
+    monkeypatch.setattr(language_model, "SHARDS_PER_TASK", 1)  # a task for each of the 15 shards
+    assert np.allclose(few, language_model.train_network(learn, vocabulary).pack(), atol=1e-3)
+    assert sent[-1] == 15
+
+
 def test_network_gradients():
     net = language_model.Network(100)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}

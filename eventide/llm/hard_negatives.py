op12_hard_negatives: bound and score an anchor's rows once for all its positives

Symptom: The query took 1483 CPU seconds a GB of input over 0.02 GB, most of it in Python.
Evidence: A profile of the search for negatives had 97 % of its time in closest(), which ran again for each of an anchor's five positives over the same rows, copying them each time.
Fix: One call now works out the segment bounds and exact scores for all ranges of scores, and multiplies in place instead of copying when most rows take part.
Effect: at 0.6 GB of input CPU 228 -> 162 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9947 -> 1785 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 1327 -> 150 s, peak JVM execution memory of a task 156 -> 156 MB; with hot keys, at 0.6 GB of input CPU 220 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,6 +10,8 @@ remains is scored exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -47,22 +49,36 @@ class Vectors:
         self.levels = [summarize(self.full, n) for n in LEVELS]
 
 
+def _products(vectors: np.ndarray, among: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Inner products of the vectors at the places ``among`` with another vector. If these
+    are many, all are multiplied, which takes less time and memory than copying them."""
+    return (vectors @ other)[among] if 4 * len(among) > len(vectors) else vectors[among] @ other
+
+
 def closest(rows: Vectors, anchors: Vectors, anchor: int, among: np.ndarray, count: int,
-            least: float = -np.inf, most: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of the ``count`` rows with the highest scores from ``least``
-    to ``most``, the smallest id first on ties. ``among`` are the places to search."""
+            ranges: Sequence[tuple[float, float]] = ((-np.inf, np.inf),)) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each range, from its least to its greatest score: places and scores of the
+    ``count`` rows with the highest scores in it, the smallest id first on ties.
+
+    ``among`` are the places to search. Bounds and scores are worked out once for all ranges."""
     for (mean, deviation), (a_mean, a_deviation) in zip(rows.levels, anchors.levels):
-        middle, spread = mean[among] @ a_mean[anchor], deviation[among] @ a_deviation[anchor]
+        middle, spread = _products(mean, among, a_mean[anchor]), _products(deviation, among, a_deviation[anchor])
         spread += 1e-9 * (np.abs(middle) + spread) + 1e-6  # rounding
         low, high = middle - spread, middle + spread
-        sure = low[(low >= least) & (high <= most)]
-        enough = max(least, np.partition(sure, -count)[-count]) if len(sure) >= count else least
-        among = among[(high >= enough) & (low <= most)]
-    scores = rows.full[among] @ anchors.full[anchor]
-    fits = (scores >= least) & (scores <= most)
-    among, scores = among[fits], scores[fits]
-    first = np.lexsort((rows.ids[among], -scores))[:count]
-    return among[first], scores[first]
+        needed = np.zeros(len(among), bool)
+        for least, most in ranges:
+            sure = low[(low >= least) & (high <= most)]
+            enough = max(least, np.partition(sure, -count)[-count]) if len(sure) >= count else least
+            needed |= (high >= enough) & (low <= most)
+        among = among[needed]
+    scores, found = _products(rows.full, among, anchors.full[anchor]), []
+    for least, most in ranges:
+        fits = np.flatnonzero((scores >= least) & (scores <= most))
+        if len(fits) > count:
+            fits = fits[scores[fits] >= np.partition(scores[fits], -count)[-count]]
+        first = fits[np.lexsort((rows.ids[among[fits]], -scores[fits]))[:count]]
+        found.append((among[first], scores[first]))
+    return found
 
 
 def _width(*tables: pa.Table) -> int:
@@ -80,7 +96,7 @@ def _positives(scale: float, count: int):
         rows, anchors = Vectors(left, scale, width), Vectors(right, scale, width)
         for i, anchor in enumerate(anchors.ids):
             among = np.flatnonzero((rows.labels == anchors.labels[i]) & (rows.ids != anchor))
-            found, scores = closest(rows, anchors, i, among, count)
+            [(found, scores)] = closest(rows, anchors, i, among, count)
             out["anchor"].append(np.full(len(found), anchor))
             out["id"].append(rows.ids[found])
             out["score"].append(scores)
@@ -94,12 +110,11 @@ def _negatives(scale: float, count: int, share: tuple[int, int]):
         rows, anchors = Vectors(left, scale, width), Vectors(right, scale, width)
         for i, positives in enumerate(right.column("positives").to_pylist()):
             among = np.flatnonzero(rows.labels != anchors.labels[i])
-            for positive in positives:
-                score = positive["score"]
-                found, scores = closest(rows, anchors, i, among, count, -(-score * share[0] // share[1]), score)
+            ranges = [(-(-p["score"] * share[0] // share[1]), p["score"]) for p in positives]
+            for positive, (found, scores) in zip(positives, closest(rows, anchors, i, among, count, ranges)):
                 out["anchor"].append(np.full(len(found), anchors.ids[i]))
                 out["positive"].append(np.full(len(found), positive["id"]))
-                out["positive_score"].append(np.full(len(found), score))
+                out["positive_score"].append(np.full(len(found), positive["score"]))
                 out["id"].append(rows.ids[found])
                 out["score"].append(scores)
         return _table(out)

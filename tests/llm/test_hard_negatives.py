@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +61,17 @@ def test_summaries_bound_the_score():
         (m, s), (m2, s2) = hard_negatives.summarize(a, segments), hard_negatives.summarize(b, segments)
         middle, spread, score = (m * m2).sum(1), (s * s2).sum(1), (a * b).sum(1)
         assert np.all(np.abs(score - middle) <= spread + 1e-6)
+
+
+def test_one_search_for_several_ranges_of_scores():
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(200, 20))
+    values[150:] = values[:50]  # equal scores
+    table = pa.table({"id": rng.permutation(200), "label": np.zeros(200, np.int64), "vector": pa.array(list(values))})
+    rows, among = hard_negatives.Vectors(table, 256, 20), np.arange(3, 200)
+    scores = rows.full @ rows.full[0]
+    ranges = [(-np.inf, np.inf), (0, np.median(scores)), (scores[9], scores[9]), (scores.max() + 1, np.inf)]
+    found = hard_negatives.closest(rows, rows, 0, among, 5, ranges)
+    for (least, most), (places, got) in zip(ranges, found, strict=True):
+        wanted = sorted((i for i in among if least <= scores[i] <= most), key=lambda i: (-scores[i], rows.ids[i]))[:5]
+        assert places.tolist() == wanted and got.tolist() == scores[wanted].tolist()

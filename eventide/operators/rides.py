driver_shifts: shuffle rides once by driver and period

Symptom: The query shuffled 392 MB and read 510 MB of it for 0.07 GB of rides and fares.
Evidence: The plan had 20 shuffles. Each of the two scans per driver read the joined rides and fares twice and dealt the rows anew to join block totals back on. Fares were shuffled with all their columns.
Fix: Only the latest end of each driver's six-hour periods is scanned ahead. Rides are then shuffled once by driver and period and summed up as a few pieces a period, which are numbered per driver. Of the fares, only the ride, the seq and the total are shuffled.
Effect: at 1 GB of input CPU 663 -> 472 s, shuffle 4.14 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2494 -> 1420 s, shuffle 25.09 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.22 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 595 -> 400 s, shuffle 3.96 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.37 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -4,15 +4,17 @@ key, so batches can be applied in any order and re-applied without change."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.geo import in_city_box
 from eventide.operators.joins import first_starts, latest_fares, long_ride_alerts
-from eventide.operators.scan import micros_block, prefix_aggregate
+from eventide.operators.scan import micros_block, number_block, prefix_aggregate
 from eventide.operators.windows import top_driver
 
 SHIFT_BLOCK_SECONDS = 6 * 3600
+# Periods of that length whose latest ends are scanned together.
+SHIFT_PERIODS = 1 << 10
 
 
 def ride_status_state(rides: DataFrame) -> DataFrame:
@@ -125,16 +127,33 @@ def driver_shifts(rides: DataFrame, fares: DataFrame, pause_hours: int = 4) -> D
     latest end before it. ``fares`` has one row per ride.
 
     Overlapping rides count once in ``busy_ms``: each adds the time after the latest end
-    before it."""
+    before it.
+
+    Rides are dealt once, by driver and period. Each period begins with a row that has the
+    latest end of all periods before it. Its rides are summed up as pieces of shifts, a few
+    however many rides there are, and only these meet per driver."""
     paid = fares.select("ride_id", F.when(F.abs("total_fare") < float("inf"), F.col("total_fare").cast("double")).alias("fare"))
-    driven = rides.filter(F.col("end_time") > F.col("start_time")).select("ride_id", "driver_id", "start_time", "end_time")
-    order, block = ["start_time", "ride_id"], micros_block(F.col("start_time"), SHIFT_BLOCK_SECONDS)
-    driven = prefix_aggregate(driven.join(paid, "ride_id", "left"), ["driver_id"], order, block, F.col("end_time"), "max", "free_at")
+    driven = (rides.filter(F.col("end_time") > F.col("start_time")).select("ride_id", "driver_id", "start_time", "end_time")
+              .withColumn("period", micros_block(F.col("start_time"), SHIFT_BLOCK_SECONDS)))
+    ends = driven.groupBy("driver_id", "period").agg(F.max("end_time").alias("last_end"))
+    before = (prefix_aggregate(ends, ["driver_id"], ["period"], number_block(F.col("period"), SHIFT_PERIODS), F.col("last_end"), "max", "end_time")
+              .filter(F.col("end_time").isNotNull()).select("driver_id", "period", "end_time"))
+
+    order = Window.partitionBy("driver_id", "period").orderBy("start_time", "ride_id")  # rows of earlier ends have no start and come first
+    driven = (driven.join(paid, "ride_id", "left").unionByName(before, allowMissingColumns=True)
+              .withColumn("free_at", F.max("end_time").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+              .filter(F.col("start_time").isNotNull()))
     opens = F.col("free_at").isNull() | (
         F.unix_micros("start_time") - F.unix_micros("free_at") >= F.lit(pause_hours * 3_600_000_000))
-    driven = prefix_aggregate(driven, ["driver_id"], order, block, opens.cast("long"), "sum", "shift", inclusive=True)
     busy_from = F.greatest(F.col("start_time"), F.col("free_at"))
     busy = F.greatest(F.unix_millis("end_time") - F.unix_millis(busy_from), F.lit(0))
-    return (driven.groupBy("driver_id", "shift")
-            .agg(F.min("start_time").alias("shift_start"), F.max("end_time").alias("shift_end"), F.count(F.lit(1)).alias("rides"),
-                 F.sum(busy).alias("busy_ms"), F.coalesce(F.sum("fare"), F.lit(0.0)).alias("takings")).drop("shift"))
+    pieces = (driven.withColumn("piece", F.sum(opens.cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("driver_id", "period", "piece")
+              .agg(F.min("start_time").alias("start"), F.max("end_time").alias("end"), F.count(F.lit(1)).alias("n"),
+                   F.sum(busy).alias("busy"), F.sum("fare").alias("fare")))
+    # Piece 0 of a period continues the shift before it.
+    shift = F.count(F.when(F.col("piece") > 0, 1)).over(
+        Window.partitionBy("driver_id").orderBy("period", "piece").rowsBetween(Window.unboundedPreceding, 0))
+    return (pieces.withColumn("shift", shift).groupBy("driver_id", "shift")
+            .agg(F.min("start").alias("shift_start"), F.max("end").alias("shift_end"), F.sum("n").alias("rides"),
+                 F.sum("busy").alias("busy_ms"), F.coalesce(F.sum("fare"), F.lit(0.0)).alias("takings")).drop("shift"))

@@ -109,7 +109,8 @@ def fare_check(spark: SparkSession, folder: str, since: str = FARE_CHECK_FROM) -
 
 def driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Work shifts of each driver with time on duty, busy time and takings."""
-    return ride_ops.driver_shifts(ride_durations(spark, folder), joins.latest_fares(inputs.distinct_fares(spark, folder)))
+    fares = inputs.distinct_fares(spark, folder).select("ride_id", "seq", "total_fare")
+    return ride_ops.driver_shifts(ride_durations(spark, folder), joins.latest_fares(fares))
 
 
 def shared_rides(spark: SparkSession, folder: str) -> DataFrame:

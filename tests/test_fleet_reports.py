@@ -1,5 +1,6 @@
 """Fleet load and pickup hotspots against plain Python over the same rides."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import graph
 from eventide.operators.joins import first_starts
-from eventide.operators.rides import rides_in_progress
+from eventide.operators.rides import driver_shifts, rides_in_progress
 from eventide.plans import inputs, taxi
 from tests.conftest import data
 
@@ -45,6 +46,46 @@ def test_a_ride_ending_as_another_starts_does_not_overlap(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(0, 3, 2, 50), (60, 2, 2, 61)]
 
 
+def expected_shifts(rides, fares, pause=240):
+    out = []
+    for driver in {d for _, d, _, _ in rides}:
+        free = None
+        for start, ride, end in sorted((s, r, e) for r, d, s, e in rides if d == driver and s is not None and e is not None and e > s):
+            if free is None or start - free >= pause:
+                out.append([driver, start, end, 0, 0, 0.0])
+            shift = out[-1]
+            busy = max(0, end - (start if free is None else max(start, free)))
+            free = end if free is None else max(free, end)
+            fare = fares.get(ride)
+            out[-1] = [*shift[:2], max(shift[2], end), shift[3] + 1, shift[4] + 60_000 * busy,
+                       shift[5] + (fare if fare is not None and abs(fare) < float("inf") else 0)]
+    return sorted(map(tuple, out), key=str)
+
+
+def test_driver_shifts_across_periods(spark):
+    """Made-up rides in minutes: some last for days, one driver has most of them, some have no driver or no end."""
+    rng = random.Random(6)
+    rides = [(i, rng.choice([1, 1, 1, 2, 3, None]), s := rng.randrange(60_000), s + rng.choice([-5, 0, 7, 30, 90, 360, 4_000 * (i % 40 == 0)]))
+             for i in range(600)]
+    rides += [(600, 4, 0, 1_000), (601, 4, 10, 20), (602, 4, 1_239, 1_240), (603, 4, 1_480, 1_481), (604, 4, 1_720, 1_721),
+              (605, 5, 5, None), (606, 5, None, 9)]
+    fares = {i: rng.choice([1.5, -2.0, None, float("nan"), float("inf"), 8.25]) for i in range(0, 607, 2)}
+    at = lambda c: F.timestamp_seconds(F.col(c) * 60).alias(c)
+    got = driver_shifts(
+        spark.createDataFrame(rides, "ride_id long, driver_id long, start_time long, end_time long")
+        .select("ride_id", "driver_id", at("start_time"), at("end_time")),
+        spark.createDataFrame(list(fares.items()), "ride_id long, total_fare float"))
+    got = got.select("driver_id", (F.unix_seconds("shift_start") / 60).cast("long"), (F.unix_seconds("shift_end") / 60).cast("long"),
+                     "rides", "busy_ms", "takings")
+    assert sorted(map(tuple, got.collect()), key=str) == expected_shifts(rides, fares)
+
+
+def test_driver_shifts_join_fares_once(spark):
+    plan = taxi.driver_shifts(spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join [ride_id") == 1
+    assert plan.count("Exchange hashpartitioning") <= 12
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_pickup_hotspots(spark, sf):
     pickups = Counter()
